@@ -81,15 +81,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def lake_for(spark: SparkSession, tables_dir: str) -> Lake:
     """The lake that jobs over ``tables_dir`` use in this application.
 
-    ``ridelake.lake.root`` names it explicitly; otherwise it lives in the
-    shared folder, separate per application and per input folder.
+    Lakes live under ``ridelake.lake.root`` when it is set, otherwise under a
+    per-application folder in the shared ``spark.checkpoint.dir``; each input
+    folder gets its own lake there.
     """
-    root = spark.conf.get("ridelake.lake.root", None)
-    if root:
-        return Lake(root.rstrip("/"))
     tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-    app = spark.sparkContext.applicationId
-    return Lake(f"{shared_dir(spark)}/ridelake/{app}/lake-{tag}")
+    root = spark.conf.get("ridelake.lake.root", None)
+    if not root:
+        root = f"{shared_dir(spark)}/ridelake/{spark.sparkContext.applicationId}"
+    return Lake(f"{root.rstrip('/')}/lake-{tag}")
 
 
 def period_dirs(root: str, year: int, month: int) -> list[str]:
