@@ -162,7 +162,7 @@ SELECT path, layer, year, month, file_name,
 FROM ({_PARSED_SQL})
 """
 
-_RAW_PERIODS_SQL = f"""
+RAW_PERIODS_SQL = f"""
 SELECT DISTINCT year, month FROM ({_PARSED_SQL}) WHERE layer = 'raw' AND path LIKE '%.parquet'
 """
 
@@ -171,7 +171,7 @@ SELECT DISTINCT year, month FROM ({_PARSED_SQL}) WHERE layer = 'processed' AND s
 """
 
 PENDING_PERIODS_SQL = f"""
-SELECT r.year, r.month FROM ({_RAW_PERIODS_SQL}) r
+SELECT r.year, r.month FROM ({RAW_PERIODS_SQL}) r
 WHERE NOT EXISTS (SELECT 1 FROM ({_DONE_PERIODS_SQL}) d WHERE d.year = r.year AND d.month = r.month)
 ORDER BY 1, 2
 """
@@ -207,7 +207,7 @@ INGEST_LAKE_RECONCILE_SQL = f"""
 WITH logged AS (
   SELECT year, month, bool_or(coalesce(status = 'SUCCESS', false)) AS logged_success
   FROM ingest_log GROUP BY year, month),
-present AS (SELECT year, month, true AS raw_present FROM ({_RAW_PERIODS_SQL}))
+present AS (SELECT year, month, true AS raw_present FROM ({RAW_PERIODS_SQL}))
 SELECT coalesce(l.year, p.year) AS year, coalesce(l.month, p.month) AS month,
        coalesce(l.logged_success, false) AS logged_success, coalesce(p.raw_present, false) AS raw_present
 FROM logged l FULL OUTER JOIN present p ON l.year = p.year AND l.month = p.month

@@ -18,7 +18,14 @@ from pyspark.sql import functions as F
 
 from ridelake.operators import lake as lake_ops
 from ridelake.operators.cleaning import clean_trips
-from ridelake.operators.marts import MART_BUILDERS
+from ridelake.operators.cleaning import CLEAN_TRIPS_SQL
+from ridelake.operators.marts import (
+    BOROUGH_STATS_SQL,
+    DEMAND_BY_HOUR_SQL,
+    MART_BUILDERS,
+    PLATFORM_BY_YEAR_SQL,
+    TOP_ZONES_BY_MONTH_SQL,
+)
 from ridelake.sources import files
 from ridelake.sources.layers import (
     Lake,
@@ -118,8 +125,21 @@ def land_raw_months(spark: SparkSession, source: DataFrame, raw_listing: DataFra
             log.error("landing %s-%02d failed: %s", y, m, exc)
             return period, _log_record(y, m, 0, time.monotonic() - start, "ERROR")
 
-    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
-        outcomes = dict(pool.map(land, todo))
+    outcomes = {}
+    if todo:
+        # All months in one scan and one write; only if that fails, month by month.
+        start = time.monotonic()
+        try:
+            (source.where(period_filter(todo)).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").option("compression", "snappy")
+             .partitionBy("year", "month").parquet(lake.raw))
+            took = time.monotonic() - start
+            outcomes = {p: _log_record(p[0], p[1], files.total_size(spark, period_dirs(lake.raw, *p)[0]),
+                                       took, "SUCCESS") for p in todo}
+        except Exception as exc:
+            log.warning("landing all months at once failed (%s); landing month by month", exc)
+            with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
+                outcomes = dict(pool.map(land, todo))
     append_ingest_log(spark, lake.ingest_log, [outcomes[p] for p in todo])
     rows = []
     for p in sorted(counts):
@@ -255,3 +275,38 @@ def run_period(spark: SparkSession, source: DataFrame, zones: DataFrame, lake: L
 def ingest_log_of(spark: SparkSession, lake: Lake) -> DataFrame:
     """The lake's own load log (JSON Lines written by ``land_raw_months``)."""
     return read_ingest_log(spark, lake.ingest_log)
+
+
+# Reference SQL (DuckDB) for the jobs' reports, over trip_records, zone_lookup and lake_objects.
+LAND_RAW_MONTHS_SQL = f"""
+WITH src AS (SELECT year, month, count(*) AS n FROM trip_records GROUP BY ALL),
+present AS ({lake_ops.RAW_PERIODS_SQL})
+SELECT s.year, s.month, CASE WHEN p.year IS NULL THEN 'landed' ELSE 'skipped' END AS action,
+       CASE WHEN p.year IS NULL THEN s.n ELSE 0 END AS rows
+FROM src s LEFT JOIN present p ON p.year = s.year AND p.month = s.month
+"""
+
+BACKFILL_MONTHS_SQL = f"""
+WITH periods AS (SELECT DISTINCT year, month FROM trip_records),
+kept AS (SELECT year, month, count(*) AS n FROM ({CLEAN_TRIPS_SQL}) GROUP BY ALL)
+SELECT p.year, p.month, 'SUCCESS' AS status, coalesce(k.n, 0) AS rows
+FROM periods p LEFT JOIN kept k ON k.year = p.year AND k.month = p.month
+"""
+
+REFRESH_MARTS_SQL = f"""
+SELECT 'platform_by_year' AS mart, count(*) AS rows FROM ({PLATFORM_BY_YEAR_SQL})
+UNION ALL SELECT 'demand_by_hour', count(*) FROM ({DEMAND_BY_HOUR_SQL})
+UNION ALL SELECT 'borough_stats', count(*) FROM ({BOROUGH_STATS_SQL})
+UNION ALL SELECT 'top_zones_by_month', count(*) FROM ({TOP_ZONES_BY_MONTH_SQL})
+"""
+
+RUN_PERIOD_SQL = f"""
+SELECT 2024 AS year, 1 AS month,
+       (SELECT count(*) FROM trip_records WHERE year = 2024 AND month = 1) AS raw_rows,
+       (SELECT count(*) FROM ({CLEAN_TRIPS_SQL}) WHERE year = 2024 AND month = 1) AS clean_rows,
+       4 AS marts
+"""
+
+READ_PROCESSED_PERIOD_SQL = f"""
+SELECT * FROM ({CLEAN_TRIPS_SQL}) WHERE year = 2024 AND month = 1
+"""

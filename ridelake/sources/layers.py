@@ -17,6 +17,7 @@ from __future__ import annotations
 import hashlib
 import logging
 import re
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -123,10 +124,17 @@ def write_processed(spark: SparkSession, trips: DataFrame, processed_root: str,
     rows still loses its old output and gets a marker.
     """
     periods = sorted(set(periods))
-    for y, m in periods:
-        for d in period_dirs(processed_root, y, m):
+
+    def clear(period):
+        for d in period_dirs(processed_root, *period):
             files.delete(spark, f"{d}/{MARKER}")
             files.delete(spark, d)
+
+    def mark(period):
+        files.touch(spark, f"{processed_root}/year={period[0]}/month={period[1]}/{MARKER}")
+
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        list(pool.map(clear, periods))
     data = trips.select(*PROCESSED_TRIP_SCHEMA.fieldNames())
     if len(periods) == 1:
         # One period goes straight to its own folder, so per-period jobs may run concurrently.
@@ -142,8 +150,8 @@ def write_processed(spark: SparkSession, trips: DataFrame, processed_root: str,
          .option("compression", "snappy")
          .partitionBy("year", "month")
          .parquet(processed_root))
-    for y, m in periods:
-        files.touch(spark, f"{processed_root}/year={y}/month={m}/{MARKER}")
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        list(pool.map(mark, periods))
 
 
 def read_processed(spark: SparkSession, processed_root: str,

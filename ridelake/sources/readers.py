@@ -190,6 +190,23 @@ def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+# Reference SQL (DuckDB) for the readers, over the input tables.
+_TRIP_COLUMNS_SQL = """hvfhs_license_num, CAST(pickup_datetime AS TIMESTAMP) AS pickup_datetime,
+       CAST(PULocationID AS BIGINT) AS PULocationID,
+       TRY_CAST(DOLocationID AS BIGINT) AS DOLocationID,
+       trip_miles, base_passenger_fare"""
+
+SCAN_RAW_MONTH_SQL = f"""
+SELECT {_TRIP_COLUMNS_SQL}, tips, shared_request_flag, year, month
+FROM trip_records WHERE year = 2024 AND month = 1
+"""
+
+UNIFY_TRIP_SCHEMAS_SQL = f"""
+SELECT {_TRIP_COLUMNS_SQL}, tips, shared_request_flag, year, month FROM trip_records
+UNION ALL
+SELECT {_TRIP_COLUMNS_SQL}, CAST(NULL AS DOUBLE) AS tips, shared_request_flag, year, month FROM early_trip_records
+"""
+
 __all__ = [
     "MAX_BROADCAST_ZONE_ROWS", "table_path", "read_table", "cast_to_schema", "scan_trips",
     "scan_raw_month", "unify_trip_schemas", "table_profile", "load_zones", "zone_role",

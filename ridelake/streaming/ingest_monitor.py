@@ -46,3 +46,10 @@ def run_ingest_monitor(spark: SparkSession, source_dir: str, pattern: str, out_r
     if not files.glob(spark, f"{result}/*.parquet"):
         return spark.createDataFrame([], RESULT_SCHEMA)
     return spark.read.schema(RESULT_SCHEMA).parquet(result).orderBy("year", "month", "status")
+
+
+# Reference SQL (DuckDB) of the monitor's final state, over ingest_log.
+STREAM_INGEST_MONITOR_SQL = """
+SELECT year, month, status, count(*) AS attempts, coalesce(sum(file_size_mb), 0) AS total_mb
+FROM ingest_log GROUP BY ALL
+"""

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions.expressions import period_start
-from ridelake.operators.cleaning import enrich, keep_valid
+from ridelake.operators.cleaning import CLEAN_TRIPS_SQL, enrich, keep_valid
 from ridelake.operators.marts import rank_within_period
 from ridelake.plans.pipeline import period_filter
 from ridelake.sources import files
@@ -162,3 +162,14 @@ def run_top_zones_stream(spark: SparkSession, clean_stream_root: str, out_root:
         return spark.createDataFrame([], schema).select("year", "month", "pickup_zone", "trips", "rank")
     return (spark.read.schema(schema).parquet(f"{out_root}/ranking")
             .select("year", "month", "pickup_zone", "trips", "rank"))
+
+
+# Reference SQL (DuckDB) of the hourly stream's final state, over trip_records and zone_lookup.
+STREAM_HOURLY_DEMAND_SQL = f"""
+SELECT date_trunc('hour', pickup_datetime) AS window_start,
+       date_trunc('hour', pickup_datetime) + INTERVAL 1 HOUR AS window_end,
+       platform, count(*) AS trips, sum(total_fare) AS revenue
+FROM ({CLEAN_TRIPS_SQL})
+WHERE pickup_datetime >= make_timestamp(year, month, 1, 0, 0, 0) - INTERVAL 24 HOUR
+GROUP BY ALL
+"""

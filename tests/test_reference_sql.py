@@ -9,6 +9,9 @@ import pytest
 
 from ridelake import jobs
 from ridelake.operators import approx, cleaning, dashboard, exploration, ingest, lake, marts, trends
+from ridelake.plans import pipeline
+from ridelake.sources import readers
+from ridelake.streaming import ingest_monitor, trips as trip_streams
 from tests.conftest import data_dir
 
 TABLES = ["trip_records", "early_trip_records", "zone_lookup", "ingest_log", "lake_objects"]
@@ -67,12 +70,23 @@ CASES = {
     "dropoff_top_zones_by_month": (jobs.dropoff_top_zones_by_month, trends.DROPOFF_TOP_ZONES_BY_MONTH_SQL),
     "zone_rank_changes": (jobs.zone_rank_changes, trends.ZONE_RANK_CHANGES_SQL),
     "approx_heavy_pickup_zones": (jobs.approx_heavy_pickup_zones, approx.EXACT_HEAVY_PICKUP_ZONES_SQL),
+    "scan_raw_month": (jobs.scan_raw_month, readers.SCAN_RAW_MONTH_SQL),
+    "unify_trip_schemas": (jobs.unify_trip_schemas, readers.UNIFY_TRIP_SCHEMAS_SQL),
+    "land_raw_months": (jobs.land_raw_months, pipeline.LAND_RAW_MONTHS_SQL),
+    "backfill_months": (jobs.backfill_months, pipeline.BACKFILL_MONTHS_SQL),
+    "refresh_marts": (jobs.refresh_marts, pipeline.REFRESH_MARTS_SQL),
+    "run_period": (jobs.run_period, pipeline.RUN_PERIOD_SQL),
+    "read_processed_period": (jobs.read_processed_period, pipeline.READ_PROCESSED_PERIOD_SQL),
+    "stream_clean_trips": (jobs.stream_clean_trips, cleaning.CLEAN_TRIPS_SQL),
+    "stream_top_zones_by_month": (jobs.stream_top_zones_by_month, marts.TOP_ZONES_BY_MONTH_SQL),
+    "stream_hourly_demand": (jobs.stream_hourly_demand, trip_streams.STREAM_HOURLY_DEMAND_SQL),
+    "stream_ingest_monitor": (jobs.stream_ingest_monitor, ingest_monitor.STREAM_INGEST_MONITOR_SQL),
 }
 
 
 def _norm(v):
-    if isinstance(v, float) and not math.isnan(v):
-        return round(v, 6)
+    if isinstance(v, float):
+        return "nan" if math.isnan(v) else round(v, 6)
     if hasattr(v, "isoformat"):
         return v.isoformat()
     return v
@@ -114,7 +128,8 @@ WITHOUT_ZONES = {
     "clean_quality_report", "read_ingest_log", "ingest_kpis", "ingest_history", "ingest_size_by_period",
     "ingest_latest_status", "ingest_retry_summary", "ingest_duration_stats", "raw_platform_mix",
     "fare_histogram", "hour_histogram", "period_paths", "pending_periods", "lake_inventory",
-    "ingest_lake_reconcile", "valid_periods",
+    "ingest_lake_reconcile", "valid_periods", "scan_raw_month", "unify_trip_schemas", "land_raw_months",
+    "stream_ingest_monitor",
 }
 
 
