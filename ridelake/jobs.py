@@ -55,7 +55,7 @@ def _lake(spark: SparkSession, tables_dir: str) -> Lake:
 def _processed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned trips of every period, from the processed layer (filled in if needed)."""
     lk = _lake(spark, tables_dir)
-    pipeline.ensure_processed(spark, _raw(spark, tables_dir), _zones(spark, tables_dir), lk.processed)
+    pipeline.ensure_processed(spark, _raw(spark, tables_dir), lambda: _zones(spark, tables_dir), lk.processed)
     return read_processed(spark, lk.processed)
 
 
@@ -102,7 +102,7 @@ def clean_trips(spark, tables_dir):
 
 def read_processed_period(spark, tables_dir, year=DEFAULT_MONTH[0], month=DEFAULT_MONTH[1]):
     lk = _lake(spark, tables_dir)
-    pipeline.ensure_processed(spark, _raw(spark, tables_dir), _zones(spark, tables_dir), lk.processed)
+    pipeline.ensure_processed(spark, _raw(spark, tables_dir), lambda: _zones(spark, tables_dir), lk.processed)
     return read_processed(spark, lk.processed, year, month)
 
 
@@ -138,7 +138,7 @@ def resume_stopped_periods(spark, tables_dir):
 
 def refresh_marts(spark, tables_dir):
     lk = _lake(spark, tables_dir)
-    pipeline.ensure_processed(spark, _raw(spark, tables_dir), _zones(spark, tables_dir), lk.processed)
+    pipeline.ensure_processed(spark, _raw(spark, tables_dir), lambda: _zones(spark, tables_dir), lk.processed)
     return pipeline.refresh_marts(spark, lk.processed, lk.output)
 
 

@@ -85,13 +85,22 @@ def rolling_7day_trips(daily: DataFrame) -> DataFrame:
             .orderBy("platform", "pickup_date"))
 
 
+def _previous(value: str, order: str, step: int, *partition: str):
+    """The value of the row ``step`` before in ``order`` within the partition, or NULL on a gap.
+
+    Runs over aggregated rows, so one scan feeds both the current and the
+    previous period instead of a self-join that would scan the input twice.
+    """
+    w = Window.partitionBy(*partition).orderBy(order)
+    return F.when(F.lag(order).over(w) == F.col(order) - step, F.lag(value).over(w))
+
+
 def monthly_platform_trend(trips: DataFrame) -> DataFrame:
     """Monthly trips and revenue per platform with change against the calendar month before."""
     monthly = (trips.groupBy("platform", "year", "month")
                .agg(F.count(_one()).alias("trips"), F.sum("total_fare").alias("revenue"))
                .withColumn("_idx", period_index()))
-    prev = monthly.select("platform", (F.col("_idx") + 1).alias("_idx"), F.col("trips").alias("prev_trips"))
-    return (monthly.join(prev, ["platform", "_idx"], "left")
+    return (monthly.withColumn("prev_trips", _previous("trips", "_idx", 1, "platform"))
             .select("platform", "year", "month", "trips", "revenue", "prev_trips",
                     F.try_divide((F.col("trips") - F.col("prev_trips")) * 100.0,
                                  F.col("prev_trips")).alias("growth_pct"))
@@ -112,9 +121,8 @@ def platform_share_by_month(trips: DataFrame) -> DataFrame:
 def platform_year_over_year(platform_by_year: DataFrame) -> DataFrame:
     """Yearly trips and revenue per platform with growth against the year before."""
     cur = platform_by_year.select("platform", "year", "total_trips", "total_revenue")
-    prev = cur.select("platform", (F.col("year") + 1).alias("year"),
-                      F.col("total_trips").alias("prev_trips"), F.col("total_revenue").alias("prev_revenue"))
-    return (cur.join(prev, ["platform", "year"], "left")
+    return (cur.withColumn("prev_trips", _previous("total_trips", "year", 1, "platform"))
+            .withColumn("prev_revenue", _previous("total_revenue", "year", 1, "platform"))
             .select("platform", "year", "total_trips", "total_revenue", "prev_trips", "prev_revenue",
                     F.try_divide((F.col("total_trips") - F.col("prev_trips")) * 100.0,
                                  F.col("prev_trips")).alias("trips_growth_pct"),
@@ -178,10 +186,7 @@ def dropoff_top_zones_by_month(trips_with_dropoff: DataFrame, n: int = 10) -> Da
 def zone_rank_changes(top_zones_by_month: DataFrame) -> DataFrame:
     """Each ranked zone's rank against its rank in the calendar month before (NULL zone matches NULL)."""
     cur = top_zones_by_month.withColumn("_idx", period_index())
-    prev = cur.select((F.col("_idx") + 1).alias("_pidx"), F.col("pickup_zone").alias("_pzone"),
-                      F.col("rank").alias("prev_rank"))
-    cond = (cur["_idx"] == prev["_pidx"]) & cur["pickup_zone"].eqNullSafe(prev["_pzone"])
-    return (cur.join(prev, cond, "left")
+    return (cur.withColumn("prev_rank", _previous("rank", "_idx", 1, "pickup_zone"))
             .select("year", "month", "pickup_zone", "rank", "prev_rank",
                     (F.col("prev_rank") - F.col("rank")).alias("rank_change"))
             .orderBy("year", "month", "rank"))

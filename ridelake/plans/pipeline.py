@@ -231,14 +231,18 @@ def refresh_marts(spark: SparkSession, processed_root: str, output_root: str) ->
     return spark.createDataFrame(rows, "mart STRING, rows BIGINT")
 
 
-def ensure_processed(spark: SparkSession, raw: DataFrame, zones: DataFrame,
-                     processed_root: str) -> None:
-    """Process every period of ``raw`` that has no completed output yet."""
+def ensure_processed(spark: SparkSession, raw: DataFrame, zones, processed_root: str) -> None:
+    """Process every period of ``raw`` that has no completed output yet.
+
+    ``zones`` is the validated catalogue or a callable returning it; a callable
+    is only invoked when some period still needs processing.
+    """
     periods = sorted(period_counts(raw.select("year", "month")))
     done = done_periods(spark, processed_root)
     todo = [p for p in periods if p not in done]
     if todo:
-        clean_and_write(spark, raw, zones, processed_root, todo)
+        catalogue = zones() if callable(zones) else zones
+        clean_and_write(spark, raw, catalogue, processed_root, todo)
 
 
 def run_period(spark: SparkSession, source: DataFrame, zones: DataFrame, lake: Lake,
