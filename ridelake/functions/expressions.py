@@ -86,14 +86,14 @@ def period_index(year: str | Column = "year", month: str | Column = "month") ->
 
 
 def period_start(year: str | Column = "year", month: str | Column = "month") -> Column:
-    """First instant of a month as TIMESTAMP_NTZ."""
-    return F.make_timestamp_ntz(_col(year), _col(month), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    """First instant of a month as TIMESTAMP_NTZ (NULL for a month outside 1-12)."""
+    return F.try_make_timestamp_ntz(_col(year), _col(month), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
 
 
 def next_period_start(year: str | Column = "year", month: str | Column = "month") -> Column:
     """First instant of the month after (year, month)."""
     y, m = _col(year), _col(month)
-    return F.make_timestamp_ntz(
+    return F.try_make_timestamp_ntz(
         y + F.when(m == 12, 1).otherwise(0), F.when(m == 12, 1).otherwise(m + 1),
         F.lit(1), F.lit(0), F.lit(0), F.lit(0))
 
