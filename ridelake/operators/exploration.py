@@ -6,6 +6,8 @@ as it arrived. Totals for percentages are scalar subqueries, not driver values.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,15 +21,34 @@ BIN_WIDTH = 2.5
 def sample_trips(raw_month: DataFrame, n: int = 50_000, seed: int = 42) -> DataFrame:
     """``min(n, rows)`` rows drawn without replacement, reproducibly for a seed.
 
-    Each row gets a seeded 64-bit hash of its content; the n smallest are
-    kept (planned as a per-task top-n, then one merge of at most n rows per
-    task). Identical rows share a hash, and any of them is interchangeable,
-    so the drawn multiset does not depend on file layout or task order.
+    Each row gets a seeded 64-bit hash of its content and the n smallest are
+    kept. Identical rows share a hash and are interchangeable, so the drawn
+    multiset depends on neither file layout nor task order.
+
+    To keep the final top-n merge small on a large month, rows are first
+    filtered to hashes below a threshold chosen from the row count so that,
+    with overwhelming probability, more than n rows pass (ten standard
+    deviations of margin). The n smallest hashes always pass such a filter,
+    so the result equals the unfiltered draw; if too few rows pass, the draw
+    is repeated without the filter.
     """
     key = F.xxhash64(F.lit(seed), *[F.col(c) for c in TRIP_KEY_COLUMNS])
-    return (raw_month.withColumn("_draw", key)
-            .orderBy("_draw", *TRIP_KEY_COLUMNS).limit(n)
-            .select(*TRIP_KEY_COLUMNS))
+    keyed = raw_month.withColumn("_draw", key)
+    total = raw_month.count()
+    if total <= n:
+        return raw_month.select(*TRIP_KEY_COLUMNS)
+
+    def draw(df: DataFrame) -> DataFrame:
+        return df.orderBy("_draw", *TRIP_KEY_COLUMNS).limit(n).select(*TRIP_KEY_COLUMNS)
+
+    share = min(1.0, (n + 10 * math.sqrt(n) + 1000) / total)
+    if share >= 1.0:
+        return draw(keyed)
+    threshold = int(-(2 ** 63) + share * 2 ** 64)
+    narrowed = draw(keyed.where(F.col("_draw") < F.lit(threshold)))
+    if narrowed.count() >= n:
+        return narrowed
+    return draw(keyed)
 
 
 def raw_platform_mix(raw_month: DataFrame) -> DataFrame:

@@ -157,3 +157,16 @@ def test_heavy_zones_cover_every_heavy_id(spark):
             assert key in heavy
         if share < 0.04:
             assert key not in heavy
+
+
+def test_narrowed_sample_equals_the_full_draw(spark):
+    month = scan_raw_month(spark, table_path(data_dir("sf0.1"), "trip_records"), 2023, 1)
+    from ridelake.sources.schemas import TRIP_KEY_COLUMNS
+
+    key = F.xxhash64(F.lit(42), *[F.col(c) for c in TRIP_KEY_COLUMNS])
+    full = month.withColumn("_k", key).orderBy("_k", *TRIP_KEY_COLUMNS).limit(200).drop("_k")
+    assert month.count() > 2000
+    got = exploration.sample_trips(month, 200, 42).collect()
+    nan_safe = lambda rows: Counter(tuple("nan" if isinstance(v, float) and math.isnan(v) else v for v in r)
+                                    for r in rows)
+    assert nan_safe(got) == nan_safe(full.collect())
