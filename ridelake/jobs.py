@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.operators import approx, dashboard, exploration, ingest, lake, marts, models, network, trends
-from ridelake.operators.cleaning import add_dropoff_zone, clean_quality_report
+from ridelake.operators import cleaning
+from ridelake.operators.cleaning import add_dropoff_zone
 from ridelake.plans import pipeline
 from ridelake.sources import readers
 from ridelake.sources.layers import Lake, lake_for, read_mart, read_processed, write_mart
@@ -110,8 +111,8 @@ def trips_with_dropoff_zone(spark, tables_dir):
     return _with_dropoff(spark, tables_dir)
 
 
-def clean_quality_report_job(spark, tables_dir):
-    return clean_quality_report(_raw(spark, tables_dir)).orderBy("year", "month")
+def clean_quality_report(spark, tables_dir):
+    return cleaning.clean_quality_report(_raw(spark, tables_dir)).orderBy("year", "month")
 
 
 def land_raw_months(spark, tables_dir):

@@ -6,6 +6,7 @@ touch metadata: listings, completion markers and directory removal.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,3 +88,25 @@ def peek(spark: SparkSession, path: str, n: int = 64) -> bytes:
 def total_size(spark: SparkSession, path: str) -> int:
     fs, p = _fs(spark, path)
     return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
+
+
+def stamp(spark: SparkSession, folder: str) -> int:
+    """The storage clock, in ms: creates and removes a scratch file under ``folder`` and reads its time."""
+    fs, p = _fs(spark, f"{folder.rstrip('/')}/_clock-{uuid.uuid4().hex}")
+    fs.create(p, True).close()
+    try:
+        return int(fs.getFileStatus(p).getModificationTime())
+    finally:
+        fs.delete(p, False)
+
+
+def newest_data_file(spark: SparkSession, folder: str, suffix: str = ".parquet") -> int:
+    """Modification time (ms) of the newest ``suffix`` file directly in ``folder``; -1 if none."""
+    fs, p = _fs(spark, folder)
+    if not fs.exists(p):
+        return -1
+    newest = -1
+    for st in fs.listStatus(p):
+        if st.isFile() and str(st.getPath().getName()).endswith(suffix):
+            newest = max(newest, int(st.getModificationTime()))
+    return newest

@@ -117,24 +117,24 @@ def write_processed(spark: SparkSession, trips: DataFrame, processed_root: str,
                     max_records_per_file: int = MAX_RECORDS_PER_FILE) -> None:
     """Replace the listed periods of the processed layer with ``trips``.
 
-    Steps: drop the periods' old folders (marker first, so a crash leaves
-    them pending, never falsely done), write the data partitioned by year and
-    month with dynamic partition overwrite (other periods stay untouched),
-    then write each period's completion marker. A period that cleans to zero
-    rows still loses its old output and gets a marker.
+    Steps: remove the periods' completion markers (so a crash leaves them
+    pending, never falsely done); write the data partitioned by year and
+    month with dynamic partition overwrite, which swaps in each period that
+    has rows at commit and leaves every other period untouched; then clear
+    listed periods that received no fresh file (they cleaned to zero rows, or
+    sit under the other month spelling), and finally write each period's
+    marker. Readers keep seeing the old rows of a period until its new rows
+    commit.
     """
     periods = sorted(set(periods))
 
-    def clear(period):
+    def drop_marker(period):
         for d in period_dirs(processed_root, *period):
             files.delete(spark, f"{d}/{MARKER}")
-            files.delete(spark, d)
-
-    def mark(period):
-        files.touch(spark, f"{processed_root}/year={period[0]}/month={period[1]}/{MARKER}")
 
     with ThreadPoolExecutor(max_workers=8) as pool:
-        list(pool.map(clear, periods))
+        list(pool.map(drop_marker, periods))
+    started = files.stamp(spark, processed_root)
     data = trips.select(*PROCESSED_TRIP_SCHEMA.fieldNames())
     if len(periods) == 1:
         # One period goes straight to its own folder, so per-period jobs may run concurrently.
@@ -150,8 +150,15 @@ def write_processed(spark: SparkSession, trips: DataFrame, processed_root: str,
          .option("compression", "snappy")
          .partitionBy("year", "month")
          .parquet(processed_root))
+
+    def settle(period):
+        for d in period_dirs(processed_root, *period):
+            if files.newest_data_file(spark, d) < started:
+                files.delete(spark, d)
+        files.touch(spark, f"{processed_root}/year={period[0]}/month={period[1]}/{MARKER}")
+
     with ThreadPoolExecutor(max_workers=8) as pool:
-        list(pool.map(mark, periods))
+        list(pool.map(settle, periods))
 
 
 def read_processed(spark: SparkSession, processed_root: str,

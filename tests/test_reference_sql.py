@@ -19,7 +19,7 @@ TABLES = ["trip_records", "early_trip_records", "zone_lookup", "ingest_log", "la
 CASES = {
     "clean_trips": (jobs.clean_trips, cleaning.CLEAN_TRIPS_SQL),
     "trips_with_dropoff_zone": (jobs.trips_with_dropoff_zone, cleaning.TRIPS_WITH_DROPOFF_ZONE_SQL),
-    "clean_quality_report": (jobs.clean_quality_report_job, cleaning.CLEAN_QUALITY_REPORT_SQL),
+    "clean_quality_report": (jobs.clean_quality_report, cleaning.CLEAN_QUALITY_REPORT_SQL),
     "load_zones": (jobs.load_zones, cleaning.ZONES_SQL),
     "platform_by_year": (jobs.platform_by_year, marts.PLATFORM_BY_YEAR_SQL),
     "demand_by_hour": (jobs.demand_by_hour, marts.DEMAND_BY_HOUR_SQL),
