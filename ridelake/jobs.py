@@ -10,6 +10,9 @@ that is not done yet, so de-duplication runs once per period, not per report.
 
 from __future__ import annotations
 
+import threading
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +25,16 @@ from ridelake.sources.layers import Lake, lake_for, read_mart, read_processed, w
 from ridelake.streaming import ingest_monitor, trips as trip_streams
 
 DEFAULT_MONTH = (2024, 1)
+
+# Jobs started from several threads of one application share a lake; one
+# lock per lake serialises the writes to it (processed layer, marts, raw).
+_LOCKS: dict[str, threading.RLock] = defaultdict(threading.RLock)
+_LOCKS_GUARD = threading.Lock()
+
+
+def _lock(key: str) -> threading.RLock:
+    with _LOCKS_GUARD:
+        return _LOCKS[key]
 EXPLORATION_MONTH = (2023, 1)
 
 
@@ -53,17 +66,25 @@ def _lake(spark: SparkSession, tables_dir: str) -> Lake:
     return lake_for(spark, tables_dir)
 
 
+def _ensure_processed(spark: SparkSession, tables_dir: str) -> Lake:
+    lk = _lake(spark, tables_dir)
+    with _lock(lk.root):
+        pipeline.ensure_processed(spark, _raw(spark, tables_dir), lambda: _zones(spark, tables_dir),
+                                  lk.processed)
+    return lk
+
+
 def _processed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned trips of every period, from the processed layer (filled in if needed)."""
-    lk = _lake(spark, tables_dir)
-    pipeline.ensure_processed(spark, _raw(spark, tables_dir), lambda: _zones(spark, tables_dir), lk.processed)
-    return read_processed(spark, lk.processed)
+    return read_processed(spark, _ensure_processed(spark, tables_dir).processed)
 
 
 def _mart(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Rebuild one mart from the processed layer, store it, and read the stored copy."""
     lk = _lake(spark, tables_dir)
-    write_mart(marts.MART_BUILDERS[name](_processed(spark, tables_dir)), lk.output, name)
+    trips = _processed(spark, tables_dir)
+    with _lock(lk.root):
+        write_mart(marts.MART_BUILDERS[name](trips), lk.output, name)
     return read_mart(spark, lk.output, name)
 
 
@@ -97,14 +118,13 @@ def read_ingest_log(spark, tables_dir):
 def clean_trips(spark, tables_dir):
     """Clean every period, replace it in the processed layer, and read the layer back."""
     lk = _lake(spark, tables_dir)
-    pipeline.clean_and_write(spark, _raw(spark, tables_dir), _zones(spark, tables_dir), lk.processed)
+    with _lock(lk.root):
+        pipeline.clean_and_write(spark, _raw(spark, tables_dir), _zones(spark, tables_dir), lk.processed)
     return read_processed(spark, lk.processed)
 
 
 def read_processed_period(spark, tables_dir, year=DEFAULT_MONTH[0], month=DEFAULT_MONTH[1]):
-    lk = _lake(spark, tables_dir)
-    pipeline.ensure_processed(spark, _raw(spark, tables_dir), lambda: _zones(spark, tables_dir), lk.processed)
-    return read_processed(spark, lk.processed, year, month)
+    return read_processed(spark, _ensure_processed(spark, tables_dir).processed, year, month)
 
 
 def trips_with_dropoff_zone(spark, tables_dir):
@@ -118,13 +138,17 @@ def clean_quality_report(spark, tables_dir):
 def land_raw_months(spark, tables_dir):
     lk = _lake(spark, tables_dir)
     source = _table(spark, tables_dir, "trip_records")
-    return pipeline.land_raw_months(spark, source, _listing(spark, tables_dir), lk).orderBy("year", "month")
+    with _lock(lk.root):
+        out = pipeline.land_raw_months(spark, source, _listing(spark, tables_dir), lk)
+    return out.orderBy("year", "month")
 
 
 def backfill_months(spark, tables_dir, periods=None):
     lk = _lake(spark, tables_dir)
-    return pipeline.backfill_months(spark, _raw(spark, tables_dir), _zones(spark, tables_dir),
-                                    lk.processed, periods).orderBy("year", "month")
+    with _lock(lk.root):
+        out = pipeline.backfill_months(spark, _raw(spark, tables_dir), _zones(spark, tables_dir),
+                                       lk.processed, periods)
+    return out.orderBy("year", "month")
 
 
 def pending_periods(spark, tables_dir, force=False):
@@ -133,20 +157,22 @@ def pending_periods(spark, tables_dir, force=False):
 
 def resume_stopped_periods(spark, tables_dir):
     lk = _lake(spark, tables_dir)
-    return pipeline.resume_stopped_periods(spark, _listing(spark, tables_dir), _raw(spark, tables_dir),
-                                           _zones(spark, tables_dir), lk.processed)
+    with _lock(lk.root):
+        return pipeline.resume_stopped_periods(spark, _listing(spark, tables_dir), _raw(spark, tables_dir),
+                                               _zones(spark, tables_dir), lk.processed)
 
 
 def refresh_marts(spark, tables_dir):
-    lk = _lake(spark, tables_dir)
-    pipeline.ensure_processed(spark, _raw(spark, tables_dir), lambda: _zones(spark, tables_dir), lk.processed)
-    return pipeline.refresh_marts(spark, lk.processed, lk.output)
+    lk = _ensure_processed(spark, tables_dir)
+    with _lock(lk.root):
+        return pipeline.refresh_marts(spark, lk.processed, lk.output)
 
 
 def run_period(spark, tables_dir, year=DEFAULT_MONTH[0], month=DEFAULT_MONTH[1], force=False):
     lk = _lake(spark, tables_dir)
-    return pipeline.run_period(spark, _table(spark, tables_dir, "trip_records"), _zones(spark, tables_dir),
-                               lk, year, month, force=force)
+    with _lock(lk.root):
+        return pipeline.run_period(spark, _table(spark, tables_dir, "trip_records"),
+                                   _zones(spark, tables_dir), lk, year, month, force=force)
 
 
 def lake_inventory(spark, tables_dir):
