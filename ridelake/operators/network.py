@@ -8,7 +8,7 @@ shared checkpoint folder, which cuts lineage and survives executor loss.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.sources.layers import ensure_checkpoint_dir
@@ -26,12 +26,16 @@ def trip_graph(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def zone_pagerank(trips: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-                  max_iter: int = 200, check_every: int = 5) -> DataFrame:
+                  max_iter: int = 300, check_every: int = 10) -> DataFrame:
     """PageRank of zones in the trip network, ranks summing to 1.
 
-    r(v) = (1 - d)/N + d * (sum over u of r(u) w(u, v)/W(u) + mass of nodes
-    without out-edges spread evenly over all N nodes). Iterates until the L1
-    change over ``check_every`` steps is below ``tol``.
+    r(v) = (1 - d)/N + d * (sum over u of r(u) w(u, v)/W(u) + S/N), where S is
+    the rank held by nodes without out-edges. Ranks always sum to 1, so S is
+    1 minus the total flow along edges; that total comes from a window over
+    the node table (bounded by the number of zones), so each step reads the
+    previous ranks once and the plan grows linearly until the next
+    checkpoint. Iterates until the L1 change over ``check_every`` steps is
+    below ``tol``, then renormalises away rounding drift.
     """
     spark = trips.sparkSession
     ensure_checkpoint_dir(spark)
@@ -41,17 +45,17 @@ def zone_pagerank(trips: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "LocationID BIGINT, pagerank DOUBLE")
-    sinks = nodes.join(edges.select(F.col("src").alias("id")).distinct(), "id", "left_anti")
     teleport = (1.0 - damping) / n
+    everything = Window.partitionBy()
     ranks = nodes.select("id", F.lit(1.0 / n).alias("r"))
     anchor = ranks
     for step in range(1, max_iter + 1):
         flow = (edges.join(ranks.withColumnRenamed("id", "src"), "src")
                 .groupBy("dst").agg(F.sum(F.col("r") * F.col("p")).alias("flow")))
-        sink_mass = ranks.join(sinks, "id").select(F.coalesce(F.sum("r"), F.lit(0.0))).scalar()
+        inflow = F.coalesce(F.col("flow"), F.lit(0.0))
         ranks = (nodes.join(flow.withColumnRenamed("dst", "id"), "id", "left")
                  .select("id", (F.lit(teleport) + F.lit(damping)
-                                * (F.coalesce(F.col("flow"), F.lit(0.0)) + sink_mass / F.lit(float(n))))
+                                * (inflow + (F.lit(1.0) - F.sum(inflow).over(everything)) / F.lit(float(n))))
                          .alias("r")))
         if step % check_every == 0 or step == max_iter:
             ranks = ranks.checkpoint()
@@ -60,5 +64,6 @@ def zone_pagerank(trips: DataFrame, damping: float = 0.85, tol: float = 1e-10,
             anchor = ranks
             if change is not None and change < tol:
                 break
-    return ranks.select(F.col("id").alias("LocationID"), F.col("r").alias("pagerank")).orderBy(
-        F.desc("pagerank"), "LocationID")
+    total = F.sum("r").over(everything)
+    return (ranks.select(F.col("id").alias("LocationID"), (F.col("r") / total).alias("pagerank"))
+            .orderBy(F.desc("pagerank"), "LocationID"))
