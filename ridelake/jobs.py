@@ -377,6 +377,14 @@ def dropoff_top_zones_by_month(spark, tables_dir):
     return trends.dropoff_top_zones_by_month(_with_dropoff(spark, tables_dir))
 
 
+def trip_distance_bands(spark, tables_dir):
+    return trends.trip_distance_bands(_processed(spark, tables_dir))
+
+
+def fare_per_mile_by_borough(spark, tables_dir):
+    return trends.fare_per_mile_by_borough(_processed(spark, tables_dir))
+
+
 def zone_rank_changes(spark, tables_dir):
     return trends.zone_rank_changes(_mart(spark, tables_dir, "top_zones_by_month"))
 

@@ -192,6 +192,37 @@ def zone_rank_changes(top_zones_by_month: DataFrame) -> DataFrame:
             .orderBy("year", "month", "rank"))
 
 
+# Lower edges of the distance bands in miles; the last band is open-ended.
+DISTANCE_BAND_EDGES = [0.0, 1.0, 2.0, 5.0, 10.0, 20.0, 50.0]
+
+
+def trip_distance_bands(trips: DataFrame) -> DataFrame:
+    """Trips, revenue and mean fare per platform, year and trip-distance band."""
+    miles = F.col("trip_miles")
+    lo = None
+    for edge in reversed(DISTANCE_BAND_EDGES):
+        lo = F.when(miles >= edge, F.lit(edge)) if lo is None else lo.when(miles >= edge, F.lit(edge))
+    hi_by_lo = F.create_map(*[F.lit(x) for pair in zip(DISTANCE_BAND_EDGES[:-1], DISTANCE_BAND_EDGES[1:])
+                              for x in pair])
+    banded = trips.withColumn("band_lo", lo)
+    return (banded.groupBy("platform", "year", "band_lo")
+            .agg(F.count(_one()).alias("trips"), F.sum("total_fare").alias("revenue"),
+                 F.avg("total_fare").alias("avg_fare"), F.avg("trip_miles").alias("avg_miles"))
+            .select("platform", "year", "band_lo",
+                    F.try_element_at(hi_by_lo, F.col("band_lo")).alias("band_hi"),
+                    "trips", "revenue", "avg_fare", "avg_miles")
+            .orderBy("platform", "year", "band_lo"))
+
+
+def fare_per_mile_by_borough(trips: DataFrame) -> DataFrame:
+    """Base fare per mile driven, per pickup borough (NULL is a group) and year."""
+    return (trips.groupBy("pickup_borough", "year")
+            .agg(F.count(_one()).alias("trips"), F.sum("trip_miles").alias("miles"),
+                 F.sum("base_passenger_fare").alias("fare"))
+            .withColumn("fare_per_mile", F.col("fare") / F.col("miles"))
+            .orderBy("year", F.asc_nulls_first("pickup_borough")))
+
+
 # Reference SQL (DuckDB) over trip_records and zone_lookup.
 _CT = f"WITH clean_trips AS ({CLEAN_TRIPS_SQL})"
 _TWD = f"WITH twd AS ({TRIPS_WITH_DROPOFF_ZONE_SQL})"
@@ -304,3 +335,20 @@ WITH t AS (SELECT *, year * 12 + month - 1 AS idx FROM ({TOP_ZONES_BY_MONTH_SQL}
 SELECT a.year, a.month, a.pickup_zone, a.rank, b.rank AS prev_rank, b.rank - a.rank AS rank_change
 FROM t a LEFT JOIN t b ON a.idx = b.idx + 1 AND a.pickup_zone IS NOT DISTINCT FROM b.pickup_zone
 """
+
+TRIP_DISTANCE_BANDS_SQL = f"""{_CT},
+b AS (SELECT *, CASE WHEN trip_miles >= 50 THEN 50.0 WHEN trip_miles >= 20 THEN 20.0 WHEN trip_miles >= 10 THEN 10.0
+                     WHEN trip_miles >= 5 THEN 5.0 WHEN trip_miles >= 2 THEN 2.0 WHEN trip_miles >= 1 THEN 1.0
+                     ELSE 0.0 END AS band_lo FROM clean_trips)
+SELECT platform, year, band_lo,
+       CASE band_lo WHEN 0.0 THEN 1.0 WHEN 1.0 THEN 2.0 WHEN 2.0 THEN 5.0 WHEN 5.0 THEN 10.0
+                    WHEN 10.0 THEN 20.0 WHEN 20.0 THEN 50.0 END AS band_hi,
+       count(*) AS trips, sum(total_fare) AS revenue, avg(total_fare) AS avg_fare, avg(trip_miles) AS avg_miles
+FROM b GROUP BY platform, year, band_lo
+"""
+
+FARE_PER_MILE_BY_BOROUGH_SQL = f"""{_CT}
+SELECT pickup_borough, year, count(*) AS trips, sum(trip_miles) AS miles, sum(base_passenger_fare) AS fare,
+       sum(base_passenger_fare) / sum(trip_miles) AS fare_per_mile
+FROM clean_trips GROUP BY ALL
+"""

@@ -81,6 +81,8 @@ CASES = {
     "stream_top_zones_by_month": (jobs.stream_top_zones_by_month, marts.TOP_ZONES_BY_MONTH_SQL),
     "stream_hourly_demand": (jobs.stream_hourly_demand, trip_streams.STREAM_HOURLY_DEMAND_SQL),
     "stream_ingest_monitor": (jobs.stream_ingest_monitor, ingest_monitor.STREAM_INGEST_MONITOR_SQL),
+    "trip_distance_bands": (jobs.trip_distance_bands, trends.TRIP_DISTANCE_BANDS_SQL),
+    "fare_per_mile_by_borough": (jobs.fare_per_mile_by_borough, trends.FARE_PER_MILE_BY_BOROUGH_SQL),
 }
 
 
