@@ -190,8 +190,6 @@ def backfill_months(spark: SparkSession, raw: DataFrame, zones: DataFrame, proce
                     return period, "SUCCESS"
                 except Exception as err:  # isolate the failing month
                     log.error("period %s-%02d failed: %s", period[0], period[1], err)
-                    for d in period_dirs(processed_root, *period):
-                        files.delete(spark, f"{d}/_SUCCESS")
                     return period, "ERROR"
 
             with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:

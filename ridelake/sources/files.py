@@ -25,12 +25,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def delete(spark: SparkSession, path: str) -> bool:
-    """Recursively remove a path the caller's job wrote; missing paths are fine."""
-    fs, p = _fs(spark, path)
-    return bool(fs.delete(p, True)) if fs.exists(p) else False
-
-
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file (a completion marker), replacing an existing one."""
     fs, p = _fs(spark, path)

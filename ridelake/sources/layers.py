@@ -117,45 +117,41 @@ def write_processed(spark: SparkSession, trips: DataFrame, processed_root: str,
                     max_records_per_file: int = MAX_RECORDS_PER_FILE) -> None:
     """Replace the listed periods of the processed layer with ``trips``.
 
-    Steps: remove the periods' completion markers (so a crash leaves them
-    pending, never falsely done); write the data partitioned by year and
-    month with dynamic partition overwrite, which swaps in each period that
-    has rows at commit and leaves every other period untouched; then clear
-    listed periods that received no fresh file (they cleaned to zero rows, or
-    sit under the other month spelling), and finally write each period's
-    marker. Readers keep seeing the old rows of a period until its new rows
-    commit.
+    Nothing is deleted by hand: Spark's overwrite replaces folders. Several
+    periods are written with dynamic partition overwrite, which swaps in each
+    period that has rows at commit (its old files and old marker go with the
+    old folder) and leaves every other period untouched; a single period is
+    overwritten in its own folder. Listed periods that received no fresh file
+    (they cleaned to zero rows, or sit under the other month spelling) are
+    then overwritten with an empty file. Each period's completion marker is
+    written last, so a crash leaves a period pending, never falsely done.
+    Readers keep seeing a period's old rows until its new rows commit.
     """
     periods = sorted(set(periods))
-
-    def drop_marker(period):
-        for d in period_dirs(processed_root, *period):
-            files.delete(spark, f"{d}/{MARKER}")
-
-    with ThreadPoolExecutor(max_workers=8) as pool:
-        list(pool.map(drop_marker, periods))
     started = files.stamp(spark, processed_root)
     data = trips.select(*PROCESSED_TRIP_SCHEMA.fieldNames())
+
+    def writer(df: DataFrame):
+        return (df.write.mode("overwrite")
+                .option("maxRecordsPerFile", max_records_per_file)
+                .option("compression", "snappy"))
+
     if len(periods) == 1:
         # One period goes straight to its own folder, so per-period jobs may run concurrently.
-        y, m = periods[0]
-        (data.drop("year", "month").write.mode("overwrite")
-         .option("maxRecordsPerFile", max_records_per_file)
-         .option("compression", "snappy")
-         .parquet(period_dirs(processed_root, y, m)[0]))
+        writer(data.drop("year", "month")).parquet(period_dirs(processed_root, *periods[0])[0])
     else:
-        (data.write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .option("maxRecordsPerFile", max_records_per_file)
-         .option("compression", "snappy")
-         .partitionBy("year", "month")
-         .parquet(processed_root))
+        (writer(data).option("partitionOverwriteMode", "dynamic")
+         .partitionBy("year", "month").parquet(processed_root))
+    nothing = spark.createDataFrame([], data.drop("year", "month").schema)
 
     def settle(period):
-        for d in period_dirs(processed_root, *period):
-            if files.newest_data_file(spark, d) < started:
-                files.delete(spark, d)
-        files.touch(spark, f"{processed_root}/year={period[0]}/month={period[1]}/{MARKER}")
+        canonical, *other_spellings = period_dirs(processed_root, *period)
+        if files.newest_data_file(spark, canonical) < started:
+            writer(nothing).parquet(canonical)
+        for d in other_spellings:
+            if files.exists(spark, d) and files.newest_data_file(spark, d) < started:
+                writer(nothing).parquet(d)
+        files.touch(spark, f"{canonical}/{MARKER}")
 
     with ThreadPoolExecutor(max_workers=8) as pool:
         list(pool.map(settle, periods))
