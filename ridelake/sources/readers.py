@@ -20,7 +20,6 @@ from ridelake.sources.schemas import (
     INGEST_LOG_SCHEMA,
     RAW_TRIP_SCHEMA,
     TYPED_INGEST_LOG_SCHEMA,
-    ZONE_SCHEMA,
 )
 
 log = logging.getLogger(__name__)

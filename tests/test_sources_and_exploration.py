@@ -7,7 +7,6 @@ import math
 from collections import Counter
 from datetime import datetime
 
-import pytest
 from pyspark.sql import functions as F
 
 from ridelake.operators import approx, exploration, ingest
