@@ -21,8 +21,21 @@ def available() -> list[str]:
                   if not name.startswith("_") and fn.__module__ == jobs.__name__)
 
 
+def describe() -> str:
+    """One line per job: its name and what it does."""
+    return "\n".join(f"{name:30s} {(inspect.getdoc(getattr(jobs, name)) or '').splitlines()[0]}"
+                     for name in available())
+
+
 def main(argv=None) -> None:
-    parser = argparse.ArgumentParser(prog="ridelake", description="Run a ridelake job.")
+    if argv is None:
+        import sys
+
+        argv = sys.argv[1:]
+    if argv[:1] == ["--list"]:
+        print(describe())
+        return
+    parser = argparse.ArgumentParser(prog="ridelake", description="Run a ridelake job (--list shows them).")
     parser.add_argument("job", choices=available())
     parser.add_argument("tables_dir", help="folder with trip_records.parquet, zone_lookup.parquet, ...")
     parser.add_argument("--out", help="write the result here as Parquet instead of showing it")
