@@ -181,41 +181,41 @@ def platform_summary_table(platform_by_year: DataFrame, year=None, platforms=Non
 
 # Reference SQL (DuckDB) over trip_records and zone_lookup, via the marts' SQL.
 OVERVIEW_KPIS_SQL = f"""
-SELECT sum(total_trips) AS total_trips, sum(total_revenue) AS total_revenue,
+SELECT CAST(sum(total_trips) AS BIGINT) AS total_trips, sum(total_revenue) AS total_revenue,
        avg(avg_fare) AS avg_fare, count(DISTINCT year) AS n_years
 FROM ({PLATFORM_BY_YEAR_SQL}) HAVING count(*) > 0
 """
 
 PERIOD_KPIS_SQL = f"""
 WITH p AS ({PLATFORM_BY_YEAR_SQL})
-SELECT sum(total_trips) AS total_trips, sum(total_revenue) AS total_revenue,
-       avg(avg_fare) AS avg_fare, sum(shared_trips) AS shared_trips
+SELECT CAST(sum(total_trips) AS BIGINT) AS total_trips, sum(total_revenue) AS total_revenue,
+       avg(avg_fare) AS avg_fare, CAST(sum(shared_trips) AS BIGINT) AS shared_trips
 FROM p WHERE year = (SELECT max(year) FROM p) AND platform IN ('Uber', 'Lyft')
 HAVING count(*) > 0
 """
 
 WEIGHTED_FARE_KPIS_SQL = f"""
 WITH p AS ({PLATFORM_BY_YEAR_SQL})
-SELECT coalesce(sum(total_trips), 0) AS total_trips, coalesce(sum(total_revenue), 0) AS total_revenue,
+SELECT CAST(coalesce(sum(total_trips), 0) AS BIGINT) AS total_trips, coalesce(sum(total_revenue), 0) AS total_revenue,
        avg(avg_fare) AS avg_fare,
        CASE WHEN coalesce(sum(total_trips), 0) = 0 THEN NULL ELSE sum(total_revenue) / sum(total_trips) END AS weighted_avg_fare
 FROM p
 """
 
 BOROUGH_TOTALS_SQL = f"""
-SELECT pickup_borough, sum(trips) AS trips FROM ({BOROUGH_STATS_SQL})
+SELECT pickup_borough, CAST(sum(trips) AS BIGINT) AS trips FROM ({BOROUGH_STATS_SQL})
 WHERE pickup_borough IS NOT NULL GROUP BY pickup_borough ORDER BY trips
 """
 
 BOROUGH_YEAR_TOTALS_SQL = f"""
-SELECT pickup_borough, sum(trips) AS trips FROM ({BOROUGH_STATS_SQL})
+SELECT pickup_borough, CAST(sum(trips) AS BIGINT) AS trips FROM ({BOROUGH_STATS_SQL})
 WHERE pickup_borough IS NOT NULL AND year = (SELECT max(year) FROM ({PLATFORM_BY_YEAR_SQL}))
 GROUP BY pickup_borough ORDER BY trips
 """
 
 PLATFORM_SHARE_SQL = f"""
 WITH p AS ({PLATFORM_BY_YEAR_SQL})
-SELECT platform, sum(total_trips) AS total_trips,
+SELECT platform, CAST(sum(total_trips) AS BIGINT) AS total_trips,
        100.0 * sum(total_trips) / (SELECT sum(total_trips) FROM p) AS pct
 FROM p GROUP BY platform
 """
@@ -247,7 +247,7 @@ WITH p AS ({PLATFORM_BY_YEAR_SQL}), t AS ({TOP_ZONES_BY_MONTH_SQL}),
 sel AS (SELECT (SELECT max(year) FROM p) AS y),
 selm AS (SELECT y, (SELECT min(month) FROM t, sel WHERE t.year = sel.y) AS m FROM sel),
 sums AS (
-  SELECT pickup_zone, sum(trips) AS trips FROM t, selm
+  SELECT pickup_zone, CAST(sum(trips) AS BIGINT) AS trips FROM t, selm
   WHERE t.year = selm.y AND t.month = selm.m AND pickup_zone IS NOT NULL GROUP BY pickup_zone)
 SELECT pickup_zone, trips, CAST(position AS INTEGER) AS position FROM (
   SELECT *, row_number() OVER (ORDER BY trips DESC, pickup_zone) AS position FROM sums)

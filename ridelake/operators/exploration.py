@@ -106,7 +106,8 @@ FROM {_MONTH} GROUP BY 1
 """
 
 FARE_HISTOGRAM_SQL = f"""
-SELECT CAST(bin AS INTEGER) AS bin, CASE WHEN bin > 0 THEN (bin - 1) * 2.5 END AS lo, bin * 2.5 AS hi, count(*) AS trips
+SELECT CAST(bin AS INTEGER) AS bin, CAST(CASE WHEN bin > 0 THEN (bin - 1) * 2.5 END AS DOUBLE) AS lo,
+       CAST(bin * 2.5 AS DOUBLE) AS hi, count(*) AS trips
 FROM (SELECT CASE WHEN base_passenger_fare < 0 THEN 0 ELSE CAST(floor(base_passenger_fare / 2.5) AS INTEGER) + 1 END AS bin
       FROM {_MONTH} WHERE base_passenger_fare < 100 AND NOT isnan(base_passenger_fare))
 GROUP BY bin

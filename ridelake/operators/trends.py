@@ -337,12 +337,12 @@ FROM t a LEFT JOIN t b ON a.idx = b.idx + 1 AND a.pickup_zone IS NOT DISTINCT FR
 """
 
 TRIP_DISTANCE_BANDS_SQL = f"""{_CT},
-b AS (SELECT *, CASE WHEN trip_miles >= 50 THEN 50.0 WHEN trip_miles >= 20 THEN 20.0 WHEN trip_miles >= 10 THEN 10.0
-                     WHEN trip_miles >= 5 THEN 5.0 WHEN trip_miles >= 2 THEN 2.0 WHEN trip_miles >= 1 THEN 1.0
-                     ELSE 0.0 END AS band_lo FROM clean_trips)
+b AS (SELECT *, CAST(CASE WHEN trip_miles >= 50 THEN 50 WHEN trip_miles >= 20 THEN 20 WHEN trip_miles >= 10 THEN 10
+                          WHEN trip_miles >= 5 THEN 5 WHEN trip_miles >= 2 THEN 2 WHEN trip_miles >= 1 THEN 1
+                          ELSE 0 END AS DOUBLE) AS band_lo FROM clean_trips)
 SELECT platform, year, band_lo,
-       CASE band_lo WHEN 0.0 THEN 1.0 WHEN 1.0 THEN 2.0 WHEN 2.0 THEN 5.0 WHEN 5.0 THEN 10.0
-                    WHEN 10.0 THEN 20.0 WHEN 20.0 THEN 50.0 END AS band_hi,
+       CAST(CASE band_lo WHEN 0 THEN 1 WHEN 1 THEN 2 WHEN 2 THEN 5 WHEN 5 THEN 10
+                         WHEN 10 THEN 20 WHEN 20 THEN 50 END AS DOUBLE) AS band_hi,
        count(*) AS trips, sum(total_fare) AS revenue, avg(total_fare) AS avg_fare, avg(trip_miles) AS avg_miles
 FROM b GROUP BY platform, year, band_lo
 """
