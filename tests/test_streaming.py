@@ -121,3 +121,24 @@ def test_ingest_monitor_counts_each_record_once(spark, tmp_path):
     again = {(r.status,): (r.attempts, r.total_mb) for r in
              ingest_monitor.run_ingest_monitor(spark, str(landing), "*.json", out_root, fmt="json").collect()}
     assert again == {("SUCCESS",): (2, 3.5), (None,): (1, 0.0)}
+
+
+def test_repeats_across_arrivals_match_under_nan_and_signed_zero(spark, tmp_path):
+    from datetime import datetime
+
+    from ridelake.sources.readers import load_zones as load
+    from tests.conftest import trips_frame
+
+    zones = load(spark, spark.createDataFrame([(1, "Queens", "Airport")], "LocationID BIGINT, Borough STRING, Zone STRING"))
+    t = datetime(2024, 1, 5, 10, 0)
+    # Made-up trips: each pair is one ride written twice, in two different files.
+    first = [("HV0003", t, 1, 1, 2.0, 10.0, None, "N", 2024, 1), ("HV0005", t, 1, 1, 3.0, 11.0, 0.0, "N", 2024, 1)]
+    second = [("HV0003", t, 1, 1, 2.0, 10.0, float("nan"), "N", 2024, 1), ("HV0005", t, 1, 1, 3.0, 11.0, -0.0, "N", 2024, 1),
+              ("HV0005", t, 1, 1, 3.0, 12.0, 1.0, "N", 2024, 1)]
+    landing = str(tmp_path / "landing")
+    for i, rows in enumerate([first, second]):
+        staged = str(tmp_path / f"staged{i}")
+        trips_frame(spark, rows).coalesce(1).write.parquet(staged)
+        _move_in(spark, staged, landing, f"arrival{i}")
+    out = streams.run_clean_trips_stream(spark, landing, "*.parquet", zones, str(tmp_path / "stream"), 1)
+    assert sorted(r.base_passenger_fare for r in out.collect()) == [10.0, 11.0, 12.0]
