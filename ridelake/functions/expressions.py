@@ -28,6 +28,10 @@ __all__ = [
     "format_fixed",
     "format_count",
     "format_money",
+    "megabytes",
+    "gigabytes",
+    "monthly_file_name",
+    "period_folder",
 ]
 
 # Licence code of a high-volume platform -> display name; other codes are "Other".
@@ -140,3 +144,24 @@ def format_money(x: str | Column, digits: int = 0) -> Column:
     if digits:
         body = F.regexp_replace(body, ",", "")
     return F.when(_col(x).isNotNull(), F.concat(F.lit("$"), body))
+
+
+def megabytes(size_bytes: str | Column) -> Column:
+    """Bytes as megabytes (divided by 1024 squared)."""
+    return _col(size_bytes) / F.lit(1024.0 * 1024.0)
+
+
+def gigabytes(size_mb: str | Column) -> Column:
+    """Megabytes as gigabytes (divided by 1024)."""
+    return _col(size_mb) / F.lit(1024.0)
+
+
+def monthly_file_name(year: str | Column = "year", month: str | Column = "month") -> Column:
+    """Name of a period's source file, ``fhvhv_tripdata_YYYY-MM.parquet``."""
+    return F.format_string("fhvhv_tripdata_%d-%02d.parquet", _col(year), _col(month))
+
+
+def period_folder(layer: str | Column, year: str | Column = "year", month: str | Column = "month") -> Column:
+    """Canonical folder of a period in a lake layer, ``layer/year=Y/month=MM/``."""
+    layer = F.lit(layer) if isinstance(layer, str) and layer in ("raw", "processed") else _col(layer)
+    return F.format_string("%s/year=%d/month=%02d/", layer, _col(year), _col(month))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.functions.expressions import format_fixed, period_label
+from ridelake.functions.expressions import format_fixed, gigabytes, period_label
 
 
 def _one():
@@ -30,7 +30,7 @@ def ingest_kpis(ingest_log: DataFrame) -> DataFrame:
     return (ingest_log.agg(
         F.count(_one()).alias("files"), F.count_if(_success()).alias("succeeded"),
         F.count_if(_error()).alias("failed"),
-        (F.coalesce(F.sum("file_size_mb"), F.lit(0.0)) / 1024.0).alias("gb"))
+        gigabytes(F.coalesce(F.sum("file_size_mb"), F.lit(0.0))).alias("gb"))
         .where(F.col("files") > 0))
 
 

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridelake.functions.expressions import megabytes, period_folder
+
 _KEY = r"^(raw|processed)/year=([0-9]+)/month=([0-9]+)/(.*)$"
-MB = 1024.0 * 1024.0
 
 
 def parse_keys(listing: DataFrame) -> DataFrame:
@@ -50,8 +51,7 @@ def period_paths(listing: DataFrame) -> DataFrame:
     """Each raw or processed object with its layer, period, file name and canonical folder."""
     return parse_keys(listing).where(F.col("year").isNotNull() & F.col("month").isNotNull()).select(
         "path", "layer", "year", "month", "file_name",
-        F.format_string("%s/year=%d/month=%02d/", F.col("layer"), F.col("year"),
-                        F.col("month")).alias("period_dir"))
+        period_folder(F.col("layer")).alias("period_dir"))
 
 
 def raw_periods(listing: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def stopped_periods(listing: DataFrame) -> DataFrame:
     data = (parse_keys(listing).where(_is_processed_file())
             .groupBy("year", "month")
             .agg(F.count(F.lit(1)).alias("stale_files"),
-                 (F.sum("size_bytes") / F.lit(MB)).alias("stale_mb")))
+                 megabytes(F.sum("size_bytes")).alias("stale_mb")))
     return data.join(done_periods(listing), ["year", "month"], "left_anti").orderBy("year", "month")
 
 
@@ -105,7 +105,7 @@ def lake_inventory(listing: DataFrame, first: tuple[int, int] = (2021, 1),
     files = F.coalesce(F.col("files"), F.lit(0))
     return (grid.join(per_layer, ["layer", "year", "month"], "left")
             .select("layer", "year", "month", files.alias("files"),
-                    (F.coalesce(F.col("bytes"), F.lit(0)) / F.lit(MB)).alias("size_mb"),
+                    megabytes(F.coalesce(F.col("bytes"), F.lit(0))).alias("size_mb"),
                     F.when(F.col("layer") == "raw", files > 0)
                     .otherwise(F.coalesce(F.col("marker"), F.lit(False))).alias("complete"))
             .orderBy("layer", "year", "month"))

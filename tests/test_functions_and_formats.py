@@ -80,3 +80,9 @@ def test_summary_table_labels(spark):
     assert table.columns == ["Plataforma", "Ano", "Viajes", "Revenue", "Tarifa Prom.", "Millas Prom.", "Compartidos"]
     first = table.first()
     assert first["Revenue"].startswith("$") and first["Millas Prom."].endswith(" mi")
+
+
+def test_sizes_and_file_names(spark):
+    row = spark.createDataFrame([(2024, 3, 3 * 1048576, 2048.0)], "year INT, month INT, b BIGINT, mb DOUBLE").select(
+        X.megabytes("b"), X.gigabytes("mb"), X.monthly_file_name(), X.period_folder("raw")).first()
+    assert tuple(row) == (3.0, 2.0, "fhvhv_tripdata_2024-03.parquet", "raw/year=2024/month=03/")
