@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.operators import lake as lake_ops
-from ridelake.operators.cleaning import clean_trips
-from ridelake.operators.cleaning import CLEAN_TRIPS_SQL
+from ridelake.operators.cleaning import CLEAN_TRIPS_SQL, clean_trips
 from ridelake.operators.marts import (
     BOROUGH_STATS_SQL,
     DEMAND_BY_HOUR_SQL,
@@ -40,7 +39,7 @@ from ridelake.sources.schemas import INGEST_LOG_SCHEMA, RAW_TRIP_SCHEMA
 
 log = logging.getLogger(__name__)
 
-# Raw rows per write task of the processed layer; also the file row cap.
+# Raw rows per de-duplication and write task of the processed layer.
 ROWS_PER_BUCKET = 1_000_000
 DEFAULT_WORKERS = 4
 
@@ -61,7 +60,7 @@ def clean_and_write(spark: SparkSession, raw: DataFrame, zones: DataFrame, proce
     """Clean raw trips and replace their periods in the processed layer.
 
     Returns the raw row count of each written period. Periods listed but
-    absent from ``raw`` are written empty (old output removed, marker set).
+    absent from ``raw`` are written empty (old output replaced, marker set).
     """
     if periods is not None:
         raw = raw.where(period_filter(periods))
