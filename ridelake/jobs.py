@@ -21,7 +21,7 @@ from ridelake.operators import cleaning
 from ridelake.operators.cleaning import add_dropoff_zone
 from ridelake.plans import pipeline
 from ridelake.sources import readers
-from ridelake.sources.layers import Lake, lake_for, read_mart, read_processed, write_mart
+from ridelake.sources.layers import Lake, lake_for, mart_is_current, read_mart, read_processed, write_mart
 from ridelake.streaming import ingest_monitor, trips as trip_streams
 
 DEFAULT_MONTH = (2024, 1)
@@ -79,12 +79,13 @@ def _processed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_processed(spark, _ensure_processed(spark, tables_dir).processed)
 
 
-def _mart(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Rebuild one mart from the processed layer, store it, and read the stored copy."""
+def _mart(spark: SparkSession, tables_dir: str, name: str, rebuild: bool = False) -> DataFrame:
+    """A stored mart, rebuilt first when asked or when a processed period is newer than it."""
     lk = _lake(spark, tables_dir)
     trips = _processed(spark, tables_dir)
     with _lock(lk.root):
-        write_mart(marts.MART_BUILDERS[name](trips), lk.output, name)
+        if rebuild or not mart_is_current(spark, lk.output, name, lk.processed):
+            write_mart(marts.MART_BUILDERS[name](trips), lk.output, name)
     return read_mart(spark, lk.output, name)
 
 
@@ -213,22 +214,22 @@ def ingest_lake_reconcile(spark, tables_dir):
 
 def platform_by_year(spark, tables_dir):
     """Mart: trips, revenue, mean fare and distance, shared rides per platform and year."""
-    return _mart(spark, tables_dir, "platform_by_year").orderBy("year", "platform")
+    return _mart(spark, tables_dir, "platform_by_year", rebuild=True).orderBy("year", "platform")
 
 
 def demand_by_hour(spark, tables_dir):
     """Mart: trips and mean total fare per platform and pickup hour."""
-    return _mart(spark, tables_dir, "demand_by_hour").orderBy("platform", "hour")
+    return _mart(spark, tables_dir, "demand_by_hour", rebuild=True).orderBy("platform", "hour")
 
 
 def borough_stats(spark, tables_dir):
     """Mart: trips and revenue per pickup borough and year."""
-    return _mart(spark, tables_dir, "borough_stats").orderBy(F.desc("trips"))
+    return _mart(spark, tables_dir, "borough_stats", rebuild=True).orderBy(F.desc("trips"))
 
 
 def top_zones_by_month(spark, tables_dir):
     """Mart: the ten busiest pickup zones of each month, ties kept."""
-    return _mart(spark, tables_dir, "top_zones_by_month")
+    return _mart(spark, tables_dir, "top_zones_by_month", rebuild=True)
 
 
 def zone_month_counts(spark, tables_dir):

@@ -104,3 +104,10 @@ def newest_data_file(spark: SparkSession, folder: str, suffix: str = ".parquet")
         if st.isFile() and str(st.getPath().getName()).endswith(suffix):
             newest = max(newest, int(st.getModificationTime()))
     return newest
+
+
+def newest_match(spark: SparkSession, pattern: str) -> int:
+    """Modification time (ms) of the newest path matching a glob pattern; -1 if none."""
+    fs, p = _fs(spark, pattern)
+    found = fs.globStatus(p)
+    return max((int(st.getModificationTime()) for st in found), default=-1) if found is not None else -1

@@ -188,6 +188,12 @@ def write_mart(mart: DataFrame, output_root: str, name: str) -> str:
     return path
 
 
+def mart_is_current(spark: SparkSession, output_root: str, name: str, processed_root: str) -> bool:
+    """True when a stored mart is at least as new as every processed period's marker."""
+    built = files.newest_data_file(spark, f"{output_root}/{name}")
+    return built >= 0 and built >= files.newest_match(spark, f"{processed_root}/year=*/month=*/{MARKER}*")
+
+
 def read_mart(spark: SparkSession, output_root: str, name: str) -> DataFrame:
     """A stored mart; a missing mart gives an empty table with the mart's schema."""
     path = f"{output_root}/{name}"

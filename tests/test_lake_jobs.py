@@ -227,3 +227,17 @@ def test_reconcile_flags_disagreements(spark, listing):
 def test_trips_frame_round_trip(spark):
     df = trips_frame(spark, [("HV0003", datetime(2024, 1, 1), 1, 2, 1.0, 2.0, None, "N", 2024, 1)])
     assert df.count() == 1
+
+
+def test_stored_mart_is_reused_until_a_period_changes(spark, small, tmp_path):
+    from ridelake.sources.layers import mart_is_current, write_mart
+    from ridelake.operators.marts import platform_by_year
+
+    raw, zones, _ = small
+    lake = Lake(str(tmp_path / "lake"))
+    pipeline.clean_and_write(spark, raw, zones, lake.processed)
+    assert not mart_is_current(spark, lake.output, "platform_by_year", lake.processed)
+    write_mart(platform_by_year(read_processed(spark, lake.processed)), lake.output, "platform_by_year")
+    assert mart_is_current(spark, lake.output, "platform_by_year", lake.processed)
+    pipeline.clean_and_write(spark, raw, zones, lake.processed, [(2024, 1)])
+    assert not mart_is_current(spark, lake.output, "platform_by_year", lake.processed)
