@@ -21,7 +21,15 @@ from ridelake.operators import cleaning
 from ridelake.operators.cleaning import add_dropoff_zone
 from ridelake.plans import pipeline
 from ridelake.sources import readers
-from ridelake.sources.layers import Lake, lake_for, mart_is_current, read_mart, read_processed, write_mart
+from ridelake.sources.layers import (
+    Lake,
+    done_periods,
+    lake_for,
+    mart_is_current,
+    read_mart,
+    read_processed,
+    write_mart,
+)
 from ridelake.streaming import ingest_monitor, trips as trip_streams
 
 DEFAULT_MONTH = (2024, 1)
@@ -141,7 +149,15 @@ def trips_with_dropoff_zone(spark, tables_dir):
 
 def clean_quality_report(spark, tables_dir):
     """Per period, raw rows removed by each cleaning rule and rows kept."""
-    return cleaning.clean_quality_report(_raw(spark, tables_dir)).orderBy("year", "month")
+    raw = _raw(spark, tables_dir)
+    lk = _lake(spark, tables_dir)
+    kept = None
+    # Reuse the processed layer's row counts when it already holds every period (no cleaning is
+    # triggered: the report needs no zone catalogue).
+    if set(pipeline.period_counts(raw.select("year", "month"))) <= done_periods(spark, lk.processed):
+        kept = (read_processed(spark, lk.processed).groupBy("year", "month")
+                .agg(F.count(F.lit(1)).alias("kept")))
+    return cleaning.clean_quality_report(raw, kept).orderBy("year", "month")
 
 
 def land_raw_months(spark, tables_dir):

@@ -97,10 +97,13 @@ def add_dropoff_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:
         *PROCESSED_TRIP_COLUMNS, "dropoff_zone", "dropoff_borough")
 
 
-def clean_quality_report(raw: DataFrame) -> DataFrame:
+def clean_quality_report(raw: DataFrame, kept: DataFrame | None = None) -> DataFrame:
     """Per period, how many raw rows each cleaning rule removed, in rule order.
 
     raw_rows = missing_key + bad_fare + bad_miles + duplicates + kept.
+    ``kept`` may give the cleaned row count per period (year, month, kept),
+    e.g. counted from the processed layer, which saves a second
+    de-duplication shuffle of the raw trips; without it the count is derived.
     """
     keyed = has_keys()
     fare_ok = positive("base_passenger_fare")
@@ -112,8 +115,9 @@ def clean_quality_report(raw: DataFrame) -> DataFrame:
         F.count_if(keyed & F.coalesce(fare_ok, F.lit(False))
                    & ~F.coalesce(miles_ok, F.lit(False))).alias("bad_miles"),
         F.count_if(keyed & F.coalesce(fare_ok & miles_ok, F.lit(False))).alias("valid"))
-    distinct = (keep_valid(raw).dropDuplicates(TRIP_KEY_COLUMNS)
-                .groupBy("year", "month").agg(F.count(F.lit(1)).alias("kept")))
+    distinct = kept if kept is not None else (
+        keep_valid(raw).dropDuplicates(TRIP_KEY_COLUMNS)
+        .groupBy("year", "month").agg(F.count(F.lit(1)).alias("kept")))
     return (counts.join(distinct, ["year", "month"], "left")
             .select("year", "month", "raw_rows", "missing_key", "bad_fare", "bad_miles",
                     (F.col("valid") - F.coalesce(F.col("kept"), F.lit(0))).alias("duplicates"),
