@@ -16,11 +16,21 @@ from collections import defaultdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.operators import approx, dashboard, exploration, ingest, lake, marts, models, network, trends
-from ridelake.operators import cleaning
+from ridelake.operators import (
+    approx,
+    cleaning,
+    dashboard,
+    exploration,
+    ingest,
+    lake,
+    marts,
+    models,
+    network,
+    trends,
+)
 from ridelake.operators.cleaning import add_dropoff_zone
 from ridelake.plans import pipeline
-from ridelake.sources import readers
+from ridelake.sources import files, readers
 from ridelake.sources.layers import (
     Lake,
     done_periods,
@@ -74,11 +84,26 @@ def _lake(spark: SparkSession, tables_dir: str) -> Lake:
     return lake_for(spark, tables_dir)
 
 
+# Periods of each trip table, remembered with the fingerprint of its files, so
+# report jobs re-count the table's periods only when its files change.
+_SOURCE_PERIODS: dict[str, tuple[tuple, list]] = {}
+
+
+def _source_periods(spark: SparkSession, tables_dir: str) -> list[tuple[int, int]]:
+    path = readers.table_path(tables_dir, "trip_records")
+    stamp = files.fingerprint(spark, path)
+    known = _SOURCE_PERIODS.get(path)
+    if known is None or known[0] != stamp:
+        periods = sorted(pipeline.period_counts(_raw(spark, tables_dir).select("year", "month")))
+        _SOURCE_PERIODS[path] = known = (stamp, periods)
+    return known[1]
+
+
 def _ensure_processed(spark: SparkSession, tables_dir: str) -> Lake:
     lk = _lake(spark, tables_dir)
     with _lock(lk.root):
         pipeline.ensure_processed(spark, _raw(spark, tables_dir), lambda: _zones(spark, tables_dir),
-                                  lk.processed)
+                                  lk.processed, _source_periods(spark, tables_dir))
     return lk
 
 
@@ -154,7 +179,7 @@ def clean_quality_report(spark, tables_dir):
     kept = None
     # Reuse the processed layer's row counts when it already holds every period (no cleaning is
     # triggered: the report needs no zone catalogue).
-    if set(pipeline.period_counts(raw.select("year", "month"))) <= done_periods(spark, lk.processed):
+    if set(_source_periods(spark, tables_dir)) <= done_periods(spark, lk.processed):
         kept = (read_processed(spark, lk.processed).groupBy("year", "month")
                 .agg(F.count(F.lit(1)).alias("kept")))
     return cleaning.clean_quality_report(raw, kept).orderBy("year", "month")

@@ -228,13 +228,16 @@ def refresh_marts(spark: SparkSession, processed_root: str, output_root: str) ->
     return spark.createDataFrame(rows, "mart STRING, rows BIGINT")
 
 
-def ensure_processed(spark: SparkSession, raw: DataFrame, zones, processed_root: str) -> None:
+def ensure_processed(spark: SparkSession, raw: DataFrame, zones, processed_root: str,
+                     periods: list[tuple[int, int]] | None = None) -> None:
     """Process every period of ``raw`` that has no completed output yet.
 
     ``zones`` is the validated catalogue or a callable returning it; a callable
-    is only invoked when some period still needs processing.
+    is only invoked when some period still needs processing. ``periods``, when
+    known, are the periods of ``raw``, which spares counting them again.
     """
-    periods = sorted(period_counts(raw.select("year", "month")))
+    if periods is None:
+        periods = sorted(period_counts(raw.select("year", "month")))
     done = done_periods(spark, processed_root)
     todo = [p for p in periods if p not in done]
     if todo:

@@ -111,3 +111,16 @@ def newest_match(spark: SparkSession, pattern: str) -> int:
     fs, p = _fs(spark, pattern)
     found = fs.globStatus(p)
     return max((int(st.getModificationTime()) for st in found), default=-1) if found is not None else -1
+
+
+def fingerprint(spark: SparkSession, path: str) -> tuple:
+    """(path, size, modification time) of every file under ``path``: changes when the data does."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return ()
+    out = []
+    it = fs.listFiles(p, True)
+    while it.hasNext():
+        st = it.next()
+        out.append((str(st.getPath().toString()), int(st.getLen()), int(st.getModificationTime())))
+    return tuple(sorted(out))

@@ -241,3 +241,15 @@ def test_stored_mart_is_reused_until_a_period_changes(spark, small, tmp_path):
     assert mart_is_current(spark, lake.output, "platform_by_year", lake.processed)
     pipeline.clean_and_write(spark, raw, zones, lake.processed, [(2024, 1)])
     assert not mart_is_current(spark, lake.output, "platform_by_year", lake.processed)
+
+
+def test_source_periods_follow_the_table_files(spark, small, tmp_path):
+    from ridelake import jobs
+
+    _, _, source = small
+    tables = str(tmp_path / "tables")
+    table = f"{tables}/trip_records.parquet"
+    source.where("year = 2024 AND month = 1").write.parquet(table)
+    assert jobs._source_periods(spark, tables) == [(2024, 1)]
+    source.where("year = 2024 AND month = 2").write.mode("append").parquet(table)
+    assert jobs._source_periods(spark, tables) == [(2024, 1), (2024, 2)]
