@@ -115,3 +115,18 @@ def test_split_is_by_file_period(spark):
     df = spark.createDataFrame(rows, "year INT, month INT, pickup_datetime TIMESTAMP_NTZ")
     train, test = models.split_by_period(df)
     assert [r.month for r in train.collect()] == [6] and [r.month for r in test.collect()] == [7]
+
+
+def test_exact_median_refines_large_groups(spark):
+    import random
+
+    rng = random.Random(3)
+    # Made-up values: many ties, a long tail and a group of one repeated value.
+    rows = ([("a", float(rng.randint(0, 50))) for _ in range(3001)]
+            + [("b", rng.random() * 1000) for _ in range(2000)]
+            + [("c", 7.0)] * 500 + [("b", float("nan")), ("b", None)])
+    df = spark.createDataFrame(rows, "g STRING, v DOUBLE")
+    got = {r.g: r.median for r in models.exact_median(df, "v", "g", max_rank_rows=50, buckets=8).collect()}
+    for name in "abc":
+        vals = [v for g, v in rows if g == name and v is not None and v == v]
+        assert abs(got[name] - statistics.median(vals)) < 1e-12
