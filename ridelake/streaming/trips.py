@@ -16,6 +16,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from ridelake.functions.expressions import period_start
@@ -65,23 +66,35 @@ def append_new_trips(batch: DataFrame, zones: DataFrame, processed_root: str) ->
         files.touch(spark, f"{processed_root}/year={y}/month={m}/{MARKER}")
 
 
+def start_clean_trips_stream(spark: SparkSession, source_dir: str, pattern: str, zones: DataFrame,
+                             stream_root: str, every: str | None = None,
+                             max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start the cleaning stream; returns the running query.
+
+    With ``every`` (e.g. ``"5 minutes"``) it keeps watching ``source_dir`` for
+    new files until stopped; without it, it processes the files available now
+    and stops. Progress lives in ``<stream_root>/_checkpoint``, so a restart
+    resumes where the last run stopped. The zone catalogue is validated once,
+    by the caller's ``load_zones``, before the stream starts.
+    """
+    processed_root = _processed_root(stream_root)
+    stream = clean_trips_stream(spark, source_dir, pattern, max_files_per_trigger=max_files_per_trigger)
+    writer = (stream.writeStream
+              .foreachBatch(lambda batch, _id: append_new_trips(batch, zones, processed_root))
+              .option("checkpointLocation", f"{stream_root}/_checkpoint"))
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def run_clean_trips_stream(spark: SparkSession, source_dir: str, pattern: str, zones: DataFrame,
                            stream_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every file available under ``source_dir`` and return the processed rows.
 
-    Progress lives in ``<stream_root>/_checkpoint``; a later call resumes with
-    files that arrived since. The zone catalogue is validated once, by the
-    caller's ``load_zones``, before the stream starts.
+    A later call resumes with the files that arrived since.
     """
-    processed_root = _processed_root(stream_root)
-    stream = clean_trips_stream(spark, source_dir, pattern, max_files_per_trigger=max_files_per_trigger)
-    query = (stream.writeStream
-             .foreachBatch(lambda batch, _id: append_new_trips(batch, zones, processed_root))
-             .option("checkpointLocation", f"{stream_root}/_checkpoint")
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
-    return read_processed(spark, processed_root)
+    start_clean_trips_stream(spark, source_dir, pattern, zones, stream_root,
+                             max_files_per_trigger=max_files_per_trigger).awaitTermination()
+    return read_processed(spark, _processed_root(stream_root))
 
 
 def processed_stream(spark: SparkSession, clean_stream_root: str) -> DataFrame:

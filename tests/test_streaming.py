@@ -142,3 +142,20 @@ def test_repeats_across_arrivals_match_under_nan_and_signed_zero(spark, tmp_path
         _move_in(spark, staged, landing, f"arrival{i}")
     out = streams.run_clean_trips_stream(spark, landing, "*.parquet", zones, str(tmp_path / "stream"), 1)
     assert sorted(r.base_passenger_fare for r in out.collect()) == [10.0, 11.0, 12.0]
+
+
+def test_long_running_stream_picks_up_new_files(spark, inputs, tmp_path):
+    source, zones = inputs
+    staged = _arrivals(source, str(tmp_path / "staged"))
+    landing = str(tmp_path / "landing")
+    _move_in(spark, staged[0], landing, "a0")
+    stream_root = str(tmp_path / "stream")
+    query = streams.start_clean_trips_stream(spark, landing, "*.parquet", zones, stream_root, every="1 second")
+    try:
+        query.processAllAvailable()
+        first = read_processed(spark, f"{stream_root}/processed").count()
+        _move_in(spark, staged[2], landing, "a2")
+        query.processAllAvailable()
+        assert read_processed(spark, f"{stream_root}/processed").count() > first
+    finally:
+        query.stop()
