@@ -118,7 +118,7 @@ def _mart(spark: SparkSession, tables_dir: str, name: str, rebuild: bool = False
     trips = _processed(spark, tables_dir)
     with _lock(lk.root):
         if rebuild or not mart_is_current(spark, lk.output, name, lk.processed):
-            write_mart(marts.MART_BUILDERS[name](trips), lk.output, name)
+            write_mart(marts.MART_BUILDERS[name](trips), lk.output, name, marts.MART_ORDER[name])
     return read_mart(spark, lk.output, name)
 
 

@@ -61,6 +61,14 @@ def top_zones_by_month(trips: DataFrame, n: int = 10) -> DataFrame:
     return rank_within_period(zone_month_counts(trips), "pickup_zone", n)
 
 
+# Row order of each stored mart as (column, ascending) pairs; the monthly ranking has none.
+MART_ORDER = {
+    "platform_by_year": [("year", True), ("platform", True)],
+    "demand_by_hour": [("platform", True), ("hour", True)],
+    "borough_stats": [("trips", False), ("pickup_borough", True), ("year", True)],
+    "top_zones_by_month": [],
+}
+
 MART_BUILDERS = {
     "platform_by_year": platform_by_year,
     "demand_by_hour": demand_by_hour,

@@ -22,6 +22,7 @@ from ridelake.operators.marts import (
     BOROUGH_STATS_SQL,
     DEMAND_BY_HOUR_SQL,
     MART_BUILDERS,
+    MART_ORDER,
     PLATFORM_BY_YEAR_SQL,
     TOP_ZONES_BY_MONTH_SQL,
 )
@@ -223,7 +224,7 @@ def refresh_marts(spark: SparkSession, processed_root: str, output_root: str) ->
     trips = read_processed(spark, processed_root)
     rows = []
     for name, build in MART_BUILDERS.items():
-        path = write_mart(build(trips), output_root, name)
+        path = write_mart(build(trips), output_root, name, MART_ORDER[name])
         rows.append((name, spark.read.parquet(path).count()))
     return spark.createDataFrame(rows, "mart STRING, rows BIGINT")
 

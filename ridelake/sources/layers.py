@@ -181,10 +181,18 @@ def read_processed(spark: SparkSession, processed_root: str,
     return df.select(*PROCESSED_TRIP_SCHEMA.fieldNames())
 
 
-def write_mart(mart: DataFrame, output_root: str, name: str) -> str:
-    """Replace a mart with one Parquet file under its name; a re-run never doubles rows."""
+def write_mart(mart: DataFrame, output_root: str, name: str, order=()) -> str:
+    """Replace a mart with one Parquet file under its name; a re-run never doubles rows.
+
+    The aggregated rows are moved to one partition by a small exchange (the
+    aggregation itself stays parallel) and sorted there by ``order``, given as
+    (column, ascending) pairs.
+    """
     path = f"{output_root}/{name}"
-    mart.coalesce(1).write.mode("overwrite").option("compression", "snappy").parquet(path)
+    single = mart.repartition(1)
+    if order:
+        single = single.sortWithinPartitions(*[c for c, _ in order], ascending=[a for _, a in order])
+    single.write.mode("overwrite").option("compression", "snappy").parquet(path)
     return path
 
 
