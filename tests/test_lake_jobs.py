@@ -253,3 +253,18 @@ def test_source_periods_follow_the_table_files(spark, small, tmp_path):
     assert jobs._source_periods(spark, tables) == [(2024, 1)]
     source.where("year = 2024 AND month = 2").write.mode("append").parquet(table)
     assert jobs._source_periods(spark, tables) == [(2024, 1), (2024, 2)]
+
+
+def test_stored_mart_is_one_ordered_file_and_rewrites_replace_it(spark, small, tmp_path):
+    from ridelake.operators.marts import MART_ORDER, borough_stats
+    from ridelake.sources.layers import write_mart
+
+    raw, zones, _ = small
+    out = str(tmp_path / "output")
+    trips = pipeline.clean_trips(raw, zones)
+    for _ in range(2):
+        write_mart(borough_stats(trips), out, "borough_stats", MART_ORDER["borough_stats"])
+    names = [n for n in os.listdir(f"{out}/borough_stats") if n.endswith(".parquet")]
+    assert len(names) == 1
+    rows = [r.trips for r in spark.read.parquet(f"{out}/borough_stats").collect()]
+    assert rows == sorted(rows, reverse=True) and len(rows) == borough_stats(trips).count()
