@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -24,9 +25,11 @@ from ridelake.llm import words
 #: Closes every text.
 END_ID = 0
 #: Words whose ids a task keeps at hand.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 1_000_000
 
 _TWO_BLANKS = re.compile(r"\s\s")
+#: How the vocabulary writes a blank.
+_BLANK = "\u0120"
 
 
 class Limits(NamedTuple):
@@ -50,45 +53,56 @@ class WordTokenizer:
 
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
+        vocabulary = self._tokenizer.get_vocab()
+        self._after_blank = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._after_blank[[i for token, i in vocabulary.items() if token.startswith(_BLANK)]] = True
         self._forget()
 
     def _forget(self) -> None:
         self._index: dict[str, int] = {}
-        self._ids: list[np.ndarray] = []
-        self._lengths = np.empty(0, np.int64)
+        self._ids = np.empty(0, np.uint32)
+        self._ends = np.zeros(1, np.int64)
 
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.uint32) for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and the number of each text's."""
+        found = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.array(list(chain.from_iterable(found)), np.uint32), np.array([len(f) for f in found], np.int64)
+
+    def _learn(self, distinct: list[str]) -> None:
+        """Keep the ids of these words, each with a blank before it."""
+        new = [w for w in distinct if w not in self._index]
+        # Words are encoded many at a time and told apart by their blanks; one that has no plain start and end, alone.
+        plain = [w for w in new if w and w == w.strip()]
+        odd = [w for w in new if not w or w != w.strip()]
+        ids, _ = self._encode([" " + " ".join(plain[i : i + 500]) for i in range(0, len(plain), 500)])
+        more, lengths = self._encode([" " + w for w in odd])
+        starts = np.flatnonzero(self._after_blank[ids])
+        lengths = np.concatenate((np.diff(np.append(starts, len(ids))), lengths))
+        self._index.update(zip(plain + odd, range(len(self._ends) - 1, len(self._ends) - 1 + len(new)), strict=True))
+        self._ends = np.concatenate((self._ends, self._ends[-1] + np.cumsum(lengths)))
+        self._ids = np.concatenate((self._ids, ids, more))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's begin, with the total last."""
         plain = texts.to_pylist()
-        simple = np.array([_TWO_BLANKS.search(t) is None for t in plain], bool)
-        parts = pc.split_pattern(pc.if_else(pa.array(simple), texts, ""), " ")
+        simple = [_TWO_BLANKS.search(t) is None for t in plain]
+        parts = pc.split_pattern(pc.if_else(pa.array(simple, pa.bool_()), texts, ""), " ")
         counts = pc.list_value_length(parts).to_numpy(zero_copy_only=False).astype(np.int64)
         coded = parts.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         if len(self._index) > KEPT_WORDS:
             self._forget()
-        new = [w for w in distinct if w not in self._index]
-        self._index.update(zip(new, range(len(self._ids), len(self._ids) + len(new)), strict=True))
-        found = self._encode([" " + w for w in new])
-        self._ids += found
-        self._lengths = np.append(self._lengths, [len(f) for f in found])
+        self._learn(distinct)
 
         # The first part of a text has no blank before it, and a text with other white space is one part.
-        heads = self._encode([t.partition(" ")[0] if s else t for t, s in zip(plain, simple.tolist(), strict=True)])
-        where = np.array([self._index[w] for w in distinct], np.int64)
-        own = [self._ids[i] for i in where.tolist()] + heads
-        lengths = np.append(self._lengths[where], [len(h) for h in heads]).astype(np.int64)
-        starts = np.cumsum(lengths) - lengths
+        heads, head_lengths = self._encode([t.partition(" ")[0] if s else t for t, s in zip(plain, simple, strict=True)])
+        where = np.array([self._index[w] for w in distinct], np.int64)[coded.indices.to_numpy()]
+        starts, lengths = self._ends[where], self._ends[where + 1] - self._ends[where]
         first = np.cumsum(counts) - counts
-        entry = coded.indices.to_numpy().astype(np.int64)
-        entry[first] = len(distinct) + np.arange(len(plain))
-        ends = np.cumsum(lengths[entry])
-        flat = np.concatenate(own) if own else np.empty(0, np.uint32)
-        ids = flat[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts[entry] - ends + lengths[entry], lengths[entry])]
-        return ids, np.concatenate(([0], ends))[np.append(first, len(entry))]
+        starts[first], lengths[first] = len(self._ids) + np.cumsum(head_lengths) - head_lengths, head_lengths
+        ends = np.cumsum(lengths)
+        ids = np.concatenate((self._ids, heads))[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)]
+        return ids, np.concatenate(([0], ends))[np.append(first, len(where))]
 
 
 class Piece(NamedTuple):
@@ -198,7 +212,7 @@ def pack_texts(documents: DataFrame, limits: Limits = Limits(), prompt: str | No
         next_id = TaskContext.get().partitionId() << 32
         end = np.array([END_ID], np.uint32)
         for batch in batches:
-            for part in words.slices(batch):
+            for part in words.slices(batch, most=12 * words.BLOCK_BYTES):  # the larger, the fewer distinct words
                 ids, at = tokenizer.encode(pc.fill_null(part.column("text"), ""))
                 before, prompt_at = tokenizer.encode(pc.fill_null(part.column("prompt"), "")) if prompt else (ids, np.zeros(part.num_rows + 1, np.int64))
                 for i, doc_id in enumerate(part.column("doc_id").to_pylist()):
