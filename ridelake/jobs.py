@@ -29,11 +29,10 @@ from ridelake.operators import (
     trends,
 )
 from ridelake.operators.cleaning import add_dropoff_zone
-from ridelake.plans import pipeline
+from ridelake.plans import freshness, pipeline
 from ridelake.sources import files, readers
 from ridelake.sources.layers import (
     Lake,
-    done_periods,
     lake_for,
     mart_is_current,
     read_mart,
@@ -84,26 +83,17 @@ def _lake(spark: SparkSession, tables_dir: str) -> Lake:
     return lake_for(spark, tables_dir)
 
 
-# Periods of each trip table, remembered with the fingerprint of its files, so
-# report jobs re-count the table's periods only when its files change.
-_SOURCE_PERIODS: dict[str, tuple[tuple, list]] = {}
+def _sources(tables_dir: str) -> list[str]:
+    """What the processed layer is built from."""
+    return [readers.table_path(tables_dir, "trip_records"), readers.table_path(tables_dir, "zone_lookup")]
 
 
-def _source_periods(spark: SparkSession, tables_dir: str) -> list[tuple[int, int]]:
-    path = readers.table_path(tables_dir, "trip_records")
-    stamp = files.fingerprint(spark, path)
-    known = _SOURCE_PERIODS.get(path)
-    if known is None or known[0] != stamp:
-        periods = sorted(pipeline.period_counts(_raw(spark, tables_dir).select("year", "month")))
-        _SOURCE_PERIODS[path] = known = (stamp, periods)
-    return known[1]
-
-
-def _ensure_processed(spark: SparkSession, tables_dir: str) -> Lake:
+def _ensure_processed(spark: SparkSession, tables_dir: str, force: bool = False, periods=None) -> Lake:
+    """The lake, with every month (or the given ones) processed from the sources as they are now."""
     lk = _lake(spark, tables_dir)
     with _lock(lk.root):
-        pipeline.ensure_processed(spark, _raw(spark, tables_dir), lambda: _zones(spark, tables_dir),
-                                  lk.processed, _source_periods(spark, tables_dir))
+        freshness.bring_up_to_date(spark, _raw(spark, tables_dir), lambda: _zones(spark, tables_dir), lk,
+                                   _sources(tables_dir), force, periods)
     return lk
 
 
@@ -112,12 +102,12 @@ def _processed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_processed(spark, _ensure_processed(spark, tables_dir).processed)
 
 
-def _mart(spark: SparkSession, tables_dir: str, name: str, rebuild: bool = False) -> DataFrame:
-    """A stored mart, rebuilt first when asked or when a processed period is newer than it."""
+def _mart(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A stored mart, rebuilt first when a processed period is newer than it."""
     lk = _lake(spark, tables_dir)
     trips = _processed(spark, tables_dir)
     with _lock(lk.root):
-        if rebuild or not mart_is_current(spark, lk.output, name, lk.processed):
+        if not mart_is_current(spark, lk.output, name, lk.processed):
             write_mart(marts.MART_BUILDERS[name](trips), lk.output, name, marts.MART_ORDER[name])
     return read_mart(spark, lk.output, name)
 
@@ -156,15 +146,13 @@ def read_ingest_log(spark, tables_dir):
 
 def clean_trips(spark, tables_dir):
     """Clean every period, replace it in the processed layer, and read the layer back."""
-    lk = _lake(spark, tables_dir)
-    with _lock(lk.root):
-        pipeline.clean_and_write(spark, _raw(spark, tables_dir), _zones(spark, tables_dir), lk.processed)
-    return read_processed(spark, lk.processed)
+    return read_processed(spark, _ensure_processed(spark, tables_dir, force=True).processed)
 
 
 def read_processed_period(spark, tables_dir, year=DEFAULT_MONTH[0], month=DEFAULT_MONTH[1]):
     """Processed trips of one month (or of every month when year or month is None)."""
-    return read_processed(spark, _ensure_processed(spark, tables_dir).processed, year, month)
+    one = [(year, month)] if year is not None and month is not None else None
+    return read_processed(spark, _ensure_processed(spark, tables_dir, periods=one).processed, year, month)
 
 
 def trips_with_dropoff_zone(spark, tables_dir):
@@ -177,9 +165,9 @@ def clean_quality_report(spark, tables_dir):
     raw = _raw(spark, tables_dir)
     lk = _lake(spark, tables_dir)
     kept = None
-    # Reuse the processed layer's row counts when it already holds every period (no cleaning is
-    # triggered: the report needs no zone catalogue).
-    if set(_source_periods(spark, tables_dir)) <= done_periods(spark, lk.processed):
+    # Reuse the processed layer's row counts while it is up to date (no cleaning is triggered: the
+    # report needs no zone catalogue).
+    if freshness.is_current(spark, lk, _sources(tables_dir)):
         kept = (read_processed(spark, lk.processed).groupBy("year", "month")
                 .agg(F.count(F.lit(1)).alias("kept")))
     return cleaning.clean_quality_report(raw, kept).orderBy("year", "month")
@@ -196,10 +184,12 @@ def land_raw_months(spark, tables_dir):
 
 def backfill_months(spark, tables_dir, periods=None):
     """Clean and write a list of months (default: every source month), one outcome per month."""
-    lk = _lake(spark, tables_dir)
+    lk, raw, zones = _lake(spark, tables_dir), _raw(spark, tables_dir), _zones(spark, tables_dir)
     with _lock(lk.root):
-        out = pipeline.backfill_months(spark, _raw(spark, tables_dir), _zones(spark, tables_dir),
-                                       lk.processed, periods)
+        digests = freshness.month_digests(raw, zones)
+        changed = freshness.changed_months(spark, lk, digests)
+        out = pipeline.backfill_months(spark, raw, zones, lk.processed, periods, redo=changed)
+        freshness.record(spark, lk, digests, [(r["year"], r["month"]) for r in out.where("status = 'SUCCESS'").collect()])
     return out.orderBy("year", "month")
 
 
@@ -212,7 +202,8 @@ def resume_stopped_periods(spark, tables_dir):
     """Months whose processing stopped part-way, rebuilt from raw."""
     lk = _lake(spark, tables_dir)
     with _lock(lk.root):
-        return pipeline.resume_stopped_periods(spark, _listing(spark, tables_dir), _raw(spark, tables_dir),
+        raw = unify_trip_schemas(spark, tables_dir)  # the older extract holds the first year
+        return pipeline.resume_stopped_periods(spark, _listing(spark, tables_dir), raw,
                                                _zones(spark, tables_dir), lk.processed)
 
 
@@ -224,8 +215,8 @@ def refresh_marts(spark, tables_dir):
 
 
 def run_period(spark, tables_dir, year=DEFAULT_MONTH[0], month=DEFAULT_MONTH[1], force=False):
-    """One month end to end: land, clean and write, rebuild the marts, report."""
-    lk = _lake(spark, tables_dir)
+    """One month end to end: land, clean and write, rebuild the marts over all months, report."""
+    lk = _ensure_processed(spark, tables_dir)
     with _lock(lk.root):
         return pipeline.run_period(spark, _table(spark, tables_dir, "trip_records"),
                                    _zones(spark, tables_dir), lk, year, month, force=force)
@@ -255,22 +246,22 @@ def ingest_lake_reconcile(spark, tables_dir):
 
 def platform_by_year(spark, tables_dir):
     """Mart: trips, revenue, mean fare and distance, shared rides per platform and year."""
-    return _mart(spark, tables_dir, "platform_by_year", rebuild=True).orderBy("year", "platform")
+    return _mart(spark, tables_dir, "platform_by_year").orderBy("year", "platform")
 
 
 def demand_by_hour(spark, tables_dir):
     """Mart: trips and mean total fare per platform and pickup hour."""
-    return _mart(spark, tables_dir, "demand_by_hour", rebuild=True).orderBy("platform", "hour")
+    return _mart(spark, tables_dir, "demand_by_hour").orderBy("platform", "hour")
 
 
 def borough_stats(spark, tables_dir):
     """Mart: trips and revenue per pickup borough and year."""
-    return _mart(spark, tables_dir, "borough_stats", rebuild=True).orderBy(F.desc("trips"))
+    return _mart(spark, tables_dir, "borough_stats").orderBy(F.desc("trips"))
 
 
 def top_zones_by_month(spark, tables_dir):
     """Mart: the ten busiest pickup zones of each month, ties kept."""
-    return _mart(spark, tables_dir, "top_zones_by_month", rebuild=True)
+    return _mart(spark, tables_dir, "top_zones_by_month")
 
 
 def zone_month_counts(spark, tables_dir):
@@ -373,29 +364,29 @@ def ingest_duration_stats(spark, tables_dir):
 
 # Exploration of one raw month.
 
-def sample_trips(spark, tables_dir, n=50_000, seed=42):
+def sample_trips(spark, tables_dir, n=50_000, seed=42, year=EXPLORATION_MONTH[0], month=EXPLORATION_MONTH[1]):
     """A fixed-size, seeded sample of one raw month."""
-    return exploration.sample_trips(_raw_month(spark, tables_dir), n, seed)
+    return exploration.sample_trips(_raw_month(spark, tables_dir, (year, month)), n, seed)
 
 
-def raw_platform_mix(spark, tables_dir):
+def raw_platform_mix(spark, tables_dir, year=EXPLORATION_MONTH[0], month=EXPLORATION_MONTH[1]):
     """Rows and percent per platform in one raw month (unmapped codes unnamed)."""
-    return exploration.raw_platform_mix(_raw_month(spark, tables_dir))
+    return exploration.raw_platform_mix(_raw_month(spark, tables_dir, (year, month)))
 
 
-def fare_histogram(spark, tables_dir):
+def fare_histogram(spark, tables_dir, year=EXPLORATION_MONTH[0], month=EXPLORATION_MONTH[1]):
     """Histogram of base fares under 100 dollars in one raw month, 40 bins."""
-    return exploration.fare_histogram(_raw_month(spark, tables_dir))
+    return exploration.fare_histogram(_raw_month(spark, tables_dir, (year, month)))
 
 
-def hour_histogram(spark, tables_dir):
+def hour_histogram(spark, tables_dir, year=EXPLORATION_MONTH[0], month=EXPLORATION_MONTH[1]):
     """Rows per pickup hour in one raw month."""
-    return exploration.hour_histogram(_raw_month(spark, tables_dir))
+    return exploration.hour_histogram(_raw_month(spark, tables_dir, (year, month)))
 
 
-def raw_top_zones(spark, tables_dir):
+def raw_top_zones(spark, tables_dir, year=EXPLORATION_MONTH[0], month=EXPLORATION_MONTH[1]):
     """The fifteen most frequent named pickup zones in one raw month."""
-    return exploration.raw_top_zones(_raw_month(spark, tables_dir), _zones(spark, tables_dir))
+    return exploration.raw_top_zones(_raw_month(spark, tables_dir, (year, month)), _zones(spark, tables_dir))
 
 
 # Analytics over cleaned trips.
@@ -550,29 +541,39 @@ def zone_demand_clusters(spark, tables_dir):
 
 # Streaming jobs: the input folder's trip and log tables are consumed as file streams.
 
+def _stream_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
+    """Folder and file pattern to stream a table from; a table is one file or a folder of files."""
+    path = readers.table_path(tables_dir, name)
+    return (path, "*.parquet") if files.is_folder(spark, path) else (tables_dir, f"{name}.parquet")
+
+
 def stream_clean_trips(spark, tables_dir):
     """Clean arriving trip files continuously into the stream's processed layer."""
     lk = _lake(spark, tables_dir)
-    return trip_streams.run_clean_trips_stream(
-        spark, tables_dir, "trip_records.parquet", _zones(spark, tables_dir), lk.stream("clean_trips"))
+    with _lock(lk.root):
+        return trip_streams.run_clean_trips_stream(
+            spark, *_stream_source(spark, tables_dir, "trip_records"), _zones(spark, tables_dir), lk.stream("clean_trips"))
 
 
 def stream_hourly_demand(spark, tables_dir):
     """Hourly trips and revenue per platform over the trip stream, late rows set aside."""
     lk = _lake(spark, tables_dir)
-    stream_clean_trips(spark, tables_dir)
-    return trip_streams.run_hourly_demand_stream(spark, lk.stream("clean_trips"), lk.stream("hourly_demand"))
+    with _lock(lk.root):
+        stream_clean_trips(spark, tables_dir)
+        return trip_streams.run_hourly_demand_stream(spark, lk.stream("clean_trips"), lk.stream("hourly_demand"))
 
 
 def stream_top_zones_by_month(spark, tables_dir):
     """The monthly top-ten pickup zones kept current over the trip stream."""
     lk = _lake(spark, tables_dir)
-    stream_clean_trips(spark, tables_dir)
-    return trip_streams.run_top_zones_stream(spark, lk.stream("clean_trips"), lk.stream("top_zones"))
+    with _lock(lk.root):
+        stream_clean_trips(spark, tables_dir)
+        return trip_streams.run_top_zones_stream(spark, lk.stream("clean_trips"), lk.stream("top_zones"))
 
 
 def stream_ingest_monitor(spark, tables_dir):
     """Running attempts and megabytes per month and status over arriving log records."""
     lk = _lake(spark, tables_dir)
-    return ingest_monitor.run_ingest_monitor(spark, tables_dir, "ingest_log.parquet",
-                                             lk.stream("ingest_monitor"))
+    with _lock(lk.root):
+        return ingest_monitor.run_ingest_monitor(spark, *_stream_source(spark, tables_dir, "ingest_log"),
+                                                 lk.stream("ingest_monitor"))

@@ -1,8 +1,8 @@
 """The four reporting marts and the zone counts they rank.
 
-Each mart is one partial + final hash aggregation over cleaned trips; the
-monthly ranking runs its window over the already aggregated counts, so the
-window input is bounded by periods x zones rather than by trips.
+Cleaned trips are summarised once, by a partial + final hash aggregation; each
+mart aggregates that small summary again. The monthly ranking runs its window
+over counts, so its input is bounded by periods x zones rather than by trips.
 """
 
 from __future__ import annotations
@@ -14,28 +14,46 @@ from ridelake.functions.expressions import is_shared
 from ridelake.operators.cleaning import CLEAN_TRIPS_SQL
 
 
+def trip_summary(trips: DataFrame) -> DataFrame:
+    """Counts and sums from which every mart follows; its size is bounded by months, hours and zones.
+
+    A summary is returned as it is, so the marts take trips or a summary made before.
+    """
+    if "shared_trips" in trips.columns:
+        return trips
+    return trips.groupBy("year", "month", "platform", "hour", "pickup_zone", "pickup_borough").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("total_fare").alias("revenue"), F.count("total_fare").alias("fares"),
+        F.sum("trip_miles").alias("miles"), F.count("trip_miles").alias("distances"),
+        F.count_if(is_shared("shared_request_flag")).alias("shared_trips"))
+
+
+def _mean(total: str, n: str):
+    return F.sum(total) / F.when(F.sum(n) > 0, F.sum(n))
+
+
 def platform_by_year(trips: DataFrame) -> DataFrame:
     """Trips, revenue, mean fare, mean distance and shared rides per platform and year."""
-    return (trips.groupBy("platform", "year").agg(
-        F.count(F.lit(1)).alias("total_trips"),
-        F.sum("total_fare").alias("total_revenue"),
-        F.avg("total_fare").alias("avg_fare"),
-        F.avg("trip_miles").alias("avg_miles"),
-        F.count_if(is_shared("shared_request_flag")).alias("shared_trips"))
+    return (trip_summary(trips).groupBy("platform", "year").agg(
+        F.sum("trips").alias("total_trips"),
+        F.sum("revenue").alias("total_revenue"),
+        _mean("revenue", "fares").alias("avg_fare"),
+        _mean("miles", "distances").alias("avg_miles"),
+        F.sum("shared_trips").alias("shared_trips"))
         .orderBy("year", "platform"))
 
 
 def demand_by_hour(trips: DataFrame) -> DataFrame:
     """Trips and mean total fare per platform and pickup hour, all periods pooled."""
-    return (trips.groupBy("platform", "hour").agg(
-        F.count(F.lit(1)).alias("trips"), F.avg("total_fare").alias("avg_fare"))
+    return (trip_summary(trips).groupBy("platform", "hour").agg(
+        F.sum("trips").alias("trips"), _mean("revenue", "fares").alias("avg_fare"))
         .orderBy("platform", "hour"))
 
 
 def borough_stats(trips: DataFrame) -> DataFrame:
     """Trips and revenue per pickup borough (NULL is a group) and year, busiest first."""
-    return (trips.groupBy("pickup_borough", "year").agg(
-        F.count(F.lit(1)).alias("trips"), F.sum("total_fare").alias("revenue"))
+    return (trip_summary(trips).groupBy("pickup_borough", "year").agg(
+        F.sum("trips").alias("trips"), F.sum("revenue").alias("revenue"))
         .orderBy(F.desc("trips"), F.asc_nulls_first("pickup_borough"), "year"))
 
 
@@ -58,7 +76,8 @@ def rank_within_period(counts: DataFrame, zone_col: str, n: int = 10) -> DataFra
 
 def top_zones_by_month(trips: DataFrame, n: int = 10) -> DataFrame:
     """The n busiest pickup zones of each period, keeping every zone tied within the cut."""
-    return rank_within_period(zone_month_counts(trips), "pickup_zone", n)
+    counts = trip_summary(trips).groupBy("year", "month", "pickup_zone").agg(F.sum("trips").alias("trips"))
+    return rank_within_period(counts, "pickup_zone", n)
 
 
 # Row order of each stored mart as (column, ascending) pairs; the monthly ranking has none.

@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 import math
 import time
+from collections.abc import Collection
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
@@ -25,6 +26,7 @@ from ridelake.operators.marts import (
     MART_ORDER,
     PLATFORM_BY_YEAR_SQL,
     TOP_ZONES_BY_MONTH_SQL,
+    trip_summary,
 )
 from ridelake.sources import files
 from ridelake.sources.layers import (
@@ -41,7 +43,7 @@ from ridelake.sources.schemas import INGEST_LOG_SCHEMA, RAW_TRIP_SCHEMA
 log = logging.getLogger(__name__)
 
 # Raw rows per de-duplication and write task of the processed layer.
-ROWS_PER_BUCKET = 1_000_000
+ROWS_PER_BUCKET = 10_000_000
 DEFAULT_WORKERS = 4
 
 
@@ -57,16 +59,20 @@ def period_counts(df: DataFrame) -> dict[tuple[int, int], int]:
 
 
 def clean_and_write(spark: SparkSession, raw: DataFrame, zones: DataFrame, processed_root: str,
-                    periods: list[tuple[int, int]] | None = None) -> dict[tuple[int, int], int]:
+                    periods: list[tuple[int, int]] | None = None,
+                    close_missing: bool = True) -> dict[tuple[int, int], int]:
     """Clean raw trips and replace their periods in the processed layer.
 
     Returns the raw row count of each written period. Periods listed but
-    absent from ``raw`` are written empty (old output replaced, marker set).
+    absent from ``raw`` are written empty (old output replaced, marker set),
+    or left alone without ``close_missing``.
     """
     if periods is not None:
         raw = raw.where(period_filter(periods))
     counts = period_counts(raw)
-    targets = sorted(set(counts) | set(periods or []))
+    targets = sorted(set(counts) | set(periods or [] if close_missing else []))
+    if not targets:
+        return counts
     buckets = {p: max(1, math.ceil(n / ROWS_PER_BUCKET)) for p, n in counts.items()}
     write_processed(spark, clean_trips(raw, zones, buckets), processed_root, targets)
     return counts
@@ -104,13 +110,15 @@ def land_raw_months(spark: SparkSession, source: DataFrame, raw_listing: DataFra
     Every column and row of a landed period is copied unchanged, into
     ``raw/year=Y/month=M/``. Each attempt is logged (UTC time, size, duration,
     status); a failed period is logged as ERROR and the others continue. A
-    period present in the listing is never rewritten.
+    period present in the listing, or landed here by an earlier run, is never
+    rewritten; it is logged as SKIPPED. The report follows the listing alone.
     """
     if periods is not None:
         source = source.where(period_filter(periods))
     counts = period_counts(source)
     present = {(r["year"], r["month"]) for r in lake_ops.raw_periods(raw_listing).collect()}
-    todo = sorted(p for p in counts if p not in present)
+    landed_before = {p for p in counts if any(files.newest_data_file(spark, d) >= 0 for d in period_dirs(lake.raw, *p))}
+    todo = sorted(p for p in counts if p not in present and p not in landed_before)
 
     def land(period):
         y, m = period
@@ -125,27 +133,15 @@ def land_raw_months(spark: SparkSession, source: DataFrame, raw_listing: DataFra
             log.error("landing %s-%02d failed: %s", y, m, exc)
             return period, _log_record(y, m, 0, time.monotonic() - start, "ERROR")
 
-    outcomes = {}
-    if todo:
-        # All months in one scan and one write; only if that fails, month by month.
-        start = time.monotonic()
-        try:
-            (source.where(period_filter(todo)).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").option("compression", "snappy")
-             .partitionBy("year", "month").parquet(lake.raw))
-            took = time.monotonic() - start
-            outcomes = {p: _log_record(p[0], p[1], files.total_size(spark, period_dirs(lake.raw, *p)[0]),
-                                       took, "SUCCESS") for p in todo}
-        except Exception as exc:
-            log.warning("landing all months at once failed (%s); landing month by month", exc)
-            with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
-                outcomes = dict(pool.map(land, todo))
-    append_ingest_log(spark, lake.ingest_log, [outcomes[p] for p in todo])
+    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
+        outcomes = dict(pool.map(land, todo))
+    outcomes |= {p: _log_record(p[0], p[1], 0, 0.0, "SKIPPED") for p in counts if p not in todo}
+    append_ingest_log(spark, lake.ingest_log, [outcomes[p] for p in sorted(counts)])
     rows = []
     for p in sorted(counts):
         if p in present:
             rows.append((p[0], p[1], "skipped", 0))
-        elif outcomes[p][5] == "SUCCESS":
+        elif outcomes[p][5] != "ERROR":
             rows.append((p[0], p[1], "landed", counts[p]))
         else:
             rows.append((p[0], p[1], "error", 0))
@@ -164,10 +160,10 @@ def read_raw_layer(spark: SparkSession, raw_root: str,
 
 def backfill_months(spark: SparkSession, raw: DataFrame, zones: DataFrame, processed_root: str,
                     periods: list[tuple[int, int]] | None = None, force: bool = False,
-                    workers: int = DEFAULT_WORKERS) -> DataFrame:
+                    workers: int = DEFAULT_WORKERS, redo: Collection[tuple[int, int]] = ()) -> DataFrame:
     """Clean and write a list of periods, one outcome row per distinct period.
 
-    Done periods (marker present) are left untouched unless ``force``. All
+    Done periods (marker present) are left untouched unless ``force`` or listed in ``redo``. All
     pending periods are first written in one job; if that fails, each period
     is retried on its own so a failing month cannot sink the rest. A failed
     period keeps no marker and stays pending.
@@ -176,7 +172,7 @@ def backfill_months(spark: SparkSession, raw: DataFrame, zones: DataFrame, proce
         periods = sorted(period_counts(raw.select("year", "month")))
     periods = sorted(set(periods))
     done = done_periods(spark, processed_root)
-    todo = [p for p in periods if force or p not in done]
+    todo = [p for p in periods if force or p not in done or p in redo]
     status = {p: "SUCCESS" for p in periods}
     if todo:
         try:
@@ -207,45 +203,30 @@ def resume_stopped_periods(spark: SparkSession, listing: DataFrame, raw: DataFra
 
     Stale files of each stopped period are removed before it is rewritten,
     and its completion marker is written last; completed periods are not
-    touched.
+    touched. A period without any raw rows stays as it is, still pending.
     """
     report = lake_ops.stopped_periods(listing)
     stopped = [(r["year"], r["month"]) for r in report.select("year", "month").collect()]
     if stopped:
-        clean_and_write(spark, raw, zones, processed_root, stopped)
+        clean_and_write(spark, raw, zones, processed_root, stopped, close_missing=False)
     return report
 
 
 def refresh_marts(spark: SparkSession, processed_root: str, output_root: str) -> DataFrame:
     """Rebuild the four marts from every processed period and replace them.
 
+    The trips are read once, into a summary that all marts are built from.
     Any failure raises; nothing reports success for a mart that was not written.
     """
-    trips = read_processed(spark, processed_root)
-    rows = []
-    for name, build in MART_BUILDERS.items():
-        path = write_mart(build(trips), output_root, name, MART_ORDER[name])
-        rows.append((name, spark.read.parquet(path).count()))
+    summary = trip_summary(read_processed(spark, processed_root)).persist()
+    try:
+        rows = [(name, spark.read.parquet(write_mart(build(summary), output_root, name, MART_ORDER[name])).count())
+                for name, build in MART_BUILDERS.items()]
+    finally:
+        summary.unpersist()
     return spark.createDataFrame(rows, "mart STRING, rows BIGINT")
 
 
-def ensure_processed(spark: SparkSession, raw: DataFrame, zones, processed_root: str,
-                     periods: list[tuple[int, int]] | None = None) -> None:
-    """Process every period of ``raw`` that has no completed output yet.
-
-    ``zones`` is the validated catalogue or a callable returning it; a callable
-    is only invoked when some period still needs processing. ``periods``, when
-    known, are the periods of ``raw``, which spares counting them again.
-    """
-    if periods is None:
-        periods = sorted(period_counts(raw.select("year", "month")))
-    done = done_periods(spark, processed_root)
-    todo = [p for p in periods if p not in done]
-    if todo:
-        catalogue = zones() if callable(zones) else zones
-        clean_and_write(spark, raw, catalogue, processed_root, todo)
-
-
 def run_period(spark: SparkSession, source: DataFrame, zones: DataFrame, lake: Lake,
                year: int, month: int, force: bool = False,
                as_of: tuple[int, int] | None = None) -> DataFrame:
@@ -262,6 +243,8 @@ def run_period(spark: SparkSession, source: DataFrame, zones: DataFrame, lake: L
     landed = land_raw_months(spark, source, listing, lake, period).collect()
     if any(r["action"] == "error" for r in landed):
         raise RuntimeError(f"landing {year}-{month:02d} failed")
+    if all(files.newest_data_file(spark, d) < 0 for d in period_dirs(lake.raw, year, month)):
+        raise FileNotFoundError(f"no trip file for {year}-{month:02d}: none to land, none in the raw layer")
     raw_rows = period_counts(source.where(period_filter(period)).select("year", "month"))
     if force or (year, month) not in done_periods(spark, lake.processed):
         raw = read_raw_layer(spark, lake.raw, period)

@@ -10,10 +10,15 @@ import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridelake.sources.schemas import LAKE_OBJECT_SCHEMA
 
 
+#: Streams otherwise leave out files a week older than the newest one they have seen.
+ANY_AGE = "36500d"
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -113,14 +118,25 @@ def newest_match(spark: SparkSession, pattern: str) -> int:
     return max((int(st.getModificationTime()) for st in found), default=-1) if found is not None else -1
 
 
-def fingerprint(spark: SparkSession, path: str) -> tuple:
-    """(path, size, modification time) of every file under ``path``: changes when the data does."""
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a glob pattern."""
+    fs, p = _fs(spark, pattern)
+    found = fs.globStatus(p)
+    return found is not None and len(found) > 0
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return ()
-    out = []
-    it = fs.listFiles(p, True)
-    while it.hasNext():
-        st = it.next()
-        out.append((str(st.getPath().toString()), int(st.getLen()), int(st.getModificationTime())))
-    return tuple(sorted(out))
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of path, size and modification time of every file under ``paths``; changes when the data does.
+
+    Spark lists the files, in parallel when there are many, and reads none of them.
+    """
+    found = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+             .agg(F.count(F.lit(1)).alias("n"), F.sum("length").alias("size"),
+                  F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")).alias("files"))
+             .first())
+    return f"{found['n']}:{found['size']}:{found['files']}"

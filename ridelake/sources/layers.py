@@ -170,7 +170,7 @@ def read_processed(spark: SparkSession, processed_root: str,
         pattern = f"{processed_root}/year={year}/month={spellings}/*.parquet"
     else:
         pattern = f"{processed_root}/year=*/month=*/*.parquet"
-    if not files.glob(spark, pattern):
+    if not files.any_match(spark, pattern):
         raise FileNotFoundError(f"no processed Parquet files match {pattern}")
     df = (spark.read.schema(PROCESSED_TRIP_SCHEMA)
           .option("basePath", processed_root)
@@ -206,7 +206,7 @@ def read_mart(spark: SparkSession, output_root: str, name: str) -> DataFrame:
     """A stored mart; a missing mart gives an empty table with the mart's schema."""
     path = f"{output_root}/{name}"
     schema = MART_SCHEMAS[name]
-    if not files.glob(spark, f"{path}/*.parquet"):
+    if not files.any_match(spark, f"{path}/*.parquet"):
         log.warning("mart %s has not been built at %s; no figures to show", name, path)
         return empty(spark, schema)
     return cast_to_schema(spark.read.parquet(path), schema)

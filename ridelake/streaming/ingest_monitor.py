@@ -27,7 +27,7 @@ def run_ingest_monitor(spark: SparkSession, source_dir: str, pattern: str, out_r
     offsets live in the checkpoint, so a restart counts no record twice; the
     result table is rewritten whole on each micro-batch.
     """
-    reader = spark.readStream.option("pathGlobFilter", pattern)
+    reader = spark.readStream.option("pathGlobFilter", pattern).option("maxFileAge", files.ANY_AGE)
     if fmt == "parquet":
         schema = spark.read.option("pathGlobFilter", pattern).parquet(source_dir).schema
         stream = reader.schema(schema).parquet(source_dir)
@@ -43,7 +43,7 @@ def run_ingest_monitor(spark: SparkSession, source_dir: str, pattern: str, out_r
              .option("checkpointLocation", f"{out_root}/_checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    if not files.glob(spark, f"{result}/*.parquet"):
+    if not files.any_match(spark, f"{result}/*.parquet"):
         return spark.createDataFrame([], RESULT_SCHEMA)
     return spark.read.schema(RESULT_SCHEMA).parquet(result).orderBy("year", "month", "status")
 

@@ -13,6 +13,7 @@ aggregation state is bounded by hours x platforms and by months x zones.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +23,9 @@ from pyspark.sql import functions as F
 from ridelake.functions.expressions import period_start
 from ridelake.operators.cleaning import CLEAN_TRIPS_SQL, enrich, keep_valid
 from ridelake.operators.marts import rank_within_period
-from ridelake.plans.pipeline import period_filter
+from ridelake.plans.pipeline import ROWS_PER_BUCKET, period_filter
 from ridelake.sources import files
-from ridelake.sources.layers import MARKER, read_processed
+from ridelake.sources.layers import MARKER, MAX_RECORDS_PER_FILE, read_processed
 from ridelake.sources.readers import cast_to_schema
 from ridelake.sources.schemas import PROCESSED_TRIP_SCHEMA, RAW_TRIP_SCHEMA, TRIP_KEY_COLUMNS
 
@@ -40,7 +41,8 @@ def clean_trips_stream(spark: SparkSession, source_dir: str, pattern: str,
     """Arriving raw trip files as a stream of typed, valid (not yet de-duplicated) rows."""
     if source_schema is None:
         source_schema = spark.read.option("pathGlobFilter", pattern).parquet(source_dir).schema
-    reader = spark.readStream.schema(source_schema).option("pathGlobFilter", pattern)
+    reader = (spark.readStream.schema(source_schema).option("pathGlobFilter", pattern)
+              .option("maxFileAge", files.ANY_AGE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return keep_valid(cast_to_schema(reader.parquet(source_dir), RAW_TRIP_SCHEMA))
@@ -59,8 +61,12 @@ def append_new_trips(batch: DataFrame, zones: DataFrame, processed_root: str) ->
         unique = unique.join(stored, same, "left_anti")
     except FileNotFoundError:
         pass
+    # One task per month and bucket of rows, so a large batch writes few files.
+    buckets = max(1, math.ceil(batch.count() / ROWS_PER_BUCKET))
+    bucket = F.pmod(F.xxhash64("pickup_datetime", "PULocationID", "DOLocationID"), F.lit(buckets))
     (enrich(unique, zones).select(*PROCESSED_TRIP_SCHEMA.fieldNames())
-     .write.mode("append").option("compression", "snappy")
+     .repartition("year", "month", bucket)
+     .write.mode("append").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).option("compression", "snappy")
      .partitionBy("year", "month").parquet(processed_root))
     for y, m in periods:
         files.touch(spark, f"{processed_root}/year={y}/month={m}/{MARKER}")
@@ -101,7 +107,8 @@ def processed_stream(spark: SparkSession, clean_stream_root: str) -> DataFrame:
     """The processed layer written by the cleaning stream, read as a file stream."""
     root = _processed_root(clean_stream_root)
     return (spark.readStream.schema(PROCESSED_TRIP_SCHEMA)
-            .option("basePath", root).option("pathGlobFilter", "*.parquet").parquet(root))
+            .option("basePath", root).option("pathGlobFilter", "*.parquet")
+            .option("maxFileAge", files.ANY_AGE).parquet(root))
 
 
 def is_late(tolerance: str = LATE_TOLERANCE):
@@ -143,7 +150,7 @@ def run_hourly_demand_stream(spark: SparkSession, clean_stream_root: str, out_ro
 def read_hourly_demand(spark: SparkSession, out_root: str) -> DataFrame:
     schema = ("window_start TIMESTAMP_NTZ, window_end TIMESTAMP_NTZ, platform STRING, "
               "trips BIGINT, revenue DOUBLE")
-    if not files.glob(spark, f"{out_root}/hourly/*.parquet"):
+    if not files.any_match(spark, f"{out_root}/hourly/*.parquet"):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{out_root}/hourly").orderBy("window_start", "platform")
 
@@ -171,7 +178,7 @@ def run_top_zones_stream(spark: SparkSession, clean_stream_root: str, out_root:
              .trigger(availableNow=True).start())
     query.awaitTermination()
     schema = "pickup_zone STRING, trips BIGINT, rank INT, year INT, month INT"
-    if not files.glob(spark, f"{out_root}/ranking/year=*/month=*/*.parquet"):
+    if not files.any_match(spark, f"{out_root}/ranking/year=*/month=*/*.parquet"):
         return spark.createDataFrame([], schema).select("year", "month", "pickup_zone", "trips", "rank")
     return (spark.read.schema(schema).parquet(f"{out_root}/ranking")
             .select("year", "month", "pickup_zone", "trips", "rank"))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import glob
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import pytest
@@ -112,14 +115,18 @@ def test_landing_skips_present_months_and_logs_attempts(spark, small, tmp_path):
     assert landed.count() == n_feb
     assert set(spark.read.parquet(lake.raw).columns) == set(source.columns)
     log_rows = read_ingest_log(spark, lake.ingest_log).collect()
-    assert [(r.year, r.month, r.status) for r in log_rows] == [(2024, 2, "SUCCESS")]
-    assert log_rows[0].filename == "fhvhv_tripdata_2024-02.parquet"
+    assert sorted((r.year, r.month, r.status, r.filename) for r in log_rows) == [
+        (2024, 1, "SKIPPED", "fhvhv_tripdata_2024-01.parquet"), (2024, 2, "SUCCESS", "fhvhv_tripdata_2024-02.parquet")]
+    files_before = sorted(os.listdir(f"{lake.raw}/year=2024/month=2"))
+    again = pipeline.land_raw_months(spark, source, listing, lake, periods)
+    assert {(r.year, r.month): (r.action, r.rows) for r in again.collect()} == out
+    assert sorted(os.listdir(f"{lake.raw}/year=2024/month=2")) == files_before
 
 
 def test_refresh_marts_replaces_instead_of_doubling(spark, small, tmp_path):
     raw, zones, _ = small
     lake = Lake(str(tmp_path / "lake"))
-    pipeline.ensure_processed(spark, raw, zones, lake.processed)
+    pipeline.clean_and_write(spark, raw, zones, lake.processed)
     first = {r.mart: r.rows for r in pipeline.refresh_marts(spark, lake.processed, lake.output).collect()}
     second = {r.mart: r.rows for r in pipeline.refresh_marts(spark, lake.processed, lake.output).collect()}
     assert first == second and set(first) == {"platform_by_year", "demand_by_hour", "borough_stats",
@@ -243,16 +250,63 @@ def test_stored_mart_is_reused_until_a_period_changes(spark, small, tmp_path):
     assert not mart_is_current(spark, lake.output, "platform_by_year", lake.processed)
 
 
-def test_source_periods_follow_the_table_files(spark, small, tmp_path):
+def _trip(year, month, day, zone=132, fare=20.0):
+    return ("HV0003", datetime(year, month, day, 8), zone, 2, 3.5, fare, 1.0, "N", year, month)
+
+
+def _tables(spark, folder, trips, zone_name="Airport"):
+    """A made-up input folder: trips as a folder of files, and two zones."""
+    table = f"{folder}/trip_records.parquet"
+    for part in trips:
+        trips_frame(spark, part).coalesce(1).write.mode("append").parquet(table)
+    zones = [(132, "Queens", zone_name, "Airports"), (2, "Bronx", "Park", "Boro")]
+    (spark.createDataFrame(zones, "LocationID BIGINT, Borough STRING, Zone STRING, service_zone STRING")
+     .coalesce(1).write.mode("overwrite").parquet(f"{folder}/zone_lookup.parquet"))
+
+
+def test_reports_follow_changed_sources_and_leave_other_months_alone(spark, tmp_path, lake_root):
+    from ridelake import jobs
+
+    tables = str(tmp_path / "tables")
+    _tables(spark, tables, [[_trip(2024, 1, 5)], [_trip(2024, 2, 5)]])
+    counts = lambda: {(r.month, r.pickup_zone): r.trips for r in jobs.zone_month_counts(spark, tables).collect()}
+    assert counts() == {(1, "Airport"): 1, (2, "Airport"): 1}
+    january = lambda: sorted(glob.glob(f"{lake_root}/lake-*/processed/year=2024/month=1/*.parquet"))
+    before = january()
+    trips_frame(spark, [_trip(2024, 2, 6), _trip(2024, 3, 1)]).write.mode("append").parquet(f"{tables}/trip_records.parquet")
+    assert counts() == {(1, "Airport"): 1, (2, "Airport"): 2, (3, "Airport"): 1}
+    assert january() == before
+    _tables(spark, tables, [], zone_name="Harbour")
+    assert counts() == {(1, "Harbour"): 1, (2, "Harbour"): 2, (3, "Harbour"): 1}
+
+
+def test_an_earlier_result_stays_readable_and_run_period_builds_full_marts(spark, tmp_path, lake_root):
+    from ridelake import jobs
+
+    tables = str(tmp_path / "tables")
+    _tables(spark, tables, [[_trip(2023, 1, 5), _trip(2024, 1, 5)]])
+    with pytest.raises(FileNotFoundError):
+        jobs.run_period(spark, tables, 2024, 5)
+    row = jobs.run_period(spark, tables, 2024, 1).first()
+    assert (row.raw_rows, row.clean_rows, row.marts) == (1, 1, 4)
+    first = jobs.platform_by_year(spark, tables)
+    jobs.platform_by_year(spark, tables)
+    assert [(r.year, r.total_trips, r.total_revenue) for r in first.collect()] == [(2023, 1, 21.0), (2024, 1, 21.0)]
+    trips_frame(spark, [_trip(2024, 5, 2)]).write.mode("append").parquet(f"{tables}/trip_records.parquet")
+    row = jobs.run_period(spark, tables, 2024, 5).first()
+    assert (row.raw_rows, row.clean_rows) == (1, 1)
+
+
+def test_streams_read_folders_and_old_files(spark, tmp_path, lake_root):
     from ridelake import jobs
 
-    _, _, source = small
     tables = str(tmp_path / "tables")
-    table = f"{tables}/trip_records.parquet"
-    source.where("year = 2024 AND month = 1").write.parquet(table)
-    assert jobs._source_periods(spark, tables) == [(2024, 1)]
-    source.where("year = 2024 AND month = 2").write.mode("append").parquet(table)
-    assert jobs._source_periods(spark, tables) == [(2024, 1), (2024, 2)]
+    _tables(spark, tables, [[_trip(2024, 1, 5)], [_trip(2024, 2, 5)]])
+    month_ago = time.time() - 30 * 86400
+    os.utime(sorted(glob.glob(f"{tables}/trip_records.parquet/*.parquet"))[0], (month_ago, month_ago))
+    with ThreadPoolExecutor(2) as pool:
+        runs = [pool.submit(lambda job=job: job(spark, tables).count()) for job in (jobs.stream_clean_trips, jobs.stream_top_zones_by_month)]
+        assert [r.result() for r in runs] == [2, 2]
 
 
 def test_stored_mart_is_one_ordered_file_and_rewrites_replace_it(spark, small, tmp_path):
