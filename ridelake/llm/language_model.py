@@ -178,8 +178,9 @@ class Trainer:
     def learn(self, context: np.ndarray, classes: np.ndarray) -> None:
         m, log_noise = self.model, np.log(NOISE * self.noise).astype(np.float32)
         order = self.random.permutation(len(classes))
-        for a in range(0, len(order), BATCH):
-            some = order[a : a + BATCH]
+        size = min(BATCH, max(128, len(order) // 16))  # a small corpus takes some steps too
+        for a in range(0, len(order), size):
+            some = order[a : a + size]
             own, before = classes[some], context[some]
             guess = m.predicted(before)
             false = self.random.choice(CLASSES, NOISE, p=self.noise)
@@ -216,7 +217,7 @@ def train(texts: DataFrame, counts: Counts, rounds: int = 1) -> Model:
                 for part in words.slices(batch):
                     hashes, endings, first = _texts_words(part.column("text"))
                     classes, context = counts.with_ends(counts.classes(hashes, endings), first)
-                    for _ in range(max(1, min(8, 200_000 // len(classes)))):
+                    for _ in range(max(1, min(50, 300_000 // len(classes)))):
                         trainer.learn(context, classes)
             if trainer.tokens:
                 flat = np.concatenate([m.ravel() for m in trainer.model])
