@@ -476,6 +476,11 @@ def trip_distance_bands(spark, tables_dir):
     return trends.trip_distance_bands(_processed(spark, tables_dir))
 
 
+def driver_pay_by_month(spark, tables_dir):
+    """What drivers earn against what riders pay, per month and platform."""
+    return trends.driver_pay_by_month(_table(spark, tables_dir, "trip_records"))
+
+
 def fare_per_mile_by_borough(spark, tables_dir):
     """Base fare per mile per pickup borough and year."""
     return trends.fare_per_mile_by_borough(_processed(spark, tables_dir))

@@ -15,9 +15,12 @@ from ridelake.functions.expressions import (
     next_period_start,
     period_index,
     period_start,
+    platform_name,
+    positive,
 )
-from ridelake.operators.cleaning import CLEAN_TRIPS_SQL, TRIPS_WITH_DROPOFF_ZONE_SQL, ZONES_SQL
+from ridelake.operators.cleaning import CLEAN_TRIPS_SQL, TRIPS_WITH_DROPOFF_ZONE_SQL, ZONES_SQL, keep_valid
 from ridelake.operators.marts import PLATFORM_BY_YEAR_SQL, TOP_ZONES_BY_MONTH_SQL, rank_within_period
+from ridelake.sources.schemas import TRIP_KEY_COLUMNS
 
 
 def _one():
@@ -223,6 +226,23 @@ def fare_per_mile_by_borough(trips: DataFrame) -> DataFrame:
             .orderBy("year", F.asc_nulls_first("pickup_borough")))
 
 
+def driver_pay_by_month(raw: DataFrame) -> DataFrame:
+    """What drivers earn against what riders pay, per period and platform; all ratios are ratios of sums.
+
+    Takes raw trips with every column. Repeats of a trip count once, with the highest pay and duration.
+    """
+    paid = keep_valid(raw).where(positive("trip_time") & F.col("driver_pay").isNotNull() & ~F.isnan("driver_pay"))
+    trips = paid.groupBy(*TRIP_KEY_COLUMNS).agg(F.max("driver_pay").alias("pay"), F.max("trip_time").alias("seconds"))
+    return (trips.groupBy("year", "month", platform_name("hvfhs_license_num").alias("platform"))
+            .agg(F.count(_one()).alias("trips"), F.sum("base_passenger_fare").alias("fares"),
+                 F.sum("pay").alias("driver_pay"), F.sum("seconds").alias("seconds"), F.sum("trip_miles").alias("miles"))
+            .select("year", "month", "platform", "trips", "fares", "driver_pay",
+                    (F.col("driver_pay") / F.col("fares")).alias("pay_share"),
+                    (F.col("driver_pay") / (F.col("seconds") / 3600)).alias("pay_per_hour"),
+                    (F.col("driver_pay") / F.col("miles")).alias("pay_per_mile"))
+            .orderBy("year", "month", "platform"))
+
+
 # Reference SQL (DuckDB) over trip_records and zone_lookup.
 _CT = f"WITH clean_trips AS ({CLEAN_TRIPS_SQL})"
 _TWD = f"WITH twd AS ({TRIPS_WITH_DROPOFF_ZONE_SQL})"
@@ -352,3 +372,19 @@ SELECT pickup_borough, year, count(*) AS trips, sum(trip_miles) AS miles, sum(ba
        sum(base_passenger_fare) / sum(trip_miles) AS fare_per_mile
 FROM clean_trips GROUP BY ALL
 """
+
+DRIVER_PAY_BY_MONTH_SQL = """
+WITH paid AS (
+  SELECT hvfhs_license_num, year, month, base_passenger_fare, trip_miles, max(driver_pay) AS pay, max(trip_time) AS seconds
+  FROM trip_records
+  WHERE pickup_datetime IS NOT NULL AND PULocationID IS NOT NULL AND DOLocationID IS NOT NULL
+    AND base_passenger_fare > 0 AND NOT isnan(base_passenger_fare) AND trip_miles > 0 AND NOT isnan(trip_miles)
+    AND trip_time > 0 AND driver_pay IS NOT NULL AND NOT isnan(driver_pay)
+  GROUP BY hvfhs_license_num, pickup_datetime, PULocationID, DOLocationID, trip_miles, base_passenger_fare,
+           CASE WHEN isnan(tips) THEN NULL ELSE tips END, shared_request_flag, year, month)
+SELECT year, month, CASE hvfhs_license_num WHEN 'HV0003' THEN 'Uber' WHEN 'HV0005' THEN 'Lyft' ELSE 'Other' END AS platform,
+       count(*) AS trips, sum(base_passenger_fare) AS fares, sum(pay) AS driver_pay,
+       sum(pay) / sum(base_passenger_fare) AS pay_share, sum(pay) / (sum(seconds) / 3600.0) AS pay_per_hour,
+       sum(pay) / sum(trip_miles) AS pay_per_mile
+FROM paid GROUP BY ALL
+"""
