@@ -247,7 +247,7 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     model = train(training, counts)
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast((counts, model))
-    rows = documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("doc_id", "text").alias("row"))
+    rows = documents.select(F.col("doc_id").cast("long"), "text", F.monotonically_increasing_id().alias("row"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, model = shared.value
@@ -282,10 +282,8 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
         .groupBy("row")
         .agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("log_n"), F.count("n").alias("known"))
     )
-    # Repeated rows share a key, so each gets its part of what was found for all of them.
-    copies = scored.groupBy("row").agg(F.collect_list(F.struct("doc_id", "n_tokens", "n_known", "base_score", "score")).alias("copies"))
-    share = lambda name: F.coalesce(F.col(name) / F.size("copies"), F.lit(0))
-    return copies.join(found, "row", "left").select(F.explode("copies").alias("d"), share("log_n").alias("log_n"), share("known").cast("long").alias("known")).select(
-        "d.doc_id", "d.n_tokens", (F.col("d.n_known") + F.col("known")).alias("n_known"), F.lit(counts.tokens).cast("long").alias("train_tokens"),
-        (F.col("d.base_score") + F.col("log_n")).alias("base_score"), (F.col("d.score") + F.col("log_n")).alias("score"),
+    more = lambda name: F.coalesce(name, F.lit(0))
+    return scored.join(found, "row", "left").select(
+        "doc_id", "n_tokens", (F.col("n_known") + more("known")).alias("n_known"), F.lit(counts.tokens).cast("long").alias("train_tokens"),
+        (F.col("base_score") + more("log_n")).alias("base_score"), (F.col("score") + more("log_n")).alias("score"),
     )
