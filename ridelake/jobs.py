@@ -112,10 +112,6 @@ def _mart(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_mart(spark, lk.output, name)
 
 
-def _with_dropoff(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return add_dropoff_zone(_processed(spark, tables_dir), _zones(spark, tables_dir))
-
-
 # Sources, sinks and lake jobs.
 
 def scan_raw_month(spark, tables_dir, year=DEFAULT_MONTH[0], month=DEFAULT_MONTH[1]):
@@ -157,7 +153,7 @@ def read_processed_period(spark, tables_dir, year=DEFAULT_MONTH[0], month=DEFAUL
 
 def trips_with_dropoff_zone(spark, tables_dir):
     """Cleaned trips with the drop-off zone and borough added."""
-    return _with_dropoff(spark, tables_dir)
+    return add_dropoff_zone(_processed(spark, tables_dir), _zones(spark, tables_dir))
 
 
 def clean_quality_report(spark, tables_dir):
@@ -334,7 +330,8 @@ def platform_summary_table(spark, tables_dir):
 
 def ingest_kpis(spark, tables_dir):
     """Attempts, successes, errors and gigabytes loaded."""
-    return ingest.ingest_kpis(_log(spark, tables_dir))
+    found = files.exists(spark, readers.table_path(tables_dir, "ingest_log"))
+    return ingest.ingest_kpis(_log(spark, tables_dir)).where(F.lit(found))  # no figures without a log
 
 
 def ingest_history(spark, tables_dir):
@@ -453,7 +450,7 @@ def unknown_zone_trips(spark, tables_dir):
 
 def borough_flow_matrix(spark, tables_dir):
     """Trips and revenue between pickup and drop-off boroughs per year."""
-    return trends.borough_flow_matrix(_with_dropoff(spark, tables_dir))
+    return trends.borough_flow_matrix(_processed(spark, tables_dir), _zones(spark, tables_dir))
 
 
 def borough_hourly_profile(spark, tables_dir):
@@ -463,12 +460,12 @@ def borough_hourly_profile(spark, tables_dir):
 
 def top_routes_by_year(spark, tables_dir):
     """The twenty busiest named zone-to-zone routes of each year."""
-    return trends.top_routes_by_year(_with_dropoff(spark, tables_dir))
+    return trends.top_routes_by_year(_processed(spark, tables_dir), _zones(spark, tables_dir))
 
 
 def dropoff_top_zones_by_month(spark, tables_dir):
     """The ten busiest drop-off zones of each month, ties kept."""
-    return trends.dropoff_top_zones_by_month(_with_dropoff(spark, tables_dir))
+    return trends.dropoff_top_zones_by_month(_processed(spark, tables_dir), _zones(spark, tables_dir))
 
 
 def trip_distance_bands(spark, tables_dir):

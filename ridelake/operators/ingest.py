@@ -26,12 +26,11 @@ def _error():
 
 
 def ingest_kpis(ingest_log: DataFrame) -> DataFrame:
-    """Attempts, successes, errors (exact spellings) and gigabytes loaded; empty log -> no row."""
-    return (ingest_log.agg(
+    """Attempts, successes, errors (exact spellings) and gigabytes loaded, in one row."""
+    return ingest_log.agg(
         F.count(_one()).alias("files"), F.count_if(_success()).alias("succeeded"),
         F.count_if(_error()).alias("failed"),
         gigabytes(F.coalesce(F.sum("file_size_mb"), F.lit(0.0))).alias("gb"))
-        .where(F.col("files") > 0))
 
 
 def ingest_history(typed_log: DataFrame) -> DataFrame:
@@ -99,7 +98,7 @@ SELECT filename, year, month, file_size_mb, duration_s, status, {_TS} AS ingeste
 INGEST_KPIS_SQL = """
 SELECT count(*) AS files, count(*) FILTER (WHERE status = 'SUCCESS') AS succeeded,
        count(*) FILTER (WHERE status = 'ERROR') AS failed, coalesce(sum(file_size_mb), 0) / 1024.0 AS gb
-FROM ingest_log HAVING count(*) > 0
+FROM ingest_log
 """
 
 INGEST_HISTORY_SQL = f"""

@@ -20,6 +20,7 @@ from ridelake.functions.expressions import (
 )
 from ridelake.operators.cleaning import CLEAN_TRIPS_SQL, TRIPS_WITH_DROPOFF_ZONE_SQL, ZONES_SQL, keep_valid
 from ridelake.operators.marts import PLATFORM_BY_YEAR_SQL, TOP_ZONES_BY_MONTH_SQL, rank_within_period
+from ridelake.sources.readers import zone_role
 from ridelake.sources.schemas import TRIP_KEY_COLUMNS
 
 
@@ -155,10 +156,17 @@ def unknown_zone_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
             .orderBy("PULocationID"))
 
 
-def borough_flow_matrix(trips_with_dropoff: DataFrame) -> DataFrame:
+def _by_dropoff(trips: DataFrame, zones: DataFrame, *keys: str) -> DataFrame:
+    """Trips and revenue per keys and drop-off zone; names are joined to the counts, not to the trips."""
+    counts = trips.groupBy(*keys, "DOLocationID").agg(F.count(_one()).alias("trips"), F.sum("total_fare").alias("revenue"))
+    return counts.join(zone_role(zones, "dropoff"), "DOLocationID", "left")
+
+
+def borough_flow_matrix(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips and revenue per year between pickup and drop-off boroughs."""
-    return (trips_with_dropoff.groupBy("year", "pickup_borough", "dropoff_borough")
-            .agg(F.count(_one()).alias("trips"), F.sum("total_fare").alias("revenue"))
+    return (_by_dropoff(trips, zones, "year", "pickup_borough")
+            .groupBy("year", "pickup_borough", "dropoff_borough")
+            .agg(F.sum("trips").alias("trips"), F.sum("revenue").alias("revenue"))
             .orderBy("year", "pickup_borough", "dropoff_borough"))
 
 
@@ -170,19 +178,20 @@ def borough_hourly_profile(trips: DataFrame) -> DataFrame:
             .orderBy("pickup_borough", "hour"))
 
 
-def top_routes_by_year(trips_with_dropoff: DataFrame, k: int = 20) -> DataFrame:
+def top_routes_by_year(trips: DataFrame, zones: DataFrame, k: int = 20) -> DataFrame:
     """The k busiest named pickup-to-drop-off zone pairs of each year."""
-    pairs = (trips_with_dropoff
-             .where(F.col("pickup_zone").isNotNull() & F.col("dropoff_zone").isNotNull())
-             .groupBy("year", "pickup_zone", "dropoff_zone").agg(F.count(_one()).alias("trips")))
+    pairs = (_by_dropoff(trips.where(F.col("pickup_zone").isNotNull()), zones, "year", "pickup_zone")
+             .where(F.col("dropoff_zone").isNotNull())
+             .groupBy("year", "pickup_zone", "dropoff_zone").agg(F.sum("trips").alias("trips")))
     w = Window.partitionBy("year").orderBy(F.desc("trips"), "pickup_zone", "dropoff_zone")
     return (pairs.withColumn("position", F.row_number().over(w)).where(F.col("position") <= k)
             .orderBy("year", "position"))
 
 
-def dropoff_top_zones_by_month(trips_with_dropoff: DataFrame, n: int = 10) -> DataFrame:
+def dropoff_top_zones_by_month(trips: DataFrame, zones: DataFrame, n: int = 10) -> DataFrame:
     """The n busiest drop-off zone names of each period, ties kept."""
-    counts = trips_with_dropoff.groupBy("year", "month", "dropoff_zone").agg(F.count(_one()).alias("trips"))
+    counts = (_by_dropoff(trips, zones, "year", "month")
+              .groupBy("year", "month", "dropoff_zone").agg(F.sum("trips").alias("trips")))
     return rank_within_period(counts, "dropoff_zone", n)
 
 

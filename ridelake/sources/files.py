@@ -130,6 +130,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
 
 
+def data_files(spark: SparkSession, folder: str) -> list[str]:
+    """The Parquet files anywhere under a folder, as Spark lists them."""
+    found = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+             .option("pathGlobFilter", "*.parquet").load(folder).select("path").collect())
+    return [r["path"] for r in found]
+
+
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A digest of path, size and modification time of every file under ``paths``; changes when the data does.
 

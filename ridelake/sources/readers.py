@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 import os
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,16 +60,44 @@ def cast_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
-def scan_trips(spark: SparkSession, path: str) -> DataFrame:
-    """Raw trips as the eight read columns plus period, typed to the declared schema."""
-    return cast_to_schema(spark.read.parquet(path), RAW_TRIP_SCHEMA)
+def _alike(spark: SparkSession, paths: list[str], root: str) -> list[DataFrame]:
+    """The files as one DataFrame for each run of neighbouring files whose column types agree.
+
+    Spark compares the file footers in parallel. Where two types conflict, each half of the files is
+    tried alone, so the number of tries follows the number of changes, not of files.
+    """
+    whole = paths == [root]
+    try:
+        reader = spark.read if whole else spark.read.option("basePath", root)
+        return [reader.option("mergeSchema", True).parquet(*paths)]
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error.java_exception):
+            raise
+    paths = sorted(files.data_files(spark, root) if whole else paths)
+    half = len(paths) // 2
+    return _alike(spark, paths[:half], root) + _alike(spark, paths[half:], root)
+
+
+def with_period(df: DataFrame) -> DataFrame:
+    """The rows with year and month; where a file has no such columns, its name (``..._2024-01.parquet``) tells them."""
+    name = F.col("_metadata.file_name")
+    missing = {c: F.regexp_extract(name, r"([0-9]{4})-([0-9]{2})[^0-9]*$", i).try_cast("int")
+               for i, c in enumerate(["year", "month"], 1) if c not in df.columns}
+    return df.withColumns(missing) if missing else df
+
+
+def scan_trips(spark: SparkSession, path: str, only: list[str] | None = None) -> DataFrame:
+    """Raw trips as the eight read columns plus period, typed to the declared schema.
+
+    ``path`` is a file or a folder, whose files may differ in their column types;
+    ``only`` names some of the folder's files to read.
+    """
+    return unify_trip_schemas(*[with_period(part) for part in _alike(spark, only or [path], path)])
 
 
 def scan_raw_month(spark: SparkSession, path: str, year: int, month: int) -> DataFrame:
     """One period of raw trips; the period filter is pushed to the Parquet scan."""
-    raw = spark.read.parquet(path)
-    return cast_to_schema(
-        raw.where((F.col("year") == year) & (F.col("month") == month)), RAW_TRIP_SCHEMA)
+    return scan_trips(spark, path).where((F.col("year") == year) & (F.col("month") == month))
 
 
 def unify_trip_schemas(*frames: DataFrame) -> DataFrame:
@@ -208,6 +237,6 @@ SELECT {_TRIP_COLUMNS_SQL}, CAST(NULL AS DOUBLE) AS tips, shared_request_flag, y
 
 __all__ = [
     "MAX_BROADCAST_ZONE_ROWS", "table_path", "read_table", "cast_to_schema", "scan_trips",
-    "scan_raw_month", "unify_trip_schemas", "table_profile", "load_zones", "zone_role",
+    "scan_raw_month", "unify_trip_schemas", "with_period", "table_profile", "load_zones", "zone_role",
     "read_ingest_log", "typed_ingest_log", "empty", "TYPED_INGEST_LOG_SCHEMA",
 ]

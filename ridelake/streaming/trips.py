@@ -26,26 +26,32 @@ from ridelake.operators.marts import rank_within_period
 from ridelake.plans.pipeline import ROWS_PER_BUCKET, period_filter
 from ridelake.sources import files
 from ridelake.sources.layers import MARKER, MAX_RECORDS_PER_FILE, read_processed
-from ridelake.sources.readers import cast_to_schema
-from ridelake.sources.schemas import PROCESSED_TRIP_SCHEMA, RAW_TRIP_SCHEMA, TRIP_KEY_COLUMNS
+from ridelake.sources.readers import scan_trips
+from ridelake.sources.schemas import PROCESSED_TRIP_SCHEMA, TRIP_KEY_COLUMNS
 
 LATE_TOLERANCE = "24 hours"
+# Files in one micro-batch at most; the rest follow in the next ones.
+FILES_PER_BATCH = 10_000
+BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
 def _processed_root(stream_root: str) -> str:
     return f"{stream_root}/processed"
 
 
-def clean_trips_stream(spark: SparkSession, source_dir: str, pattern: str,
-                       source_schema=None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Arriving raw trip files as a stream of typed, valid (not yet de-duplicated) rows."""
-    if source_schema is None:
-        source_schema = spark.read.option("pathGlobFilter", pattern).parquet(source_dir).schema
-    reader = (spark.readStream.schema(source_schema).option("pathGlobFilter", pattern)
-              .option("maxFileAge", files.ANY_AGE))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return keep_valid(cast_to_schema(reader.parquet(source_dir), RAW_TRIP_SCHEMA))
+def arriving_files(spark: SparkSession, source_dir: str, pattern: str,
+                   max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    """The paths of arriving trip files as a stream; their content is not read here."""
+    return (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", pattern)
+            .option("maxFileAge", files.ANY_AGE).option("maxFilesPerTrigger", max_files_per_trigger)
+            .load(source_dir).select("path"))
+
+
+def append_files(arrived: DataFrame, source_dir: str, zones: DataFrame, processed_root: str) -> None:
+    """Clean the trips of a batch of files, each with its own column types, and append the new ones."""
+    paths = [r["path"] for r in arrived.collect()]
+    if paths:
+        append_new_trips(keep_valid(scan_trips(arrived.sparkSession, source_dir, paths)), zones, processed_root)
 
 
 def append_new_trips(batch: DataFrame, zones: DataFrame, processed_root: str) -> None:
@@ -74,7 +80,7 @@ def append_new_trips(batch: DataFrame, zones: DataFrame, processed_root: str) ->
 
 def start_clean_trips_stream(spark: SparkSession, source_dir: str, pattern: str, zones: DataFrame,
                              stream_root: str, every: str | None = None,
-                             max_files_per_trigger: int | None = None) -> StreamingQuery:
+                             max_files_per_trigger: int = FILES_PER_BATCH) -> StreamingQuery:
     """Start the cleaning stream; returns the running query.
 
     With ``every`` (e.g. ``"5 minutes"``) it keeps watching ``source_dir`` for
@@ -84,16 +90,16 @@ def start_clean_trips_stream(spark: SparkSession, source_dir: str, pattern: str,
     by the caller's ``load_zones``, before the stream starts.
     """
     processed_root = _processed_root(stream_root)
-    stream = clean_trips_stream(spark, source_dir, pattern, max_files_per_trigger=max_files_per_trigger)
+    stream = arriving_files(spark, source_dir, pattern, max_files_per_trigger)
     writer = (stream.writeStream
-              .foreachBatch(lambda batch, _id: append_new_trips(batch, zones, processed_root))
+              .foreachBatch(lambda batch, _id: append_files(batch, source_dir, zones, processed_root))
               .option("checkpointLocation", f"{stream_root}/_checkpoint"))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.start()
 
 
 def run_clean_trips_stream(spark: SparkSession, source_dir: str, pattern: str, zones: DataFrame,
-                           stream_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+                           stream_root: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Process every file available under ``source_dir`` and return the processed rows.
 
     A later call resumes with the files that arrived since.

@@ -30,7 +30,7 @@ def test_marts_add_up_to_the_cleaned_trips(inputs):
     assert bs[0] == n and math.isclose(bs[1], revenue, rel_tol=1e-9)
     assert marts.zone_month_counts(trips).agg(F.sum("trips")).first()[0] == n
     assert add_dropoff_zone(trips, zones).count() == n
-    flows = trends.borough_flow_matrix(add_dropoff_zone(trips, zones)).agg(F.sum("trips")).first()[0]
+    flows = trends.borough_flow_matrix(trips, zones).agg(F.sum("trips")).first()[0]
     assert flows == n
     shares = trends.platform_share_by_month(trips).groupBy("year", "month").agg(F.sum("trip_share_pct").alias("s"))
     assert all(math.isclose(r.s, 100.0, rel_tol=1e-9) for r in shares.collect())

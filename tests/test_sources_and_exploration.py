@@ -9,6 +9,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from ridelake import jobs
 from ridelake.operators import approx, exploration, ingest
 from ridelake.sources.readers import (
     read_ingest_log,
@@ -22,6 +23,8 @@ from ridelake.sources.readers import (
 )
 from ridelake.operators.cleaning import clean_trips
 from ridelake.sources.readers import load_zones
+from ridelake.sources.schemas import RAW_TRIP_SCHEMA
+from ridelake.streaming.trips import run_clean_trips_stream
 from tests.conftest import data_dir
 
 
@@ -78,7 +81,28 @@ def test_ingest_log_reads_array_lines_and_missing(spark, tmp_path):
                                                   datetime(2025, 1, 2, 3, 4, 5, 123456)]
     missing = read_ingest_log(spark, str(tmp_path / "absent"))
     assert missing.count() == 0 and len(missing.columns) == 7
-    assert ingest.ingest_kpis(missing).count() == 0
+    assert jobs.ingest_kpis(spark, str(tmp_path / "absent")).count() == 0
+    assert ingest.ingest_kpis(missing).collect() == [(0, 0, 0, 0.0)]  # a log without attempts
+
+
+def test_files_of_one_folder_may_differ_in_types_and_lack_the_period(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for month, (pickup, dropoff) in enumerate([("int", "bigint"), ("bigint", "double"), ("double", "int"), ("int", "bigint")], 1):
+        spark.sql(f"""SELECT 'HV0003' AS hvfhs_license_num, timestamp_ntz'2024-0{month}-05 10:00:00' AS pickup_datetime,
+                             CAST({month} AS {pickup}) AS PULocationID, CAST(7 AS {dropoff}) AS DOLocationID, 1.5D AS trip_miles,
+                             10D AS base_passenger_fare, 1D AS tips, 'N' AS shared_request_flag
+                  """).coalesce(1).write.parquet(str(tmp_path / f"month{month}"))
+        next((tmp_path / f"month{month}").glob("*.parquet")).rename(landing / f"fhvhv_tripdata_2024-0{month}.parquet")
+    trips = scan_trips(spark, str(landing))
+    assert trips.schema == RAW_TRIP_SCHEMA
+    want = [(m, 7, 2024, m) for m in (1, 2, 3, 4)]
+    read = ["PULocationID", "DOLocationID", "year", "month"]
+    assert [tuple(r) for r in trips.select(*read).orderBy("month").collect()] == want
+    assert scan_raw_month(spark, str(landing), 2024, 3).count() == 1
+    zones = load_zones(spark, spark.createDataFrame([(1, "Queens", "Astoria")], "LocationID INT, Borough STRING, Zone STRING"))
+    streamed = run_clean_trips_stream(spark, str(landing), "*.parquet", zones, str(tmp_path / "stream"), 3)
+    assert [tuple(r) for r in streamed.select(*read).orderBy("month").collect()] == want
 
 
 def test_history_formats_half_even_on_binary_values(spark):
