@@ -22,6 +22,8 @@ EXAMPLES = 30_000
 TERMS = 1024
 #: Standard deviations by which a term's share must differ between toxic and other examples.
 DEVIATIONS = 6.0
+#: ... and the least correlation of a term with the label. In a large sample, faint differences are significant too.
+CORRELATION = 0.05
 NEIGHBOURS = 15
 BLOCK = 64
 
@@ -134,7 +136,7 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, most: int = EXAMPLES
     apart = (F.col("toxic") / total.toxic - (F.col("n") - F.col("toxic")) / (total.n - total.toxic)) / spread
     # Copies of one text would make all its words look telling.
     counted = sample.dropDuplicates(["text"]).mapInArrow(count, "term long, n long, toxic long").groupBy("term").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
-    chosen = counted.where("n >= 5").withColumn("apart", F.abs(apart)).where(F.col("apart") >= DEVIATIONS).orderBy(F.desc("apart"), "term").limit(TERMS)
+    chosen = counted.where("n >= 5").withColumn("apart", F.abs(apart)).where(F.col("apart") >= max(DEVIATIONS, CORRELATION * total.n**0.5)).orderBy(F.desc("apart"), "term").limit(TERMS)
     terms = np.sort(np.array([r.term for r in chosen.select("term").collect()], np.int64).astype(np.uint64))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
