@@ -1,10 +1,11 @@
-"""Scores of texts by a log-bilinear language model over word classes.
-
-The commonest words are classes of their own; all others are classed by their ending. The embeddings of the classes
-before a word are weighted by position and added up; the dot product with each class's own vector, plus a bias, gives
-its log-odds. Noise-contrastive estimation trains the vectors: real next classes are told from random ones, without
-normalising. Scoring normalises over all classes in batched matrix products. A word's probability is its class's,
-times its share of the class by smoothed counts over the whole training corpus.
+"""Scores of texts by a log-bilinear language model over words.
+
+Every frequent word has vectors of its own; rarer ones share those of their ending. The vectors of the words before a
+word are weighted by position and added up; the dot product with each word's own vector, plus a bias, gives its
+log-odds. Noise-contrastive estimation trains the vectors: real next words are told from random ones, without
+normalising. Words with like vectors form classes, about as many as a class has words. Scoring normalises over all
+classes and then over the words of the class, so it needs two short sums instead of one over the vocabulary. A rarer
+word's probability is its ending's, times its share of the ending by smoothed counts over the whole training corpus.
 """
 
 from __future__ import annotations
@@ -19,16 +20,17 @@ from pyspark.sql import DataFrame, functions as F
 from ridelake.llm import words
 from ridelake.llm.session import stored
 
-COMMON = 31
 ENDINGS = 32
-CLASSES = COMMON + ENDINGS + 1
-#: The class of the token that closes every text; it also stands before the first word.
-END = CLASSES - 1
 CONTEXT = 4
-DIMENSIONS = 8
-NOISE = 12
-BATCH = 4096
-#: A word with at least this share of all tokens is looked up in the tasks, which takes 2^18 entries at most.
+#: Length of a vector; the last place holds the bias.
+WIDTH = 16
+#: Random words that a batch's tokens are told from. Larger batches with fewer of them learn rare words badly.
+NOISE = 128
+BATCH = 1024
+RATE = 0.02
+#: Tokens of the sample that gives all tasks the same first vectors, and the classes.
+SAMPLE = 1 << 20
+#: A word with at least this share of all tokens has its own vectors, which takes 2^18 words at most.
 FREQUENT = 2.0**-18
 
 _ENDING = np.random.default_rng(3).integers(0, ENDINGS, 1 << 16, dtype=np.int64)
@@ -46,7 +48,8 @@ def _texts_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 class Counts(NamedTuple):
     """Statistics of the training corpus: tokens, distinct tokens, texts, and its frequent words with their counts.
 
-    common: hashes of the words with a class of their own; class_tokens and class_words: by ending, the others.
+    rare_tokens and rare_words: by ending, the others. The model's units are the frequent words in this order, the
+    endings, and the end that closes every text and also stands before its first word.
     """
 
     tokens: int
@@ -54,39 +57,33 @@ class Counts(NamedTuple):
     texts: int
     frequent: np.ndarray
     frequent_counts: np.ndarray
-    common: np.ndarray
-    common_counts: np.ndarray
-    class_tokens: np.ndarray
-    class_words: np.ndarray
-
-    def classes(self, hashes: np.ndarray, endings: np.ndarray) -> np.ndarray:
-        if not len(self.common):
-            return COMMON + endings
-        place = np.minimum(np.searchsorted(self.common, hashes), len(self.common) - 1)
-        return np.where(self.common[place] == hashes, place, COMMON + endings)
-
-    def lookup(self, hashes: np.ndarray) -> np.ndarray:
-        """Counts of frequent words, 0 for others."""
+    rare_tokens: np.ndarray
+    rare_words: np.ndarray
+
+    @property
+    def end(self) -> int:
+        return len(self.frequent) + ENDINGS
+
+    def units(self, hashes: np.ndarray, endings: np.ndarray) -> np.ndarray:
         if not len(self.frequent):
-            return np.zeros(len(hashes), np.int64)
+            return endings
         place = np.minimum(np.searchsorted(self.frequent, hashes), len(self.frequent) - 1)
-        return np.where(self.frequent[place] == hashes, self.frequent_counts[place], 0)
+        return np.where(self.frequent[place] == hashes, place, len(self.frequent) + endings)
 
-    def noise(self) -> np.ndarray:
-        """Shares of the classes."""
-        own = np.zeros(CLASSES)
-        own[: len(self.common)] = self.common_counts
-        own[COMMON:END], own[END] = self.class_tokens, self.texts
-        return (own + 0.5) / (own + 0.5).sum()
+    def shares(self) -> np.ndarray:
+        """Of all tokens, by unit."""
+        own = np.concatenate((self.frequent_counts, self.rare_tokens, [self.texts])) + 0.5
+        return own / own.sum()
 
-    def with_ends(self, classes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Classes with an end after each text, and a row of the classes before each."""
-        n = np.diff(first)
-        sequence = np.insert(classes, first[1:], END)
-        place = np.arange(len(sequence)) - np.repeat(np.cumsum(n + 1) - n - 1, n + 1)
-        padded = np.concatenate((np.full(CONTEXT, END), sequence))
-        before = [np.where(place >= k, padded[CONTEXT - k : len(padded) - k], END) for k in range(1, CONTEXT + 1)]
-        return sequence, np.stack(before, axis=1)
+    def with_ends(self, units: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Units with ends before, between and after the texts, so that no context crosses them; where tokens are."""
+        n = np.diff(first) + CONTEXT
+        sequence = np.insert(units, np.repeat(first, CONTEXT), self.end)
+        token = np.ones(len(sequence), bool)
+        token[:CONTEXT] = False
+        for k in range(1, CONTEXT):
+            token[CONTEXT + np.cumsum(n) - k] = False
+        return sequence, token
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -110,124 +107,181 @@ def corpus_counts(counted: DataFrame, texts: int) -> Counts:
     hashes = frequent.column("word").to_numpy().astype(np.uint64)
     counts, endings = frequent.column("n").to_numpy(), frequent.column("ending").to_numpy()
     order = np.argsort(hashes)
-    hashes, counts, endings = hashes[order], counts[order], endings[order]
-    top = np.sort(np.lexsort((hashes, -counts))[:COMMON])
     others = [np.array([getattr(by_ending[e], name) if e in by_ending else 0 for e in range(ENDINGS)], float) for name in ("n", "words")]
     return Counts(
-        tokens, sum(r.words for r in by_ending.values()) + bool(texts), texts, hashes, counts, hashes[top], counts[top],
-        others[0] - np.bincount(endings[top], counts[top], ENDINGS), others[1] - np.bincount(endings[top], minlength=ENDINGS),
+        tokens, sum(r.words for r in by_ending.values()) + bool(texts), texts, hashes[order], counts[order],
+        others[0] - np.bincount(endings, counts, ENDINGS), others[1] - np.bincount(endings, minlength=ENDINGS),
     )
 
 
+def _log_sums(guess: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """For each guess the logarithm of the summed odds of all rows of after."""
+    sums = np.empty(len(guess), np.float32)
+    for a in range(0, len(guess), BATCH):
+        odds = guess[a : a + BATCH] @ after.T
+        most = odds.max(axis=1)
+        odds -= most[:, None]
+        sums[a : a + BATCH] = np.log(np.exp(odds, out=odds).sum(axis=1)) + most
+    return sums
+
+
+def _row_sums(places: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct places and the sum of each one's rows."""
+    order = np.argsort(places)
+    ordered = places[order]
+    starts = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
+    return ordered[starts], np.add.reduceat(rows[order], starts)
+
+
 class Model(NamedTuple):
-    """Vectors of the classes before a word, weights by position, and vectors and biases of the next class."""
+    """group: each unit's class. rows: vectors of units before a word, of units and then classes as the next one, and
+    weights by position."""
 
-    before: np.ndarray
-    position: np.ndarray
-    after: np.ndarray
-    bias: np.ndarray
+    group: np.ndarray
+    rows: np.ndarray
 
     @classmethod
-    def initial(cls, noise: np.ndarray) -> Model:
-        random = np.random.default_rng(11)
-        draw = lambda *shape: random.normal(0, 0.3, shape)
-        position = 1 / np.arange(1, CONTEXT + 1)[:, None] * np.ones(DIMENSIONS)
-        return cls(*(m.astype(np.float32) for m in (draw(CLASSES, DIMENSIONS), position, draw(CLASSES, DIMENSIONS), np.log(noise))))
-
-    def predicted(self, context: np.ndarray) -> np.ndarray:
-        total = (self.before * self.position[0])[context[:, 0]]
-        for i in range(1, CONTEXT):
-            total += (self.before * self.position[i])[context[:, i]]
-        return total
-
-    def scorer(self) -> Scorer:
-        """The model's log-odds and normalisers for every possible context, from one batched matrix product."""
-        odds = np.stack([(self.before * self.position[i]) @ self.after.T for i in range(CONTEXT)])
-        pair = lambda a, b: np.exp(np.clip(a[:, None] + b[None, :], -40, 40)).reshape(-1, CLASSES)
-        return Scorer(odds, self.bias, np.log(pair(odds[0], odds[1]) @ pair(odds[2], odds[3] + self.bias).T))
-
-
-class Scorer(NamedTuple):
-    """odds: by position, class there and next class; normaliser: by the first two and the last two of a context."""
-
-    odds: np.ndarray
-    bias: np.ndarray
-    normaliser: np.ndarray
-
-    def log10_probabilities(self, context: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """Of each class after its context, normalised over all classes."""
-        total = self.bias[classes] - self.normaliser[context[:, 0] * CLASSES + context[:, 1], context[:, 2] * CLASSES + context[:, 3]]
-        for i in range(CONTEXT):
-            total += self.odds[i, context[:, i], classes]
+    def initial(cls, shares: np.ndarray) -> Model:
+        """Shares alone decide at first; all units are in one class."""
+        rows = np.zeros((2 * len(shares) + 1 + CONTEXT, WIDTH), np.float32)
+        rows[: len(shares)] = np.random.default_rng(11).normal(0, 0.3, (len(shares), WIDTH))
+        rows[len(shares) : 2 * len(shares), -1] = np.log(shares)
+        rows[-CONTEXT:] = 1 / np.arange(1, CONTEXT + 1)[:, None]
+        return cls(np.zeros(len(shares), np.int64), rows)
+
+    def with_classes(self, shares: np.ndarray) -> Model:
+        """Units in classes of equal size, halved again and again along the widest direction of their vectors."""
+        units = len(shares)
+        after = self.rows[units : 2 * units]
+        parts = [np.arange(units)]
+        for _ in range(round(np.log2(units) / 2)):
+            halves = []
+            for part in parts:
+                spread = after[part, :-1] - after[part, :-1].mean(axis=0)
+                order = part[np.argsort(spread @ np.linalg.eigh(spread.T @ spread)[1][:, -1], kind="stable")]
+                halves += [order[: len(order) // 2], order[len(order) // 2 :]]
+            parts = halves
+        group = np.empty(units, np.int64)
+        for i, part in enumerate(parts):
+            group[part] = i
+        classes = np.stack([shares[part] @ after[part] / shares[part].sum() for part in parts])
+        classes[:, -1] = np.log([shares[part].sum() for part in parts])
+        return Model(group, np.concatenate((self.rows[: 2 * units], classes.astype(np.float32), self.rows[-CONTEXT:])))
+
+    def guesses(self, sequence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The vectors of a sequence of units, and what they predict for each place from CONTEXT on."""
+        before = self.rows[sequence]
+        guess = sum(before[CONTEXT - k : len(sequence) - k] * self.rows[-CONTEXT + k - 1] for k in range(1, CONTEXT + 1))
+        guess[:, -1] = 1
+        return before, guess
+
+    def log10_probabilities(self, sequence: np.ndarray) -> np.ndarray:
+        """Of each unit from place CONTEXT on after those before it, normalised over all units."""
+        units, own = len(self.group), sequence[CONTEXT:]
+        guess = np.concatenate([self.guesses(sequence[a : a + BATCH + CONTEXT])[1] for a in range(0, len(own), BATCH)])
+        group = self.group[own]
+        after, classes = self.rows[units : 2 * units], self.rows[2 * units : -CONTEXT]
+        total = np.einsum("ij,ij->i", guess, classes[group] + after[own]) - _log_sums(guess, classes)
+        order, members = np.argsort(group, kind="stable"), np.argsort(self.group, kind="stable")
+        cuts = [np.searchsorted(g, np.arange(len(classes) + 1)) for g in (group[order], self.group[members])]
+        for i in np.unique(group).tolist():
+            here = order[cuts[0][i] : cuts[0][i + 1]]
+            total[here] -= _log_sums(guess[here], after[members[cuts[1][i] : cuts[1][i + 1]]])
         return total.astype(float) / np.log(10)
 
 
-def _scatter(places: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The sum of the values' rows for each class."""
-    return np.stack([np.bincount(places, column, CLASSES) for column in values.T], axis=1).astype(np.float32)
-
-
 class Trainer:
-    """Noise-contrastive estimation by Adagrad; the random classes of a batch are shared by all its tokens."""
-
-    def __init__(self, model: Model, noise: np.ndarray):
-        self.model, self.noise, self.tokens = Model(*(m.copy() for m in model)), noise, 0
-        self.squares = Model(*(np.full(m.shape, 1e-4, np.float32) for m in model))
+    """Noise-contrastive estimation by Adagrad; the random units of a batch are shared by all its tokens."""
+
+    def __init__(self, model: Model, shares: np.ndarray):
+        self.model = Model(model.group, model.rows.copy())
+        self.squares = np.full(model.rows.shape, 0.1, np.float32)
+        self.sums = np.cumsum(shares)
+        by_class = np.bincount(model.group, shares)
+        self.log_noise = np.log(NOISE * np.concatenate((shares, by_class))).astype(np.float32)
         self.random = np.random.default_rng(5)
-
-    def learn(self, context: np.ndarray, classes: np.ndarray) -> None:
-        m, log_noise = self.model, np.log(NOISE * self.noise).astype(np.float32)
-        order = self.random.permutation(len(classes))
-        size = min(BATCH, max(128, len(order) // 16))  # a small corpus takes some steps too
-        for a in range(0, len(order), size):
-            some = order[a : a + size]
-            own, before = classes[some], context[some]
-            guess = m.predicted(before)
-            false = self.random.choice(CLASSES, NOISE, p=self.noise)
-            real = 1 / (1 + np.exp((guess * m.after[own]).sum(axis=1) + m.bias[own] - log_noise[own]))
-            wrong = -1 / (1 + np.exp(-(guess @ m.after[false].T + m.bias[false] - log_noise[false])))
-            to_guess = real[:, None] * m.after[own] + wrong @ m.after[false]
-            after, bias = _scatter(own, real[:, None] * guess), np.bincount(own, real, CLASSES).astype(np.float32)
-            np.add.at(after, false, wrong.T @ guess)
-            np.add.at(bias, false, wrong.sum(axis=0))
-            by_place = [_scatter(before[:, i], to_guess) for i in range(CONTEXT)]
-            position = np.stack([(g * m.before).sum(axis=0) for g in by_place])
-            gradients = Model(sum(g * m.position[i] for i, g in enumerate(by_place)), position, after, bias)
-            for value, square, g in zip(m, self.squares, gradients, strict=True):
-                g /= len(some)
-                square += g**2
-                value += 0.05 * g / np.sqrt(square)
-        self.tokens += len(classes)
-
-
-def train(texts: DataFrame, counts: Counts, rounds: int = 1) -> Model:
+        #: How many tokens each row has learned from.
+        self.seen = np.zeros(len(model.rows), np.int64)
+
+    def _step(self, places: np.ndarray, gradients: np.ndarray) -> None:
+        square = self.squares[places] + gradients**2
+        self.squares[places] = square
+        self.model.rows[places] += RATE * gradients / np.sqrt(square)
+
+    def learn(self, sequence: np.ndarray, token: np.ndarray) -> None:
+        rows, units = self.model.rows, len(self.model.group)
+        size = min(BATCH, max(128, len(sequence) // 16))  # a small corpus takes some steps too
+        for a in self.random.permutation(np.arange(0, len(sequence) - CONTEXT, size)).tolist():
+            part, real = sequence[a : a + size + CONTEXT], token[a + CONTEXT : a + size + CONTEXT].astype(np.float32)
+            before, guess = self.model.guesses(part)
+            false = np.minimum(np.searchsorted(self.sums, self.random.random(NOISE)), units - 1)
+            to_guess, places, gradients = np.zeros_like(guess), [], []
+            for own, noise in ((part[CONTEXT:], false), (units + self.model.group[part[CONTEXT:]], units + self.model.group[false])):
+                after, others = rows[units + own], rows[units + noise]
+                right = real / (1 + np.exp(np.einsum("ij,ij->i", guess, after) - self.log_noise[own]))
+                wrong = guess @ others.T
+                wrong -= self.log_noise[noise]
+                wrong = -real[:, None] / (1 + np.exp(np.negative(wrong, out=wrong), out=wrong))
+                to_guess += right[:, None] * after + wrong @ others
+                places += [units + own, units + noise]
+                gradients += [right[:, None] * guess, wrong.T @ guess]
+            to_guess[:, -1] = 0
+            to_before = np.zeros_like(before)
+            for k in range(1, CONTEXT + 1):
+                to_before[CONTEXT - k : len(part) - k] += to_guess * rows[-CONTEXT + k - 1]
+            position = np.stack([(to_guess * before[CONTEXT - k : len(part) - k]).sum(axis=0) for k in range(1, CONTEXT + 1)])
+            self._step(*_row_sums(np.concatenate([part, *places]), np.concatenate([to_before, *gradients])))
+            self._step(np.arange(len(rows) - CONTEXT, len(rows)), position)
+
+    def count(self, sequence: np.ndarray, token: np.ndarray) -> None:
+        units = len(self.model.group)
+        self.seen[:units] += np.bincount(sequence, minlength=units)
+        own = np.bincount(sequence[token], minlength=units)
+        self.seen[units : 2 * units] += own
+        self.seen[2 * units : -CONTEXT] += np.bincount(self.model.group, own, self.model.group.max() + 1).astype(np.int64)
+        self.seen[-CONTEXT:] += token.sum()
+
+    def learn_texts(self, batch: pa.RecordBatch, counts: Counts) -> None:
+        for part in words.slices(batch):
+            hashes, endings, first = _texts_words(part.column("text"))
+            sequence, token = counts.with_ends(counts.units(hashes, endings), first)
+            for _ in range(max(1, min(50, 300_000 // len(sequence)))):
+                self.learn(sequence, token)
+            self.count(sequence, token)
+
+
+def train(texts: DataFrame, counts: Counts) -> Model:
     """A model from all rows of the column text.
 
-    Each task goes through the texts that it reads; the means of the tasks' vectors, weighted by tokens, are the
-    result, and start the next round.
+    A sample gives the first vectors and the classes. From there, each task goes through the texts that it reads; the
+    means of the tasks' vectors, weighted by the tokens that each has learned from, are the result.
     """
-    noise = counts.noise()
-    model = Model.initial(noise)
-    for _ in range(rounds if counts.texts else 0):
-        start = model
-
-        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            trainer = Trainer(start, noise)
-            for batch in batches:
-                for part in words.slices(batch):
-                    hashes, endings, first = _texts_words(part.column("text"))
-                    classes, context = counts.with_ends(counts.classes(hashes, endings), first)
-                    for _ in range(max(1, min(50, 300_000 // len(classes)))):
-                        trainer.learn(context, classes)
-            if trainer.tokens:
-                flat = np.concatenate([m.ravel() for m in trainer.model])
-                yield pa.record_batch([pa.array(np.arange(len(flat))), pa.array(flat.astype(float) * trainer.tokens), pa.array(np.full(len(flat), float(trainer.tokens)))], ["at", "value", "weight"])
-
-        means = texts.select("text").mapInArrow(learn, "at long, value double, weight double").groupBy("at").agg((F.sum("value") / F.sum("weight")).alias("value")).toArrow().sort_by("at")
-        flat = means.column("value").to_numpy().astype(np.float32)
-        cuts = np.cumsum([m.size for m in model])[:-1]
-        model = Model(*(part.reshape(m.shape) for part, m in zip(np.split(flat, cuts), model, strict=True)))
-    return model
+    shares = counts.shares()
+    model = Model.initial(shares)
+    if not counts.texts:
+        return model
+
+    texts = texts.select("text")
+    trainer = Trainer(model, shares)
+    sample = texts if counts.tokens <= SAMPLE else texts.sample(SAMPLE / counts.tokens, seed=7)
+    for batch in sample.toArrow().combine_chunks().to_batches():
+        trainer.learn_texts(batch, counts)
+    start = texts.sparkSession.sparkContext.broadcast(trainer.model.with_classes(shares))
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trainer = Trainer(start.value, shares)
+        for batch in batches:
+            trainer.learn_texts(batch, counts)
+        at = np.flatnonzero(trainer.seen)
+        values = trainer.model.rows[at].astype(float) * trainer.seen[at, None]
+        yield pa.record_batch([pa.array(at), pa.array(trainer.seen[at]), *map(pa.array, values.T.copy())], ["at", "n", *columns])
+
+    columns = [f"v{i}" for i in range(WIDTH)]
+    learned = texts.mapInArrow(learn, ", ".join(["at long", "n long", *(f"{c} double" for c in columns)]))
+    means = learned.groupBy("at").agg(*((F.sum(c) / F.sum("n")).cast("float").alias(c) for c in columns)).toArrow()
+    rows = start.value.rows.copy()
+    rows[means.column("at").to_numpy()] = np.stack([means.column(c).to_numpy() for c in columns], axis=1)
+    return Model(start.value.group, rows)
 
 
 def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
@@ -251,27 +305,25 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, model = shared.value
-        scorer = model.scorer()
         norm = np.log10(counts.tokens + 0.5 * (counts.distinct + 1))
-        in_class = np.zeros(CLASSES)
-        in_class[COMMON:END] = np.log10(counts.class_tokens + 0.5 * (counts.class_words + 1))
+        known = len(counts.frequent)
+        log_counts = np.concatenate((np.log10(counts.frequent_counts + 0.5), np.zeros(ENDINGS)))
+        in_ending = np.concatenate((log_counts[:known], np.log10(counts.rare_tokens + 0.5 * (counts.rare_words + 1))))
         for batch in batches:
             for part in words.slices(batch):
                 hashes, endings, first = _texts_words(part.column("text"))
-                own = counts.classes(hashes, endings)
-                n = counts.lookup(hashes)
-                log_n = np.where(n > 0, np.log10(n + 0.5), 0.0)
+                own = counts.units(hashes, endings)
+                log_n = log_counts[own]
                 by_text = lambda values: np.diff(np.concatenate(([0], np.cumsum(values)))[first])
-                classes, context = counts.with_ends(own, first)
-                log_class = np.concatenate(([0], np.cumsum(scorer.log10_probabilities(context, classes))))
-                ends = first + np.arange(len(first))
+                sequence, token = counts.with_ends(own, first)
+                log_unit = np.concatenate(([0], np.cumsum(model.log10_probabilities(sequence)[token[CONTEXT:]])))
                 tokens = np.diff(first) + 1
                 base = by_text(log_n) + np.log10(counts.texts + 0.5) - tokens * norm
-                full = np.diff(log_class[ends]) + by_text(np.where(own < COMMON, 0.0, log_n - in_class[own]))
-                rare = np.flatnonzero(n == 0)
+                full = np.diff(log_unit[first + np.arange(len(first))]) + by_text(log_n - in_ending[own])
+                rare = np.flatnonzero(own >= known)
                 lists = pa.ListArray.from_arrays(np.searchsorted(rare, first).astype(np.int32), pa.array(hashes[rare].astype(np.int64)))
                 yield pa.record_batch(
-                    [part.column("doc_id"), part.column("row"), pa.array(tokens), pa.array(by_text(n > 0).astype(np.int64) + bool(counts.texts)), pa.array(base), pa.array(full), lists],
+                    [part.column("doc_id"), part.column("row"), pa.array(tokens), pa.array(by_text(own < known).astype(np.int64) + bool(counts.texts)), pa.array(base), pa.array(full), lists],
                     ["doc_id", "row", "n_tokens", "n_known", "base_score", "score", "rare"],
                 )
 

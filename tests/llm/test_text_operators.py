@@ -128,9 +128,25 @@ def test_language_model_is_normalised_and_better_than_counts(spark):
     for r in scores.itertuples():
         tokens = [*rows[r.doc_id][1].split(), "\n"]
         assert r.base_score == pytest.approx(sum(np.log10((counts[w] + 0.5) / (total + 0.5 * (distinct + 1))) for w in tokens))
-    classes = np.arange(language_model.CLASSES)
-    scorer = language_model.Model.initial(np.full(len(classes), 1 / len(classes))).scorer()
-    assert (10 ** scorer.log10_probabilities(np.tile([3, 1, 4, 1], (len(classes), 1)), classes)).sum() == pytest.approx(1, abs=1e-4)
+    shares = random.dirichlet(np.ones(90))
+    model = language_model.Model.initial(shares)
+    model.rows[90:180] += random.normal(0, 1, (90, language_model.WIDTH))
+    model = model.with_classes(shares)
+    following = [model.log10_probabilities(np.array([3, 1, 4, 1, unit]))[0] for unit in range(90)]
+    assert (10 ** np.array(following)).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_language_model_knows_which_word_follows_which(spark):
+    random = np.random.default_rng(8)
+    pairs = [(f"{a}{b}x{i % 7}", f"{b}{a}y{i % 5}") for i, (a, b) in enumerate((a, b) for a in VOCABULARY[:16] for b in VOCABULARY[16:26])]
+    chosen = [random.integers(0, len(pairs), 40) for _ in range(420)]
+    texts = [" ".join(w for i in some for w in pairs[i]) for some in chosen]
+    mixed = [" ".join(w for i, j in zip(some, np.roll(some, 7)) for w in (pairs[i][0], pairs[j][1])) for some in chosen[400:]]
+    training = spark.createDataFrame([(t,) for t in texts[:400]], "text string")
+    held_out = spark.createDataFrame(list(enumerate(texts[400:] + mixed)), "doc_id long, text string")
+    score = {r.doc_id: r.score for r in language_model.score_texts(held_out, training).collect()}
+    # Classes of words could tell the 160 second words apart only in part.
+    assert all(score[i] - score[i + 20] > 40 * np.log10(64) for i in range(20))
 
 
 def test_quality_and_toxicity_on_held_out_documents(spark, labelled):
