@@ -128,14 +128,16 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, most: int = EXAMPLES
                 yield pa.record_batch([pa.array(distinct.astype(np.int64)), pa.array(np.bincount(where, minlength=len(distinct))), pa.array(toxic)], ["term", "n", "toxic"])
 
     sample = labelled_sample(documents, labels, "toxic", most)
-    total = sample.agg(F.count("*").alias("n"), F.coalesce(F.sum("label"), F.lit(0)).alias("toxic")).first()
+    # Terms are chosen from distinct texts: copies of one text would make its words, or all others, look telling.
+    distinct = sample.groupBy("text").agg(F.max("label").alias("label"), F.count("*").alias("rows"), F.sum("label").alias("toxic_rows"))
+    sums = {"toxic": "label", "rows": "rows", "toxic_rows": "toxic_rows"}
+    total = distinct.agg(F.count("*").alias("n"), *(F.coalesce(F.sum(c), F.lit(0)).alias(name) for name, c in sums.items())).first()
     if not 0 < total.toxic < total.n:
-        return ExampleIndex(np.empty(0, np.uint64), [(i, total.toxic and 1, ()) for i in range(total.n)])
+        return ExampleIndex(np.empty(0, np.uint64), [(i, int(i < total.toxic_rows), ()) for i in range(total.rows)])
     share = F.col("n") / total.n
     spread = F.sqrt(share * (1 - share + 1e-9) * (1 / total.toxic + 1 / (total.n - total.toxic)))
     apart = (F.col("toxic") / total.toxic - (F.col("n") - F.col("toxic")) / (total.n - total.toxic)) / spread
-    # Copies of one text would make all its words look telling.
-    counted = sample.dropDuplicates(["text"]).mapInArrow(count, "term long, n long, toxic long").groupBy("term").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
+    counted = distinct.select("text", "label").mapInArrow(count, "term long, n long, toxic long").groupBy("term").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
     chosen = counted.where("n >= 5").withColumn("apart", F.abs(apart)).where(F.col("apart") >= max(DEVIATIONS, CORRELATION * total.n**0.5)).orderBy(F.desc("apart"), "term").limit(TERMS)
     terms = np.sort(np.array([r.term for r in chosen.select("term").collect()], np.int64).astype(np.uint64))
 

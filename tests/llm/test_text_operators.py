@@ -158,6 +158,14 @@ def test_quality_and_toxicity_on_held_out_documents(spark, labelled):
     assert all((r.score >= 0.3) == r.toxic for r in toxic)
 
 
+def test_copies_of_a_text_do_not_change_the_terms_of_toxicity(spark, labelled):
+    copies = spark.range(1000, 1600).selectExpr("id AS doc_id", "'one clean text' AS text", "0 AS toxic")
+    one = labelled.select("doc_id", "text", "toxic").union(copies.limit(1))
+    many = labelled.select("doc_id", "text", "toxic").union(copies)
+    terms = [toxicity.learn_toxicity(d, d).terms.tolist() for d in (one, many)]
+    assert terms[0] and terms[0] == terms[1]
+
+
 def test_attention_gradients_match_differences():
     random = np.random.default_rng(5)
     features, begins, labels = random.random((9, quality.N_FEATURES)), np.array([0, 2, 3, 9]), np.array([1.0, 0.0, 1.0])
