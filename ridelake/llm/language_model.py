@@ -64,6 +64,11 @@ class Counts(NamedTuple):
     def end(self) -> int:
         return len(self.frequent) + ENDINGS
 
+    @property
+    def passes(self) -> int:
+        """How often training goes through every text: a small corpus needs more than once."""
+        return max(1, min(50, SAMPLE // max(1, self.tokens)))
+
     def units(self, hashes: np.ndarray, endings: np.ndarray) -> np.ndarray:
         if not len(self.frequent):
             return endings
@@ -245,7 +250,7 @@ class Trainer:
         for part in words.slices(batch):
             hashes, endings, first = _texts_words(part.column("text"))
             sequence, token = counts.with_ends(counts.units(hashes, endings), first)
-            for _ in range(max(1, min(50, 300_000 // len(sequence)))):
+            for _ in range(counts.passes):
                 self.learn(sequence, token)
             self.count(sequence, token)
 

@@ -149,6 +149,16 @@ def test_language_model_knows_which_word_follows_which(spark):
     assert all(score[i] - score[i + 20] > 40 * np.log10(64) for i in range(20))
 
 
+def test_language_model_goes_through_all_texts_equally_often(monkeypatch):
+    none = np.zeros(language_model.ENDINGS)
+    counts = language_model.Counts(300_000, 2, 2, np.empty(0, np.uint64), np.empty(0, np.int64), none, none)
+    trainer = language_model.Trainer(language_model.Model.initial(counts.shares()), counts.shares())
+    learned = Counter()
+    monkeypatch.setattr(trainer, "learn", lambda sequence, token: learned.update([int(token.sum())]))
+    trainer.learn_texts(pa.record_batch([pa.array(["long " * 900_000, "a short text"])], ["text"]), counts)
+    assert learned == {900_001: 3, 4: 3}
+
+
 def test_quality_and_toxicity_on_held_out_documents(spark, labelled):
     known, held = labelled.where("doc_id < 110"), labelled.where("doc_id >= 110")
     model, index = quality.learn_quality(labelled, known), toxicity.learn_toxicity(labelled, known)
