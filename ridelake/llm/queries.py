@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from ridelake.llm import benchmark_passages, language, language_model, ngram_join, packing, personal_data, quality, toxicity, url_rules
+from ridelake.llm import (
+    benchmark_passages, language, language_model, ngram_join, packing, personal_data, phrases, quality, repeats, toxicity, url_rules,
+)
 
 #: URL rules: what to do, host, path.
 URL_RULES = [
@@ -90,3 +92,15 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents that hold a benchmark passage, with the passage's place and its edits."""
     return benchmark_passages.find_benchmark_passages(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of each language, among phrases with at least 30 occurrences."""
+    return phrases.collocations(_table(spark, tables_dir, "documents"), least=30, most=2000)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document repeats 400 bytes or more of the corpus, and a digest of what is left without that."""
+    found = repeats.remove_repeats(_table(spark, tables_dir, "documents"), length=400)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
