@@ -32,6 +32,8 @@ LEAD = 32
 CHUNK = 1 << 20
 #: Bundles in a bucket.
 BUCKET_BUNDLES = 20_000
+#: Hashes that one task compares across buckets.
+PART_HASHES = 1 << 20
 
 _BUNDLES = "key long, start long, starts int, lead long, body long, again boolean"
 
@@ -111,8 +113,8 @@ def _cut_bundles(length: int) -> Callable:
     return run
 
 
-def _compare_bucket(length: int) -> Callable:
-    """Spans of single bundles that other suffixes of the bucket repeat; the hashes of suffixes whose lead is spread."""
+def _compare_bucket(length: int, parts: int) -> Callable:
+    """Spans of single bundles that other suffixes of the bucket repeat; the suffixes whose lead is spread, by parts of their hashes."""
     def run(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         key, start, single, spread = (table[c].to_numpy() for c in ("key", "start", "single", "spread"))
@@ -142,11 +144,34 @@ def _compare_bucket(length: int) -> Callable:
         distinct = order[np.concatenate([[True], ~same])] if len(order) else order
         open_ones = distinct[spread[bundle[distinct]]]
         asks = single[bundle[open_ones]] & ~repeated[open_ones]
-        no_code = pa.nulls(len(first), pa.int64())
-        return pa.concat_tables([
-            pa.table({"key": key[bundle[first]], "start": place[first], "end": last, "code": no_code}),
-            pa.table({"key": pa.array(key[bundle[open_ones]], mask=~asks), "start": place[open_ones],
-                      "end": place[open_ones] + length, "code": suffix[open_ones].view(np.int64)})])
+        codes = suffix[open_ones]
+        cuts = np.searchsorted(codes, np.array([k * 2**64 // parts for k in range(parts)], np.uint64)).tolist() + [len(codes)]
+        packed = [codes, np.where(asks, key[bundle[open_ones]], 0), np.where(asks, place[open_ones], -1)]
+        rows = [[k, *(x[i:j].tobytes() for x in packed)] for k, (i, j) in enumerate(zip(cuts, cuts[1:])) if i < j]
+        spans = pa.table({"key": key[bundle[first]], "start": place[first], "end": last})
+        return pa.concat_tables([spans, pa.Table.from_pylist([dict(zip(_PACKED.names, r)) for r in rows], _PACKED)], promote_options="default")
+
+    return run
+
+
+_PACKED = pa.schema([("part", pa.int32()), ("codes", pa.binary()), ("keys", pa.binary()), ("starts", pa.binary())])
+
+
+def _compare_across(length: int) -> Callable:
+    """Spans of suffixes that a suffix of another bucket repeats."""
+    def run(table: pa.Table) -> pa.Table:
+        code, key, start = (np.frombuffer(b"".join(table[c].to_pylist()), kind) for c, kind in (("codes", "<u8"), ("keys", "<i8"), ("starts", "<i8")))
+        order = np.argsort(code)
+        same = code[order[1:]] == code[order[:-1]]
+        repeated = np.zeros(len(code), bool)
+        repeated[order[1:][same]] = repeated[order[:-1][same]] = True
+        found = np.flatnonzero(repeated & (start >= 0))
+        found = found[np.lexsort((start[found], key[found]))]
+        key, start = key[found], start[found]
+        new = np.ones(len(found), bool)
+        new[1:] = (key[1:] != key[:-1]) | (start[1:] > start[:-1] + length)
+        last = np.append(new[1:], True) if len(new) else new
+        return pa.table({"key": key[new], "start": start[new], "end": start[last] + length})
 
     return run
 
@@ -167,14 +192,15 @@ def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     wanted = dealt.groupBy("key").agg(F.collect_list(F.struct(
         "start", "starts", "bucket", "single", F.coalesce("is_spread", F.lit(False)).alias("spread"))).alias("wanted"))
     cut = texts.join(wanted, "key").mapInArrow(_cut_bundles(length), "key long, text binary, start long, bucket int, single boolean, spread boolean")
-    compared = stored(cut.groupBy("bucket").applyInArrow(_compare_bucket(length), "key long, start long, end long, code long"))
-    across = compared.where("code IS NOT NULL")
-    again = across.groupBy("code").agg(F.count("*").alias("n")).where("n > 1").select("code")
+    hashes = dealt.where("is_spread").agg(F.sum("starts")).first()[0] or 0
+    compared = stored(cut.groupBy("bucket").applyInArrow(
+        _compare_bucket(length, 1 + hashes // PART_HASHES), "key long, start long, end long, part int, codes binary, keys binary, starts binary"))
+    across = compared.where("part IS NOT NULL").groupBy("part").applyInArrow(_compare_across(length), "key long, start long, end long")
     entire = bundles.join(bodies.where("n > 1").select("lead", "body"), ["lead", "body"])
     spans = [
         entire.select("key", "start", (F.col("start") + F.col("starts") + length - 1).alias("end")),
-        compared.where("code IS NULL").select("key", "start", "end"),
-        across.where("key IS NOT NULL").join(again, "code").select("key", "start", "end"),
+        compared.where("part IS NULL").select("key", "start", "end"),
+        across,
     ]
     return spans[0].unionByName(spans[1]).unionByName(spans[2])
 

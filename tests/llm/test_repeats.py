@@ -27,6 +27,7 @@ def test_equals_plain_search(spark, monkeypatch, length, chunk, bucket):
     """Small chunks and buckets cut texts and spread common leads over many tasks."""
     monkeypatch.setattr(repeats, "CHUNK", chunk)
     monkeypatch.setattr(repeats, "BUCKET_BUNDLES", bucket)
+    monkeypatch.setattr(repeats, "PART_HASHES", 50 * bucket)
     random = np.random.default_rng(length + chunk)
     made = lambda n: "".join(random.choice(list("abcdé \n"), n))
     common, licence = made(3 * length), made(length + 5)
