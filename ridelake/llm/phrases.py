@@ -1,10 +1,10 @@
 """Collocations of each language: phrases of two to four words that occur together far more often than apart.
 
 The texts are read in shards. Each shard holds an FM-index over word ids, whose intervals are extended word by word to
-list the shard's phrases with their counts; the counts are then summed across shards. A phrase can only be frequent if
-all its words are, and then all its pairs of words. So frequent words are counted first, then pairs of them, and only
-phrases made of frequent pairs are counted by their text. What is frequent travels between these passes as a bitmap of
-hashes of fixed size. A hash that is set by chance lets a rare phrase through to the exact count, where it is dropped.
+list the shard's phrases with their counts; the counts are then summed across shards. Most phrases are rare, so they
+are counted by short hashes first: the words, then the phrases made of frequent words. Only phrases with a frequent hash
+are counted by their text. What is frequent travels between these passes as a bitmap of hashes of fixed size. A hash
+that is frequent by chance lets a rare phrase through to the exact count, where it is dropped.
 """
 
 from __future__ import annotations
@@ -28,12 +28,13 @@ LONGEST = 4
 SHARD_WORDS = 2_000_000
 #: Size of a bitmap of hashes: 2^27 bits, 16 MB.
 BITS = 27
+#: Bytes of a hash that are counted.
+CODE_BYTES = 5
 
 #: A phrase ends at these; they become BORDER.
 _PHRASE_ENDS = b".,;:!?\n\x0b\x0c\r"
 _BORDER = b"."
 _TO_BORDER = bytes.maketrans(_PHRASE_ENDS, _BORDER * len(_PHRASE_ENDS))
-_SEED = 42
 
 
 def _tokens(text: str) -> list[bytes]:
@@ -48,24 +49,41 @@ def _texts(batches) -> Iterator[tuple[str, str]]:
                 yield lang.as_py(), text.as_py()
 
 
-def _count_words(batches) -> Iterator[pa.RecordBatch]:
-    """Rows of lang, phrase and n: each word, and null for all words together."""
-    counts: dict[str, Counter] = {}
+def _word_code(lang: str, word: bytes) -> int:
+    return xxhash.xxh64_intdigest(lang.encode() + b"\t" + word)
 
-    def rows():
-        for lang, own in counts.items():
-            own.pop(_BORDER, None)
-            yield pa.record_batch({
-                "lang": pa.array([lang] * (len(own) + 1), pa.string()),
-                "phrase": pa.array([*own, None], pa.binary()).cast(pa.string()),
-                "n": pa.array([*own.values(), own.total()], pa.int64())})
-        counts.clear()
 
-    for lang, text in _texts(batches):
-        counts.setdefault(lang, Counter()).update(_tokens(text))
-        if sum(map(len, counts.values())) > SHARD_WORDS:
-            yield from rows()
-    yield from rows()
+def _by_bucket(codes: np.ndarray, counts: np.ndarray, buckets: int, least: int) -> pa.RecordBatch:
+    """Hashes and counts, packed by ranges of the hash. A count above `least` counts as `least`, which is enough."""
+    order = np.argsort(codes)
+    codes, counts = codes[order], np.minimum(counts[order], least).astype(np.min_scalar_type(least))
+    cuts = np.searchsorted(codes >> np.uint64(64 - BITS), np.arange(buckets + 1) * ((1 << BITS) // buckets))
+    packed = np.ascontiguousarray(codes.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :CODE_BYTES])
+    parts = [(b, packed[i:j].tobytes(), counts[i:j].tobytes()) for b, (i, j) in enumerate(zip(cuts, cuts[1:])) if i < j]
+    return pa.RecordBatch.from_pylist([dict(zip(_PACKED.names, p)) for p in parts], _PACKED)
+
+
+_PACKED = pa.schema([("bucket", pa.int32()), ("codes", pa.binary()), ("counts", pa.binary())])
+
+
+def _count_words(buckets: int, least: int) -> Callable:
+    """The hashes of the words and their counts."""
+    def run(batches):
+        counts: dict[str, Counter] = {}
+
+        def packed():
+            codes = [_word_code(lang, word) for lang, own in counts.items() for word in own]
+            found = [n for own in counts.values() for n in own.values()]
+            counts.clear()
+            return _by_bucket(np.array(codes, np.uint64), np.array(found, np.int64), buckets, least)
+
+        for lang, text in _texts(batches):
+            counts.setdefault(lang, Counter()).update(_tokens(text))
+            if sum(map(len, counts.values())) > SHARD_WORDS // 2:
+                yield packed()
+        yield packed()
+
+    return run
 
 
 def _is_set(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -78,10 +96,10 @@ class _WordIds(dict):
 
     def __init__(self, lang: str, frequent: np.ndarray, words: list[bytes], hashes: list[int]):
         super().__init__({_BORDER: 0})
-        self.start, self.frequent, self.words, self.hashes = f"{lang}\t".encode(), frequent, words, hashes
+        self.lang, self.frequent, self.words, self.hashes = lang, frequent, words, hashes
 
     def __missing__(self, word: bytes) -> int:
-        code = xxhash.xxh64_intdigest(self.start + word, _SEED)
+        code = _word_code(self.lang, word)
         place = code >> (64 - BITS)
         found = 0
         if self.frequent[place >> 3] >> (place & 7) & 1:
@@ -142,99 +160,102 @@ class PhraseIndex:
         return [self.ids[start + k] for k in range(self.length)]
 
 
-def _shards(batches, frequent: Broadcast) -> Iterator[tuple[PhraseIndex, list[bytes], np.ndarray, np.ndarray]]:
-    """An index of each shard, with the words, their hashes and their languages by id."""
+def _shards(batches, frequent: Broadcast) -> Iterator[tuple[PhraseIndex, list[bytes], np.ndarray, np.ndarray, Counter]]:
+    """An index of each shard, with the words, their hashes and their languages by id, and each language's number of words."""
     def closed():
         index = PhraseIndex(np.concatenate(texts))
         langs = np.zeros(len(words), np.int64)
         for i, table in enumerate(tables.values()):
             langs[[k for k in table.values() if k]] = i
-        return index, words, np.array(hashes, np.uint64), np.array(list(tables), object)[langs]
+        return index, words, np.array(hashes, np.uint64), np.array(list(tables), object)[langs], total
 
-    tables, words, hashes, texts, size = {}, [b""], [0], [], 0
+    tables, words, hashes, texts, size, total = {}, [b""], [0], [], 0, Counter()
     for lang, text in _texts(batches):
         if lang not in tables:
             tables[lang] = _WordIds(lang, frequent.value, words, hashes)
         tokens = _tokens(text)
         texts += [np.fromiter(map(tables[lang].__getitem__, tokens), np.int32, len(tokens)), np.zeros(1, np.int32)]
         size += len(tokens)
+        total[lang] += len(tokens) - tokens.count(_BORDER)
         if size >= SHARD_WORDS:
             yield closed()
-            tables, words, hashes, texts, size = {}, [b""], [0], [], 0
+            tables, words, hashes, texts, size, total = {}, [b""], [0], [], 0, Counter()
     if texts:
         yield closed()
 
 
-def _pair_hashes(index: PhraseIndex, hashes: np.ndarray) -> np.ndarray:
-    first, second = index.words()
-    return mix(hashes[first] + mix(hashes[second]))
+def _codes(index: PhraseIndex, hashes: np.ndarray) -> np.ndarray:
+    """A hash of each phrase of the index's level; a word has its own."""
+    *before, last = index.words()
+    codes = hashes[last]
+    for word in reversed(before):
+        codes = mix(hashes[word] + mix(codes))
+    return codes
 
 
-def _count_pairs(frequent: Broadcast, buckets: int) -> Callable:
-    """For each shard and bucket of hashes, the hashes of its pairs of words and their counts."""
+def _count_codes(frequent: Broadcast, buckets: int, least: int) -> Callable:
+    """The hashes and counts of each shard's phrases of two words and more."""
     def run(batches):
-        for index, _, hashes, _ in _shards(batches, frequent):
-            index.extend()
-            codes = _pair_hashes(index, hashes)
-            order = np.argsort(codes)
-            codes, counts = codes[order], index.count[order].astype("<u4")
-            cuts = np.searchsorted(codes >> np.uint64(64 - BITS), np.arange(buckets + 1) * ((1 << BITS) // buckets))
-            parts = [(b, codes[i:j].tobytes(), counts[i:j].tobytes()) for b, (i, j) in enumerate(zip(cuts, cuts[1:])) if i < j]
-            yield pa.RecordBatch.from_pylist([dict(zip(("bucket", "codes", "counts"), p)) for p in parts], _PAIRS)
+        for index, _, hashes, _, _ in _shards(batches, frequent):
+            while index.length < LONGEST:
+                index.extend()
+                yield _by_bucket(_codes(index, hashes), index.count, buckets, least)
 
     return run
 
 
-_PAIRS = pa.schema([("bucket", pa.int32()), ("codes", pa.binary()), ("counts", pa.binary())])
-
-
-def _sum_pairs(least: int) -> Callable:
-    """The hashes of a bucket that all shards together have seen often enough."""
+def _sum_codes(least: int) -> Callable:
+    """The places in the bitmap of the hashes that all shards together have seen often enough."""
     def run(table: pa.Table) -> pa.Table:
-        codes = np.frombuffer(b"".join(table["codes"].to_pylist()), "<u8")
-        counts = np.frombuffer(b"".join(table["counts"].to_pylist()), "<u4")
+        packed = np.frombuffer(b"".join(table["codes"].to_pylist()), np.uint8).reshape(-1, CODE_BYTES)
+        codes = np.zeros((len(packed), 8), np.uint8)
+        codes[:, :CODE_BYTES] = packed
+        codes = codes.view(">u8").ravel().astype(np.uint64)
+        counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.min_scalar_type(least))
         order = np.argsort(codes)
         codes, counts = codes[order], counts[order].astype(np.int64)
         first = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]]))
         frequent = codes[first][np.add.reduceat(counts, first) >= least]
-        return pa.table({"code": pa.array(frequent.view(np.int64))})
+        return pa.table({"place": pa.array(np.unique(frequent >> np.uint64(64 - BITS)).astype(np.int64))})
 
     return run
 
 
-def _bitmap(codes: DataFrame) -> Broadcast:
-    """A broadcast bitmap of BITS with the first bits of each hash set. It is put together from 64 segments."""
+def _frequent(counted: DataFrame, least: int) -> Broadcast:
+    """A broadcast bitmap of BITS, set where a frequent hash begins so. It is put together from 64 segments."""
+    size = 1 << (BITS - 6)
+
     def segment(table: pa.Table) -> pa.Table:
-        place = table["code"].to_numpy().view(np.uint64) >> np.uint64(64 - BITS)
-        start = int(place[0]) >> (BITS - 6) << (BITS - 6)
-        bits = np.zeros(1 << (BITS - 6), bool)
-        bits[place - np.uint64(start)] = True
-        return pa.table({"start": pa.array([start >> 3]), "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()])})
+        place = table["place"].to_numpy()
+        start = int(place[0]) // size * size
+        bits = np.zeros(size, bool)
+        bits[place - start] = True
+        return pa.table({"start": pa.array([start // 8]), "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()])})
 
-    places = codes.select(F.shiftleft(F.shiftrightunsigned("code", 64 - BITS), 64 - BITS).alias("code")).distinct()
+    places = counted.groupBy("bucket").applyInArrow(_sum_codes(least), "place long")
     bitmap = np.zeros(1 << (BITS - 3), np.uint8)
-    for row in places.groupBy(F.shiftrightunsigned("code", 58)).applyInArrow(segment, "start long, bits binary").toLocalIterator():
+    for row in places.groupBy(F.floor(F.col("place") / size)).applyInArrow(segment, "start long, bits binary").collect():
         bitmap[row.start:row.start + len(row.bits)] = np.frombuffer(row.bits, np.uint8)
-    return codes.sparkSession.sparkContext.broadcast(bitmap)
+    return counted.sparkSession.sparkContext.broadcast(bitmap)
 
 
-def _count_phrases(frequent: Broadcast, pairs: Broadcast) -> Callable:
-    """Rows of lang, phrase and n for each shard: phrases of two words and more in which every pair is frequent."""
+def _count_phrases(words: Broadcast, phrases: Broadcast) -> Callable:
+    """Rows of lang, phrase and n for each shard: phrases whose hash is frequent, and null for all words together."""
     def run(batches):
-        for index, words, hashes, langs in _shards(batches, frequent):
-            texts, langs = pa.array(words, pa.binary()), pa.array(langs, pa.string())
-            while index.length < LONGEST:
-                index.extend()
-                if index.length == 2:
-                    chosen = _is_set(pairs.value, _pair_hashes(index, hashes))
-                    index.keep(chosen)
-                else:
-                    chosen = np.ones(len(index.first), bool)
+        for index, texts, hashes, langs, total in _shards(batches, words):
+            yield pa.record_batch({"lang": pa.array(total.keys(), pa.string()), "phrase": pa.nulls(len(total), pa.string()), "n": pa.array(total.values(), pa.int64())})
+            texts, langs = pa.array(texts, pa.binary()), pa.array(langs, pa.string())
+            while True:
+                chosen = _is_set((words if index.length == 1 else phrases).value, _codes(index, hashes))
                 ids = [w[chosen] for w in index.words()]
                 for i in range(0, len(ids[0]), 100_000):
                     part = [pa.array(w[i:i + 100_000]) for w in ids]
                     phrase = pc.binary_join_element_wise(*[texts.take(w) for w in part], b" ").cast(pa.string())
                     yield pa.record_batch({"lang": langs.take(part[0]), "phrase": phrase, "n": pa.array(index.count[chosen][i:i + 100_000])})
+                if index.length == LONGEST:
+                    break
+                index.keep(chosen)  # a longer phrase is no more frequent than its parts
+                index.extend()
 
     return run
 
@@ -247,15 +268,12 @@ def frequent_phrases(documents: DataFrame, least: int = 30) -> DataFrame:
     counts as "und"; null and empty texts have no words. An empty table gives no rows.
     """
     texts = documents.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
-    counted = "lang string, phrase string, n long"
-    summed = lambda rows: rows.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | F.col("phrase").isNull())
-    words = stored(summed(texts.mapInArrow(_count_words, counted)))
-    named = words.where("phrase IS NOT NULL").select(F.xxhash64(F.concat_ws("\t", "lang", "phrase")).alias("code"))
-    frequent = _bitmap(named)
     buckets = 1 << min(BITS, (buckets_for(documents, 1) - 1).bit_length())
-    parts = texts.mapInArrow(_count_pairs(frequent, buckets), "bucket int, codes binary, counts binary")
-    pairs = _bitmap(parts.groupBy("bucket").applyInArrow(_sum_pairs(least), "code long"))
-    return words.unionByName(stored(summed(texts.mapInArrow(_count_phrases(frequent, pairs), counted))))
+    packed = "bucket int, codes binary, counts binary"
+    words = _frequent(texts.mapInArrow(_count_words(buckets, least), packed), least)
+    phrases = _frequent(texts.mapInArrow(_count_codes(words, buckets, least), packed), least)
+    counted = texts.mapInArrow(_count_phrases(words, phrases), "lang string, phrase string, n long").groupBy("lang", "phrase")
+    return stored(counted.agg(F.sum("n").alias("n")).where((F.col("n") >= least) | F.col("phrase").isNull()))
 
 
 def collocations(documents: DataFrame, least: int = 30, most: int = 2000) -> DataFrame:
