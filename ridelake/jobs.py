@@ -26,10 +26,11 @@ from ridelake.operators import (
     marts,
     models,
     network,
+    occupancy,
     trends,
 )
 from ridelake.operators.cleaning import add_dropoff_zone
-from ridelake.plans import freshness, pipeline
+from ridelake.plans import freshness, history, pipeline, summaries
 from ridelake.sources import files, readers
 from ridelake.sources.layers import (
     Lake,
@@ -37,7 +38,6 @@ from ridelake.sources.layers import (
     mart_is_current,
     read_mart,
     read_processed,
-    write_mart,
 )
 from ridelake.streaming import ingest_monitor, trips as trip_streams
 
@@ -103,12 +103,11 @@ def _processed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _mart(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A stored mart, rebuilt first when a processed period is newer than it."""
-    lk = _lake(spark, tables_dir)
-    trips = _processed(spark, tables_dir)
+    """A stored mart; when a processed period is newer, all marts are rebuilt first, from one scan of that period."""
+    lk = _ensure_processed(spark, tables_dir)
     with _lock(lk.root):
         if not mart_is_current(spark, lk.output, name, lk.processed):
-            write_mart(marts.MART_BUILDERS[name](trips), lk.output, name, marts.MART_ORDER[name])
+            summaries.refresh_marts(spark, lk)
     return read_mart(spark, lk.output, name)
 
 
@@ -195,19 +194,34 @@ def pending_periods(spark, tables_dir, force=False):
 
 
 def resume_stopped_periods(spark, tables_dir):
-    """Months whose processing stopped part-way, rebuilt from raw."""
-    lk = _lake(spark, tables_dir)
+    """Months whose processing stopped part-way, rebuilt from raw in the layer of the whole history.
+
+    The listing names months of the older extract too, which the reports don't cover.
+    """
+    lk = _lake(spark, tables_dir).history
     with _lock(lk.root):
-        raw = unify_trip_schemas(spark, tables_dir)  # the older extract holds the first year
-        return pipeline.resume_stopped_periods(spark, _listing(spark, tables_dir), raw,
+        return pipeline.resume_stopped_periods(spark, _listing(spark, tables_dir), unify_trip_schemas(spark, tables_dir),
                                                _zones(spark, tables_dir), lk.processed)
 
 
+def reprocess_stale_periods(spark, tables_dir):
+    """Months whose raw file is newer than their processed output, redone in the layer of the whole history."""
+    lk = _lake(spark, tables_dir).history
+    with _lock(lk.root):
+        return history.reprocess_stale_periods(spark, _listing(spark, tables_dir), unify_trip_schemas(spark, tables_dir),
+                                               _zones(spark, tables_dir), lk)
+
+
+def removable_objects(spark, tables_dir):
+    """Objects of the lake that readers must not use: leftovers of stopped writes and superseded mart files."""
+    return lake.removable_objects(_listing(spark, tables_dir))
+
+
 def refresh_marts(spark, tables_dir):
     """Rebuild and replace the four marts from every processed month."""
     lk = _ensure_processed(spark, tables_dir)
     with _lock(lk.root):
-        return pipeline.refresh_marts(spark, lk.processed, lk.output)
+        return summaries.refresh_marts(spark, lk)
 
 
 def run_period(spark, tables_dir, year=DEFAULT_MONTH[0], month=DEFAULT_MONTH[1], force=False):
@@ -326,8 +340,32 @@ def platform_summary_table(spark, tables_dir):
     return dashboard.platform_summary_table(_mart(spark, tables_dir, "platform_by_year"))
 
 
+# Rides and cars at the same time.
+
+def trips_in_progress(spark, tables_dir):
+    """The most rides under way at once, per platform and day."""
+    return occupancy.trips_in_progress(_table(spark, tables_dir, "trip_records"))
+
+
+def cars_needed_by_zone(spark, tables_dir):
+    """Cars that each zone needs at the start of each day to serve its pickups."""
+    return occupancy.cars_needed_by_zone(_table(spark, tables_dir, "trip_records"))
+
+
+def demand_alerts_by_borough(spark, tables_dir):
+    """Days on which a borough has less than half or more than twice its usual trips."""
+    return trends.demand_alerts_by_borough(_processed(spark, tables_dir))
+
+
 # Load-log reports.
 
+def ingest_log_json_round_trip(spark, tables_dir):
+    """The load log, written as JSON Lines and read back, together with older logs kept as JSON arrays."""
+    lk = _lake(spark, tables_dir)
+    with _lock(lk.root):
+        return history.load_log_history(spark, _log(spark, tables_dir), _table(spark, tables_dir, "old_ingest_logs"), lk)
+
+
 def ingest_kpis(spark, tables_dir):
     """Attempts, successes, errors and gigabytes loaded."""
     found = files.exists(spark, readers.table_path(tables_dir, "ingest_log"))

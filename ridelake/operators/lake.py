@@ -26,7 +26,7 @@ def parse_keys(listing: DataFrame) -> DataFrame:
             .where(path.rlike(_KEY))
             .select(
                 path,
-                F.col("size_bytes"),
+                *[c for c in ("size_bytes", "modified_at") if c in listing.columns],
                 F.regexp_extract(path, _KEY, 1).alias("layer"),
                 F.regexp_extract(path, _KEY, 2).try_cast("int").alias("year"),
                 F.regexp_extract(path, _KEY, 3).try_cast("int").alias("month"),
@@ -81,6 +81,30 @@ def stopped_periods(listing: DataFrame) -> DataFrame:
     return data.join(done_periods(listing), ["year", "month"], "left_anti").orderBy("year", "month")
 
 
+def stale_periods(listing: DataFrame) -> DataFrame:
+    """Completed periods whose latest raw file is newer than their latest completion marker."""
+    latest = lambda of: F.max(F.when(of, F.col("modified_at")))
+    return (parse_keys(listing).groupBy("year", "month")
+            .agg(latest(_is_raw_file()).alias("raw_modified_at"), latest(_is_marker()).alias("processed_at"))
+            .where("raw_modified_at > processed_at"))
+
+
+def removable_objects(listing: DataFrame) -> DataFrame:
+    """Objects that lake readers must not use, with the reason; nothing is deleted.
+
+    ``leftover``: below a folder ``_temporary``, left by a stopped write. ``superseded``: an older file of a
+    mart, which has one current file, the latest (of equally old ones the last by name).
+    """
+    leftover = F.array_contains(F.split("path", "/"), "_temporary")
+    mart = F.regexp_extract("path", r"^output/([^/]+)/[^/]+\.parquet$", 1)
+    marked = listing.select("path", "size_bytes", "modified_at", leftover.alias("leftover"), mart.alias("mart"))
+    current = (marked.where("mart != '' AND NOT leftover").groupBy("mart")
+               .agg(F.max(F.struct("modified_at", "path"))["path"].alias("current")))
+    reason = F.when(F.col("leftover"), "leftover").when(F.col("path") != F.col("current"), "superseded")
+    return (marked.join(current, "mart", "left").select("path", reason.alias("reason"), "size_bytes")
+            .where("reason IS NOT NULL").orderBy("path"))
+
+
 def expected_periods(spark, first: tuple[int, int], last: tuple[int, int]) -> DataFrame:
     """Every month from ``first`` to ``last`` inclusive, generated by Spark."""
     lo, hi = first[0] * 12 + first[1] - 1, last[0] * 12 + last[1] - 1
@@ -218,3 +242,14 @@ VALID_PERIODS_SQL = """
 SELECT * FROM ingest_log
 WHERE year BETWEEN 2021 AND 2026 AND month BETWEEN 1 AND 12 AND year * 12 + month <= 2027 * 12 + 1
 """
+
+REMOVABLE_OBJECTS_SQL = """
+WITH marked AS (
+  SELECT path, size_bytes, list_contains(string_split(path, '/'), '_temporary') AS leftover,
+         row_number() OVER (PARTITION BY split_part(path, '/', 2), regexp_matches(path, '^output/[^/]+/[^/]+[.]parquet$')
+                            ORDER BY modified_at DESC, path DESC) AS age,
+         regexp_matches(path, '^output/[^/]+/[^/]+[.]parquet$') AS mart
+  FROM lake_objects)
+SELECT path, CASE WHEN leftover THEN 'leftover' ELSE 'superseded' END AS reason, size_bytes
+FROM marked WHERE leftover OR (mart AND age > 1)
+"""

@@ -252,6 +252,26 @@ def driver_pay_by_month(raw: DataFrame) -> DataFrame:
             .orderBy("year", "month", "platform"))
 
 
+def demand_alerts_by_borough(trips: DataFrame, weeks: int = 8) -> DataFrame:
+    """Days on which a borough has less than half or more than twice its usual trips.
+
+    ``usual`` is the mean of the same weekday in the ``weeks`` weeks before; earlier days aren't judged. Every
+    borough has every day from the first to the last pickup of all trips, so a day without trips is found too.
+    Trips without a borough are one group.
+    """
+    counts = trips.groupBy("pickup_borough", F.to_date("pickup_datetime").alias("day")).agg(F.count(F.lit(1)).alias("trips"))
+    first, last = trips.agg(F.min(F.to_date("pickup_datetime")), F.max(F.to_date("pickup_datetime"))).first()
+    days = F.sequence(F.lit(first), F.lit(last)) if first else F.array().cast("array<date>")
+    calendar = counts.select("pickup_borough").distinct().select(
+        "pickup_borough", F.explode(days).alias("day"), F.lit(0).cast("long").alias("trips"))
+    daily = counts.unionByName(calendar).groupBy("pickup_borough", "day").agg(F.sum("trips").alias("trips"))
+    before = Window.partitionBy("pickup_borough", F.weekday("day")).orderBy("day").rowsBetween(-weeks, -1)
+    judged = daily.select("*", F.sum("trips").over(before).alias("recent"), F.count("trips").over(before).alias("n")).where(F.col("n") == weeks)
+    unusual = (2 * weeks * F.col("trips") < F.col("recent")) | (weeks * F.col("trips") > 2 * F.col("recent"))
+    return (judged.where(unusual).select("pickup_borough", "day", "trips", (F.col("recent") / weeks).alias("usual"))
+            .orderBy("day", "pickup_borough"))
+
+
 # Reference SQL (DuckDB) over trip_records and zone_lookup.
 _CT = f"WITH clean_trips AS ({CLEAN_TRIPS_SQL})"
 _TWD = f"WITH twd AS ({TRIPS_WITH_DROPOFF_ZONE_SQL})"
@@ -397,3 +417,19 @@ SELECT year, month, CASE hvfhs_license_num WHEN 'HV0003' THEN 'Uber' WHEN 'HV000
        sum(pay) / sum(trip_miles) AS pay_per_mile
 FROM paid GROUP BY ALL
 """
+
+DEMAND_ALERTS_BY_BOROUGH_SQL = f"""{_CT}, counts AS (
+  SELECT pickup_borough, CAST(pickup_datetime AS DATE) AS day, count(*) AS trips FROM clean_trips GROUP BY ALL),
+calendar AS (
+  SELECT b.pickup_borough, CAST(d.day AS DATE) AS day FROM (SELECT DISTINCT pickup_borough FROM counts) b,
+    (SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS day FROM counts) d),
+daily AS (
+  SELECT k.pickup_borough, k.day, coalesce(c.trips, 0) AS trips
+  FROM calendar k LEFT JOIN counts c ON c.day = k.day AND c.pickup_borough IS NOT DISTINCT FROM k.pickup_borough),
+judged AS (
+  SELECT t.pickup_borough, t.day, t.trips, avg(b.trips) AS usual
+  FROM daily t JOIN daily b ON b.pickup_borough IS NOT DISTINCT FROM t.pickup_borough
+    AND t.day - b.day IN (7, 14, 21, 28, 35, 42, 49, 56)
+  GROUP BY ALL HAVING count(*) = 8)
+SELECT * FROM judged WHERE trips < usual / 2 OR trips > usual * 2
+"""

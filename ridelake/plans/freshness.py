@@ -26,9 +26,14 @@ def _rows_digest(df: DataFrame):
     return F.concat_ws(":", F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")))
 
 
+def catalogue_digest(zones: DataFrame) -> str:
+    """Changes with the zone catalogue."""
+    return zones.agg(_rows_digest(zones).alias("d")).first()["d"]
+
+
 def month_digests(raw: DataFrame, zones: DataFrame) -> Digests:
-    """A digest per month of raw trips, which also changes with the zone catalogue."""
-    catalogue = zones.agg(_rows_digest(zones).alias("d")).first()["d"]
+    """A digest per month of raw trips, which begins with their number and also changes with the zone catalogue."""
+    catalogue = catalogue_digest(zones)
     rows = raw.groupBy("year", "month").agg(_rows_digest(raw).alias("d")).collect()
     return {(r["year"], r["month"]): f"{r['d']}/{catalogue}" for r in rows}
 
@@ -73,7 +78,8 @@ def bring_up_to_date(spark: SparkSession, raw: DataFrame, zones: Callable[[], Da
     """Process the months that are new or whose source changed; returns them.
 
     ``sources`` are the paths that ``raw`` and ``zones`` are read from. ``force`` processes all months
-    again; ``periods`` limits the work to some. Months that are up to date keep their files.
+    again; ``periods`` limits the work to some. Months that are up to date keep their files. Months that
+    left the source are emptied.
     """
     seen, known = read_state(spark, lake)
     now = files.fingerprint(spark, sources)
@@ -84,9 +90,15 @@ def bring_up_to_date(spark: SparkSession, raw: DataFrame, zones: Callable[[], Da
     digests = month_digests(raw, catalogue)
     stale = [p for p in sorted(digests) if (force or p not in done or known.get(p) != digests[p])
              and (periods is None or p in periods)]
-    if stale:
-        clean_and_write(spark, raw, catalogue, lake.processed, stale)
+    gone = [] if periods is not None else sorted(set(known) - set(digests))
+    if stale or gone:
+        counts = {p: int(d.split(":")[0]) for p, d in digests.items()}
+        clean_and_write(spark, raw, catalogue, lake.processed, stale + gone, counts=counts)
     kept = {p: d for p, d in digests.items() if p in stale or known.get(p) == d}
+    whole = len(kept) == len(digests)
+    if periods is not None:  # months that left the source are still to be emptied
+        missing = {p: d for p, d in known.items() if p not in digests}
+        kept, whole = kept | missing, whole and not missing
     # Months left out for now make the next call look again.
-    write_state(spark, lake, now if len(kept) == len(digests) else "", kept)
+    write_state(spark, lake, now if whole else "", kept)
     return stale

@@ -22,19 +22,17 @@ from ridelake.operators.cleaning import CLEAN_TRIPS_SQL, clean_trips
 from ridelake.operators.marts import (
     BOROUGH_STATS_SQL,
     DEMAND_BY_HOUR_SQL,
-    MART_BUILDERS,
-    MART_ORDER,
     PLATFORM_BY_YEAR_SQL,
     TOP_ZONES_BY_MONTH_SQL,
-    trip_summary,
 )
+from ridelake.plans.periods import period_counts, period_filter
+from ridelake.plans.summaries import refresh_marts
 from ridelake.sources import files
 from ridelake.sources.layers import (
     Lake,
     done_periods,
     period_dirs,
     read_processed,
-    write_mart,
     write_processed,
 )
 from ridelake.sources.readers import cast_to_schema, read_ingest_log
@@ -47,29 +45,20 @@ ROWS_PER_BUCKET = 10_000_000
 DEFAULT_WORKERS = 4
 
 
-def period_filter(periods) -> F.Column:
-    keys = sorted({y * 100 + m for y, m in periods})
-    return (F.col("year") * 100 + F.col("month")).isin(keys)
-
-
-def period_counts(df: DataFrame) -> dict[tuple[int, int], int]:
-    """Rows per period (one small aggregate; the result has one entry per month)."""
-    return {(r["year"], r["month"]): r["n"]
-            for r in df.groupBy("year", "month").agg(F.count(F.lit(1)).alias("n")).collect()}
-
-
 def clean_and_write(spark: SparkSession, raw: DataFrame, zones: DataFrame, processed_root: str,
-                    periods: list[tuple[int, int]] | None = None,
-                    close_missing: bool = True) -> dict[tuple[int, int], int]:
+                    periods: list[tuple[int, int]] | None = None, close_missing: bool = True,
+                    counts: dict[tuple[int, int], int] | None = None) -> dict[tuple[int, int], int]:
     """Clean raw trips and replace their periods in the processed layer.
 
     Returns the raw row count of each written period. Periods listed but
     absent from ``raw`` are written empty (old output replaced, marker set),
-    or left alone without ``close_missing``.
+    or left alone without ``close_missing``. ``counts`` gives the raw rows of
+    each period if they are known, which saves a scan.
     """
     if periods is not None:
         raw = raw.where(period_filter(periods))
-    counts = period_counts(raw)
+        counts = counts and {p: n for p, n in counts.items() if p in periods}
+    counts = period_counts(raw) if counts is None else counts
     targets = sorted(set(counts) | set(periods or [] if close_missing else []))
     if not targets:
         return counts
@@ -212,21 +201,6 @@ def resume_stopped_periods(spark: SparkSession, listing: DataFrame, raw: DataFra
     return report
 
 
-def refresh_marts(spark: SparkSession, processed_root: str, output_root: str) -> DataFrame:
-    """Rebuild the four marts from every processed period and replace them.
-
-    The trips are read once, into a summary that all marts are built from.
-    Any failure raises; nothing reports success for a mart that was not written.
-    """
-    summary = trip_summary(read_processed(spark, processed_root)).persist()
-    try:
-        rows = [(name, spark.read.parquet(write_mart(build(summary), output_root, name, MART_ORDER[name])).count())
-                for name, build in MART_BUILDERS.items()]
-    finally:
-        summary.unpersist()
-    return spark.createDataFrame(rows, "mart STRING, rows BIGINT")
-
-
 def run_period(spark: SparkSession, source: DataFrame, zones: DataFrame, lake: Lake,
                year: int, month: int, force: bool = False,
                as_of: tuple[int, int] | None = None) -> DataFrame:
@@ -234,7 +208,8 @@ def run_period(spark: SparkSession, source: DataFrame, zones: DataFrame, lake: L
 
     The period is validated before anything is written. Landing consults a
     live listing of the lake; cleaning is skipped for a done period unless
-    ``force``. Any failed stage raises.
+    ``force``. It takes the rows that the source holds now; only a month that
+    left the source is cleaned from its landed file. Any failed stage raises.
     """
     if not lake_ops.is_valid_period(year, month, as_of=as_of):
         raise ValueError(f"period {year}-{month:02d} is not a loadable month")
@@ -247,9 +222,9 @@ def run_period(spark: SparkSession, source: DataFrame, zones: DataFrame, lake: L
         raise FileNotFoundError(f"no trip file for {year}-{month:02d}: none to land, none in the raw layer")
     raw_rows = period_counts(source.where(period_filter(period)).select("year", "month"))
     if force or (year, month) not in done_periods(spark, lake.processed):
-        raw = read_raw_layer(spark, lake.raw, period)
+        raw = cast_to_schema(source, RAW_TRIP_SCHEMA) if raw_rows else read_raw_layer(spark, lake.raw, period)
         clean_and_write(spark, raw, zones, lake.processed, period)
-    marts = refresh_marts(spark, lake.processed, lake.output).count()
+    marts = refresh_marts(spark, lake).count()
     inventory = lake_ops.lake_inventory(files.list_objects(spark, lake.root), (year, month), (year, month))
     for r in inventory.collect():
         log.info("lake %s %s-%02d: %s files, %.1f MB, complete=%s",

@@ -43,6 +43,13 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [str(s.getPath().toString()) for s in found] if found is not None else []
 
 
+def times(spark: SparkSession, pattern: str) -> list[tuple[str, int]]:
+    """Paths matching a glob pattern with their modification times in ms."""
+    fs, p = _fs(spark, pattern)
+    found = fs.globStatus(p)
+    return [(str(s.getPath().toString()), int(s.getModificationTime())) for s in found] if found is not None else []
+
+
 def qualify(spark: SparkSession, path: str) -> str:
     fs, p = _fs(spark, path)
     return str(fs.makeQualified(p).toString())

@@ -5,9 +5,11 @@ Layout under a lake root::
     raw/year=Y/month=M/*.parquet            landed monthly files, all columns
     processed/year=Y/month=M/*.parquet      cleaned trips
     processed/year=Y/month=M/_SUCCESS       written after the period's data commits
+    summary/year=Y/month=M/*.parquet        counts and sums that the marts are built from
     output/<mart>/*.parquet                 one file per mart
     metadata/ingest_log/*.json              JSON Lines load log
     models/<name>/                          fitted models
+    history/                                the same layers over every monthly file, apart from the reports
 
 Months are written without a leading zero; readers accept both spellings.
 """
@@ -56,6 +58,15 @@ class Lake:
     def ingest_log(self) -> str:
         return f"{self.root}/metadata/ingest_log"
 
+    @property
+    def summary(self) -> str:
+        return f"{self.root}/summary"
+
+    @property
+    def history(self) -> Lake:
+        """A lake of its own for months that don't come from the reports' source."""
+        return Lake(f"{self.root}/history")
+
     def model(self, name: str) -> str:
         return f"{self.root}/models/{name}"
 
@@ -101,21 +112,32 @@ def period_dirs(root: str, year: int, month: int) -> list[str]:
     return dirs
 
 
-def done_periods(spark: SparkSession, processed_root: str) -> set[tuple[int, int]]:
-    """Periods whose completion marker is present."""
-    found = files.glob(spark, f"{processed_root}/year=*/month=*/{MARKER}*")
-    out = set()
-    for path in found:
+def marker_times(spark: SparkSession, root: str) -> dict[tuple[int, int], int]:
+    """Each period whose completion marker is present, with the time (ms) of its latest marker."""
+    out: dict[tuple[int, int], int] = {}
+    for path, stamp in files.times(spark, f"{root}/year=*/month=*/{MARKER}*"):
         m = _PERIOD_RE.search(path)
         if m:
-            out.add((int(m.group(1)), int(m.group(2))))
+            period = int(m.group(1)), int(m.group(2))
+            out[period] = max(stamp, out.get(period, stamp))
     return out
 
 
+def done_periods(spark: SparkSession, processed_root: str) -> set[tuple[int, int]]:
+    """Periods whose completion marker is present."""
+    return set(marker_times(spark, processed_root))
+
+
 def write_processed(spark: SparkSession, trips: DataFrame, processed_root: str,
                     periods: list[tuple[int, int]],
                     max_records_per_file: int = MAX_RECORDS_PER_FILE) -> None:
-    """Replace the listed periods of the processed layer with ``trips``.
+    """Replace the listed periods of the processed layer with ``trips``."""
+    write_periods(spark, trips.select(*PROCESSED_TRIP_SCHEMA.fieldNames()), processed_root, periods, max_records_per_file)
+
+
+def write_periods(spark: SparkSession, data: DataFrame, root: str, periods: list[tuple[int, int]],
+                  max_records_per_file: int = MAX_RECORDS_PER_FILE) -> None:
+    """Replace the listed periods of a layer that is stored by year and month.
 
     Nothing is deleted by hand: Spark's overwrite replaces folders. Several
     periods are written with dynamic partition overwrite, which swaps in each
@@ -128,8 +150,7 @@ def write_processed(spark: SparkSession, trips: DataFrame, processed_root: str,
     Readers keep seeing a period's old rows until its new rows commit.
     """
     periods = sorted(set(periods))
-    started = files.stamp(spark, processed_root)
-    data = trips.select(*PROCESSED_TRIP_SCHEMA.fieldNames())
+    started = files.stamp(spark, root)
 
     def writer(df: DataFrame):
         return (df.write.mode("overwrite")
@@ -138,14 +159,14 @@ def write_processed(spark: SparkSession, trips: DataFrame, processed_root: str,
 
     if len(periods) == 1:
         # One period goes straight to its own folder, so per-period jobs may run concurrently.
-        writer(data.drop("year", "month")).parquet(period_dirs(processed_root, *periods[0])[0])
+        writer(data.drop("year", "month")).parquet(period_dirs(root, *periods[0])[0])
     else:
         (writer(data).option("partitionOverwriteMode", "dynamic")
-         .partitionBy("year", "month").parquet(processed_root))
+         .partitionBy("year", "month").parquet(root))
     nothing = spark.createDataFrame([], data.drop("year", "month").schema)
 
     def settle(period):
-        canonical, *other_spellings = period_dirs(processed_root, *period)
+        canonical, *other_spellings = period_dirs(root, *period)
         if files.newest_data_file(spark, canonical) < started:
             writer(nothing).parquet(canonical)
         for d in other_spellings:

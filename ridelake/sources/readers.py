@@ -78,10 +78,13 @@ def _alike(spark: SparkSession, paths: list[str], root: str) -> list[DataFrame]:
     return _alike(spark, paths[:half], root) + _alike(spark, paths[half:], root)
 
 
+#: The period in a path: a file ``..._2024-01.parquet``, or part files in a folder whose name ends so.
+PERIOD_IN_PATH = r"([0-9]{4})-([0-9]{2})[^0-9/]*(?:/part-[^/]*)?$"
+
+
 def with_period(df: DataFrame) -> DataFrame:
     """The rows with year and month; where a file has no such columns, its name (``..._2024-01.parquet``) tells them."""
-    name = F.col("_metadata.file_name")
-    missing = {c: F.regexp_extract(name, r"([0-9]{4})-([0-9]{2})[^0-9]*$", i).try_cast("int")
+    missing = {c: F.regexp_extract("_metadata.file_path", PERIOD_IN_PATH, i).try_cast("int")
                for i, c in enumerate(["year", "month"], 1) if c not in df.columns}
     return df.withColumns(missing) if missing else df
 
@@ -207,6 +210,19 @@ def read_ingest_log(spark: SparkSession, path: str) -> DataFrame:
     return out.select(*INGEST_LOG_SCHEMA.fieldNames())
 
 
+def parse_json_logs(logs: DataFrame) -> DataFrame:
+    """Load logs held as text (path, body): path and ``entries``, the objects of the log's JSON array.
+
+    A body that isn't one complete, valid JSON array has NULL entries, whatever of it is intact. Keys that
+    the log doesn't have are ignored, absent ones are NULL.
+    """
+    # Parsers stop at the end of the array. Put into a larger value, text after it is an error: in an object
+    # unless it is another member, in an array unless it is another element.
+    valid = (F.expr("try_parse_json(concat('{\"log\":', body, '}')) IS NOT NULL")
+             & F.expr("try_parse_json(concat('[', body, ']')) IS NOT NULL") & F.ltrim(F.translate("body", "\t\r\n", "   ")).startswith("["))
+    return logs.select("path", F.when(valid, F.from_json("body", T.ArrayType(INGEST_LOG_SCHEMA))).alias("entries"))
+
+
 def typed_ingest_log(log_df: DataFrame) -> DataFrame:
     """The log with ``ingested_at`` parsed from mixed-precision ISO-8601 text."""
     return log_df.select(

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from ridelake.functions.expressions import period_start
 from ridelake.operators.cleaning import CLEAN_TRIPS_SQL, enrich, keep_valid
 from ridelake.operators.marts import rank_within_period
-from ridelake.plans.pipeline import ROWS_PER_BUCKET, period_filter
+from ridelake.plans.periods import period_filter
+from ridelake.plans.pipeline import ROWS_PER_BUCKET
 from ridelake.sources import files
 from ridelake.sources.layers import MARKER, MAX_RECORDS_PER_FILE, read_processed
 from ridelake.sources.readers import scan_trips

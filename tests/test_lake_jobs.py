@@ -127,8 +127,8 @@ def test_refresh_marts_replaces_instead_of_doubling(spark, small, tmp_path):
     raw, zones, _ = small
     lake = Lake(str(tmp_path / "lake"))
     pipeline.clean_and_write(spark, raw, zones, lake.processed)
-    first = {r.mart: r.rows for r in pipeline.refresh_marts(spark, lake.processed, lake.output).collect()}
-    second = {r.mart: r.rows for r in pipeline.refresh_marts(spark, lake.processed, lake.output).collect()}
+    first = {r.mart: r.rows for r in pipeline.refresh_marts(spark, lake).collect()}
+    second = {r.mart: r.rows for r in pipeline.refresh_marts(spark, lake).collect()}
     assert first == second and set(first) == {"platform_by_year", "demand_by_hour", "borough_stats",
                                                 "top_zones_by_month"}
     assert read_mart(spark, lake.output, "platform_by_year").count() == first["platform_by_year"]

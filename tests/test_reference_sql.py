@@ -83,6 +83,8 @@ CASES = {
     "stream_ingest_monitor": (jobs.stream_ingest_monitor, ingest_monitor.STREAM_INGEST_MONITOR_SQL),
     "trip_distance_bands": (jobs.trip_distance_bands, trends.TRIP_DISTANCE_BANDS_SQL),
     "driver_pay_by_month": (jobs.driver_pay_by_month, trends.DRIVER_PAY_BY_MONTH_SQL),
+    "demand_alerts_by_borough": (jobs.demand_alerts_by_borough, trends.DEMAND_ALERTS_BY_BOROUGH_SQL),
+    "removable_objects": (jobs.removable_objects, lake.REMOVABLE_OBJECTS_SQL),
     "fare_per_mile_by_borough": (jobs.fare_per_mile_by_borough, trends.FARE_PER_MILE_BY_BOROUGH_SQL),
 }
 
@@ -128,7 +130,7 @@ def duck(scale: str):
 
 # Jobs that never read the zone catalogue.
 WITHOUT_ZONES = {
-    "driver_pay_by_month",
+    "driver_pay_by_month", "removable_objects",
     "clean_quality_report", "read_ingest_log", "ingest_kpis", "ingest_history", "ingest_size_by_period",
     "ingest_latest_status", "ingest_retry_summary", "ingest_duration_stats", "raw_platform_mix",
     "fare_histogram", "hour_histogram", "period_paths", "pending_periods", "lake_inventory",
