@@ -6,7 +6,7 @@ edit distance then agree in many places of their copies. A few sampled places fo
 words, as long as an item, are looked up by many such keys, and every match is verified by its exact edit distance.
 
 Windows that share too few word pairs with the items as a whole can't be within the allowed distance of any of them;
-they are left out before the walk.
+they are left out before the walk. A pair counts as often as it occurs, so no window with an item is left out.
 """
 
 from __future__ import annotations
@@ -58,14 +58,6 @@ def walk_keys(hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np
     return keys
 
 
-def _new_pairs(pairs: np.ndarray) -> np.ndarray:
-    """Which pairs of neighbouring words differ from each of the four before them."""
-    new = np.ones(len(pairs), bool)
-    for back in range(1, 5):
-        new[back:] &= pairs[back:] != pairs[:-back]
-    return new
-
-
 def best_match(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
     """The smallest edit distance between the item and any stretch of the text, and where that stretch lies."""
     steps = np.arange(len(text) + 1)
@@ -125,7 +117,7 @@ class Items(NamedTuple):
     def windows(self, hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Starts and lengths of all windows that share enough pairs with the items of their length."""
         pairs = words.chains(hashes, 2)
-        maybe = np.flatnonzero(self.pair_filter[pairs >> np.uint64(44)] & _new_pairs(pairs))
+        maybe = np.flatnonzero(self.pair_filter[pairs >> np.uint64(44)])
         place = np.minimum(np.searchsorted(self.pairs, pairs[maybe]), len(self.pairs) - 1)
         known = self.pairs[place] == pairs[maybe]
         maybe, place = maybe[known], place[known]

@@ -62,7 +62,8 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as token sequences of at most 1024: one row for each piece, with a checksum of its token ids."""
-    pieces = packing.pack_texts(_table(spark, tables_dir, "documents"))
+    limits = packing.Limits(segments=1024)  # as many as tokens, so short texts fill their sequences too
+    pieces = packing.pack_texts(_table(spark, tables_dir, "documents"), limits)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 

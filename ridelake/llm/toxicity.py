@@ -71,7 +71,7 @@ class ExampleIndex:
         self.bounds = np.searchsorted(place, np.arange(len(terms) * self.blocks + 1)).tolist()
         self.most = np.zeros(len(terms) * self.blocks)
         np.maximum.at(self.most, place, self.weight)
-        self.most = self.most.reshape(len(terms), -1)
+        self.most = self.most.reshape(len(terms), self.blocks)
         self._known: dict[Vector, tuple[float, list[int]]] = {}
 
     def weights(self, vector: Vector) -> tuple[list[int], list[float]]:
@@ -111,7 +111,11 @@ class ExampleIndex:
 
 
 def learn_toxicity(documents: DataFrame, labels: DataFrame, most: int = EXAMPLES) -> ExampleIndex:
-    """An index of at most `most` labelled documents, from labels (doc_id, toxic) and documents (doc_id, text)."""
+    """An index of at most `most` labelled documents, from labels (doc_id, toxic) and documents (doc_id, text).
+
+    Without labels, with equal ones only, or when no word tells them apart, the index has no terms, and every text gets
+    the share of toxic examples, 0.5 if there are none.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -275,3 +275,38 @@ def test_fingerprints_follow_the_text():
 def test_equal_words_have_equal_hashes():
     hashes, first = words.words(pa.array(["One two", None, "", "two  ONE\n"]))
     assert first.tolist() == [0, 2, 2, 2, 4] and hashes[:2].tolist() == hashes[[3, 2]].tolist() and hashes[0] != hashes[1]
+
+
+@pytest.mark.parametrize("labels", [[], [0, 0, 0], [1, 1, 1], [None, None, None], [0, 1, 0]])
+def test_toxicity_without_words_that_tell_labels_apart(spark, labels):
+    texts = [(i, f"a plain text {i}", label) for i, label in enumerate(labels)]
+    rows = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
+    documents = spark.createDataFrame([(1, "a plain text"), (2, None)], "doc_id long, text string")
+    found = toxicity.score_toxicity(documents, toxicity.learn_toxicity(rows, rows)).collect()
+    assert len(found) == 2 and all(0 <= r.score <= 1 for r in found)
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.data())
+def test_every_exact_copy_of_an_item_is_found(data):
+    """Few different words, so that pairs of words repeat inside and around the item."""
+    word = st.sampled_from("a b c d e".split())
+    item = data.draw(st.lists(word, min_size=5, max_size=14))
+    text = " ".join(data.draw(st.lists(word, max_size=12)) + item + data.draw(st.lists(word, max_size=12)))
+    items = benchmark_passages.Items.build([1], pa.array([" ".join(item)]), 0.8)
+    hashes, first = words.words(pa.array([text]), words.NOT_WORD)
+    assert [edits for _, _, edits, _, _ in items.search(hashes, first)] == [0]
+
+
+def test_copy_after_its_own_beginning_is_found():
+    item = "alpha beta gamma delta epsilon zeta eta theta iota"
+    items = benchmark_passages.Items.build([1], pa.array([item]), 0.8)
+    hashes, first = words.words(pa.array([f"x alpha beta gamma delta {item}"]), words.NOT_WORD)
+    assert [edits for _, _, edits, _, _ in items.search(hashes, first)] == [0]
+
+
+def test_short_texts_fill_their_sequences():
+    pieces = [packing.Piece(i, 0, np.arange(3, dtype=np.uint32), 3, 0) for i in range(20_000)]
+    sequences, rest = packing.pack(pieces, packing.Limits(segments=1024), last=True)
+    padded = [1 << (sum(len(p.ids) for p in sequence) - 1).bit_length() for sequence in sequences]
+    assert not rest and sum(padded) < 1.01 * 60_000
