@@ -54,12 +54,15 @@ def _word_code(lang: str, word: bytes) -> int:
 
 
 def _by_bucket(codes: np.ndarray, counts: np.ndarray, buckets: int, least: int) -> pa.RecordBatch:
-    """Hashes and counts, packed by ranges of the hash. A count above `least` counts as `least`, which is enough."""
+    """Hashes and counts, packed by ranges of the hash. A count above `least` counts as `least`, which is enough.
+
+    The hashes are sorted and stored byte by byte, all first bytes first: these hardly change, so they compress well.
+    """
     order = np.argsort(codes)
     codes, counts = codes[order], np.minimum(counts[order], least).astype(np.min_scalar_type(least))
     cuts = np.searchsorted(codes >> np.uint64(64 - BITS), np.arange(buckets + 1) * ((1 << BITS) // buckets))
     packed = np.ascontiguousarray(codes.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :CODE_BYTES])
-    parts = [(b, packed[i:j].tobytes(), counts[i:j].tobytes()) for b, (i, j) in enumerate(zip(cuts, cuts[1:])) if i < j]
+    parts = [(b, packed[i:j].T.tobytes(), counts[i:j].tobytes()) for b, (i, j) in enumerate(zip(cuts, cuts[1:])) if i < j]
     return pa.RecordBatch.from_pylist([dict(zip(_PACKED.names, p)) for p in parts], _PACKED)
 
 
@@ -207,7 +210,7 @@ def _count_codes(frequent: Broadcast, buckets: int, least: int) -> Callable:
 def _sum_codes(least: int) -> Callable:
     """The places in the bitmap of the hashes that all shards together have seen often enough."""
     def run(table: pa.Table) -> pa.Table:
-        packed = np.frombuffer(b"".join(table["codes"].to_pylist()), np.uint8).reshape(-1, CODE_BYTES)
+        packed = np.concatenate([np.frombuffer(c, np.uint8).reshape(CODE_BYTES, -1).T for c in table["codes"].to_pylist()])
         codes = np.zeros((len(packed), 8), np.uint8)
         codes[:, :CODE_BYTES] = packed
         codes = codes.view(">u8").ravel().astype(np.uint64)
