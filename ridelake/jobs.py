@@ -242,9 +242,9 @@ def period_paths(spark, tables_dir):
     return lake.period_paths(_listing(spark, tables_dir))
 
 
-def valid_periods(spark, tables_dir):
-    """Load-log rows whose period is a real, loadable month."""
-    return lake.valid_periods(_log(spark, tables_dir))
+def valid_periods(spark, tables_dir, first_year=2021, last_year=2026, as_of=(2027, 1)):
+    """Load-log rows whose period is a real, loadable month, not after the month ``as_of``."""
+    return lake.valid_periods(_log(spark, tables_dir), first_year, last_year, as_of)
 
 
 def ingest_lake_reconcile(spark, tables_dir):
@@ -286,8 +286,8 @@ def overview_kpis(spark, tables_dir):
     return dashboard.overview_kpis(_mart(spark, tables_dir, "platform_by_year"))
 
 
-def period_kpis(spark, tables_dir, year=None, platforms=dashboard.DEFAULT_PLATFORMS):
-    """Figures for one year and platform set from the stored platform mart."""
+def period_kpis(spark, tables_dir, year=None, platforms=dashboard.DEFAULT_PLATFORMS, month=None):
+    """Figures for one year and platform set from the stored platform mart, which can't tell a ``month`` apart."""
     return dashboard.period_kpis(_mart(spark, tables_dir, "platform_by_year"), year, platforms)
 
 
@@ -324,14 +324,14 @@ def platform_series(spark, tables_dir, platforms=None):
                                      _mart(spark, tables_dir, "demand_by_hour"), platforms)
 
 
-def period_top_zones(spark, tables_dir, year=None, month=None):
-    """The ten busiest named pickup zones of one month."""
+def period_top_zones(spark, tables_dir, year=None, month=None, k=10):
+    """The k busiest named pickup zones of one month, ten at most."""
     return dashboard.period_top_zones(_mart(spark, tables_dir, "top_zones_by_month"),
-                                      _mart(spark, tables_dir, "platform_by_year"), year, month)
+                                      _mart(spark, tables_dir, "platform_by_year"), year, month, k)
 
 
-def hourly_demand_for_platforms(spark, tables_dir, platforms=dashboard.DEFAULT_PLATFORMS):
-    """The hourly mart for a set of platforms."""
+def hourly_demand_for_platforms(spark, tables_dir, platforms=dashboard.DEFAULT_PLATFORMS, year=None, month=None):
+    """The hourly mart for a set of platforms; it pools all periods, so ``year`` and ``month`` change nothing."""
     return dashboard.hourly_demand_for_platforms(_mart(spark, tables_dir, "demand_by_hour"), platforms)
 
 
@@ -521,6 +521,11 @@ def fare_per_mile_by_borough(spark, tables_dir):
     return trends.fare_per_mile_by_borough(_processed(spark, tables_dir))
 
 
+def like_for_like_fares(spark, tables_dir):
+    """Mean base fares of Uber and Lyft on the routes that both drive, per month."""
+    return trends.like_for_like_fares(_processed(spark, tables_dir))
+
+
 def zone_rank_changes(spark, tables_dir):
     """How each ranked zone moved against the month before."""
     return trends.zone_rank_changes(_mart(spark, tables_dir, "top_zones_by_month"))

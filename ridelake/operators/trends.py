@@ -272,6 +272,23 @@ def demand_alerts_by_borough(trips: DataFrame, weeks: int = 8) -> DataFrame:
             .orderBy("day", "pickup_borough"))
 
 
+def like_for_like_fares(trips: DataFrame) -> DataFrame:
+    """Mean base fares of Uber and Lyft on the routes that both drive in a month.
+
+    A route is a pickup and a drop-off zone. Each route counts by the trips that both platforms have on it
+    together, so the two means differ by price and not by where the platforms drive.
+    """
+    of = lambda name, value: F.sum(F.when(F.col("platform") == name, value))
+    routes = (trips.where(F.col("platform").isin("Uber", "Lyft")).groupBy("year", "month", "PULocationID", "DOLocationID")
+              .agg(F.count(F.lit(1)).alias("trips"),
+                   *[(of(name, F.col("base_passenger_fare")) / of(name, F.lit(1))).alias(name) for name in ("Uber", "Lyft")])
+              .where("Uber IS NOT NULL AND Lyft IS NOT NULL"))
+    mean = lambda name: F.sum(F.col(name) * F.col("trips")) / F.sum("trips")
+    return (routes.groupBy("year", "month")
+            .agg(F.count(F.lit(1)).alias("routes"), F.sum("trips").alias("trips"), mean("Uber").alias("uber_fare"), mean("Lyft").alias("lyft_fare"))
+            .withColumn("lyft_to_uber", F.col("lyft_fare") / F.col("uber_fare")).orderBy("year", "month"))
+
+
 # Reference SQL (DuckDB) over trip_records and zone_lookup.
 _CT = f"WITH clean_trips AS ({CLEAN_TRIPS_SQL})"
 _TWD = f"WITH twd AS ({TRIPS_WITH_DROPOFF_ZONE_SQL})"
@@ -433,3 +450,15 @@ judged AS (
   GROUP BY ALL HAVING count(*) = 8)
 SELECT * FROM judged WHERE trips < usual / 2 OR trips > usual * 2
 """
+
+LIKE_FOR_LIKE_FARES_SQL = f"""{_CT}, fares AS (
+  SELECT year, month, PULocationID, DOLocationID, platform, count(*) AS n, avg(base_passenger_fare) AS fare
+  FROM clean_trips GROUP BY ALL),
+routes AS (
+  SELECT u.year, u.month, u.n + l.n AS n, u.fare AS uber, l.fare AS lyft
+  FROM (SELECT * FROM fares WHERE platform = 'Uber') u JOIN (SELECT * FROM fares WHERE platform = 'Lyft') l
+  USING (year, month, PULocationID, DOLocationID))
+SELECT year, month, count(*) AS routes, CAST(sum(n) AS BIGINT) AS trips, sum(n * uber) / sum(n) AS uber_fare,
+       sum(n * lyft) / sum(n) AS lyft_fare, sum(n * lyft) / sum(n * uber) AS lyft_to_uber
+FROM routes GROUP BY year, month
+"""

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.operators.marts import MART_BUILDERS, MART_ORDER, trip_summary
 from ridelake.plans.periods import period_filter
-from ridelake.sources import files
 from ridelake.sources.layers import Lake, marker_times, read_processed, write_mart, write_periods
 
 
@@ -39,9 +38,3 @@ def refresh_marts(spark: SparkSession, lake: Lake) -> DataFrame:
     rows = [(name, spark.read.parquet(write_mart(build(summary), lake.output, name, MART_ORDER[name])).count())
             for name, build in MART_BUILDERS.items()]
     return spark.createDataFrame(rows, "mart STRING, rows BIGINT")
-
-
-def marts_are_current(spark: SparkSession, lake: Lake) -> bool:
-    """Whether every mart is at least as new as each month's marker."""
-    newest = max(marker_times(spark, lake.processed).values(), default=-1)
-    return all(files.newest_data_file(spark, f"{lake.output}/{name}") >= max(newest, 0) for name in MART_BUILDERS)

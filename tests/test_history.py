@@ -175,3 +175,13 @@ def test_load_log_comes_back_unchanged_with_older_logs(spark, tmp_path, lake_roo
     for row in map(key, own):
         rest.remove(row)
     assert len(rest) == entries
+
+
+def test_jobs_take_the_parameters_of_the_views(spark, tmp_path, lake_root):
+    folder = str(tmp_path / "tables")
+    write_tables(spark, folder, [trip(2024, 1, 1), trip(2024, 1, 2), trip(2024, 1, 3, zone=2)])
+    assert [r.pickup_zone for r in jobs.period_top_zones(spark, folder, 2024, 1, k=1).collect()] == ["Airport"]
+    assert jobs.period_kpis(spark, folder, 2024, month=7).first().total_trips == 3
+    assert jobs.hourly_demand_for_platforms(spark, folder, year=1999, month=7).first().trips == 3
+    log = jobs.valid_periods(spark, data_dir("sf0.001"), first_year=2023, last_year=2024, as_of=(2024, 2)).collect()
+    assert log and all((2023, 1) <= (r.year, r.month) <= (2024, 2) for r in log)

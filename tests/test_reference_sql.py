@@ -84,6 +84,7 @@ CASES = {
     "trip_distance_bands": (jobs.trip_distance_bands, trends.TRIP_DISTANCE_BANDS_SQL),
     "driver_pay_by_month": (jobs.driver_pay_by_month, trends.DRIVER_PAY_BY_MONTH_SQL),
     "demand_alerts_by_borough": (jobs.demand_alerts_by_borough, trends.DEMAND_ALERTS_BY_BOROUGH_SQL),
+    "like_for_like_fares": (jobs.like_for_like_fares, trends.LIKE_FOR_LIKE_FARES_SQL),
     "removable_objects": (jobs.removable_objects, lake.REMOVABLE_OBJECTS_SQL),
     "fare_per_mile_by_borough": (jobs.fare_per_mile_by_borough, trends.FARE_PER_MILE_BY_BOROUGH_SQL),
 }
