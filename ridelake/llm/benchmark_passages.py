@@ -6,7 +6,7 @@ edit distance then agree in many places of their copies. A few sampled places fo
 words, as long as an item, are looked up by many such keys, and every match is verified by its exact edit distance.
 
 Windows that share too few word pairs with the items as a whole can't be within the allowed distance of any of them;
-they are left out before the walk. A pair counts as often as it occurs, so no window with an item is left out.
+they are left out before the walk. No window that holds an item is.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from ridelake.llm import words
 #: Shorter items are no passages.
 LEAST_WORDS = 5
 SIMILARITY = 0.8
+#: Pairs of words looked back at for repeats.
+REPEATS = 4
 #: Random walks, and keys taken from each.
 WALKS = 8
 KEYS = 6
@@ -58,6 +60,14 @@ def walk_keys(hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np
     return keys
 
 
+def _new_pairs(pairs: np.ndarray) -> np.ndarray:
+    """Which pairs of neighbouring words differ from each of the REPEATS before them."""
+    new = np.ones(len(pairs), bool)
+    for back in range(1, REPEATS + 1):
+        new[back:] &= pairs[back:] != pairs[:-back]
+    return new
+
+
 def best_match(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
     """The smallest edit distance between the item and any stretch of the text, and where that stretch lies."""
     steps = np.arange(len(text) + 1)
@@ -121,11 +131,13 @@ class Items(NamedTuple):
         place = np.minimum(np.searchsorted(self.pairs, pairs[maybe]), len(self.pairs) - 1)
         known = self.pairs[place] == pairs[maybe]
         maybe, place = maybe[known], place[known]
+        new = _new_pairs(pairs)[maybe]
         last = np.repeat(first[1:], np.diff(first))
         found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
         for column, (n, least) in enumerate(self.least_pairs.items()):
             k, least = _allowed(n, self.similarity), max(1, least)
-            at = maybe[self.in_length[place, column]]
+            own = self.in_length[place, column]
+            at, new_at = maybe[own], maybe[own & new]
             low, high = at[least - 1 :] - (n + k - 2), at[: max(0, len(at) - least + 1)]
             close = low <= high  # so many pairs lie in one window; it starts from low to high
             low, high = np.maximum(low[close], 0), high[close]
@@ -136,6 +148,9 @@ class Items(NamedTuple):
             ends = np.cumsum(counts)
             starts = np.arange(ends[-1]) + np.repeat(low - ends + counts, counts)
             starts = starts[last[starts] - starts >= n - k]
+            # The first of equal pairs in a window is new, unless one just before the window hides it: REPEATS at most.
+            distinct = np.searchsorted(new_at, starts + n + k - 1) - np.searchsorted(new_at, starts)
+            starts = starts[distinct >= least - REPEATS]
             found.append((starts, np.full(len(starts), n)))
         return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
 
