@@ -27,10 +27,11 @@ from ridelake.operators import (
     models,
     network,
     occupancy,
+    riders,
     trends,
 )
 from ridelake.operators.cleaning import add_dropoff_zone
-from ridelake.plans import freshness, history, pipeline, summaries
+from ridelake.plans import compaction, freshness, history, pipeline, summaries
 from ridelake.sources import files, readers
 from ridelake.sources.layers import (
     Lake,
@@ -232,6 +233,16 @@ def run_period(spark, tables_dir, year=DEFAULT_MONTH[0], month=DEFAULT_MONTH[1],
                                    _zones(spark, tables_dir), lk, year, month, force=force)
 
 
+def compact_processed_months(spark, tables_dir):
+    """Merge small files of the processed layer; trips and files of every month afterwards."""
+    lk = _ensure_processed(spark, tables_dir)
+    with _lock(lk.root):
+        if compaction.crowded_months(spark, lk.processed):
+            with freshness.rewriting(spark, lk):
+                compaction.compact_months(spark, lk.processed)
+        return compaction.files_by_month(spark, lk.processed)
+
+
 def lake_inventory(spark, tables_dir):
     """Files, size and completeness per layer and expected month, gaps included."""
     return lake.lake_inventory(_listing(spark, tables_dir))
@@ -347,6 +358,16 @@ def trips_in_progress(spark, tables_dir):
     return occupancy.trips_in_progress(_table(spark, tables_dir, "trip_records"))
 
 
+def shareable_rides(spark, tables_dir):
+    """Trips that could share a car with another on the same route, per platform and pickup zone."""
+    return riders.shareable_rides(_processed(spark, tables_dir))
+
+
+def rider_wait_times(spark, tables_dir):
+    """Median and 90th percentile of the wait for a ride, per pickup zone and hour."""
+    return riders.rider_wait_times(_table(spark, tables_dir, "trip_records"), _zones(spark, tables_dir))
+
+
 def cars_needed_by_zone(spark, tables_dir):
     """Cars that each zone needs at the start of each day to serve its pickups."""
     return occupancy.cars_needed_by_zone(_table(spark, tables_dir, "trip_records"))

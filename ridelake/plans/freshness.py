@@ -7,7 +7,8 @@ months' digests taken again, and only months whose digest changed are processed
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,6 +66,18 @@ def record(spark: SparkSession, lake: Lake, digests: Digests, months: list[tuple
     write_state(spark, lake, "", known | {p: digests[p] for p in months if p in digests})
 
 
+@contextmanager
+def rewriting(spark: SparkSession, lake: Lake) -> Iterator[None]:
+    """Forget what the months were processed from while their files are rewritten.
+
+    If the work stops part-way, the next report cleans them from the source again, so no trip is lost or shown twice.
+    """
+    seen, digests = read_state(spark, lake)
+    write_state(spark, lake, "", {p: "" for p in digests})
+    yield
+    write_state(spark, lake, seen or "", digests)
+
+
 def is_current(spark: SparkSession, lake: Lake, sources: list[str]) -> bool:
     """Whether every source month is processed and no source file changed since."""
     seen, digests = read_state(spark, lake)

@@ -178,6 +178,24 @@ def write_periods(spark: SparkSession, data: DataFrame, root: str, periods: list
         list(pool.map(settle, periods))
 
 
+def replace_in_place(spark: SparkSession, data: DataFrame, root: str, periods: list[tuple[int, int]]) -> None:
+    """Replace periods of a layer with ``data`` that is read from that same layer and has rows of each of them.
+
+    The partitions of ``data`` become the files. Spark writes all of them aside and swaps the folders in at
+    commit. Folders under the other month spelling are then emptied, and the completion markers written last.
+    """
+    (data.write.mode("overwrite").option("compression", "snappy").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("year", "month").parquet(root))
+    nothing = spark.createDataFrame([], "trips INT, part INT")
+    for period in periods:
+        canonical, *other_spellings = period_dirs(root, *period)
+        for d in other_spellings:
+            if files.exists(spark, d):  # a partitioned write without rows leaves no file
+                (nothing.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+                 .partitionBy("part").parquet(d))
+        files.touch(spark, f"{canonical}/{MARKER}")
+
+
 def read_processed(spark: SparkSession, processed_root: str,
                    year: int | None = None, month: int | None = None) -> DataFrame:
     """Processed trips of one period, or of every period when either argument is None.

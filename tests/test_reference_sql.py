@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from ridelake import jobs
-from ridelake.operators import approx, cleaning, dashboard, exploration, ingest, lake, marts, trends
+from ridelake.operators import approx, cleaning, dashboard, exploration, ingest, lake, marts, riders, trends
 from ridelake.plans import pipeline
 from ridelake.sources import readers
 from ridelake.streaming import ingest_monitor, trips as trip_streams
@@ -85,6 +85,8 @@ CASES = {
     "driver_pay_by_month": (jobs.driver_pay_by_month, trends.DRIVER_PAY_BY_MONTH_SQL),
     "demand_alerts_by_borough": (jobs.demand_alerts_by_borough, trends.DEMAND_ALERTS_BY_BOROUGH_SQL),
     "like_for_like_fares": (jobs.like_for_like_fares, trends.LIKE_FOR_LIKE_FARES_SQL),
+    "shareable_rides": (jobs.shareable_rides, riders.SHAREABLE_RIDES_SQL),
+    "rider_wait_times": (jobs.rider_wait_times, riders.RIDER_WAIT_TIMES_SQL),
     "removable_objects": (jobs.removable_objects, lake.REMOVABLE_OBJECTS_SQL),
     "fare_per_mile_by_borough": (jobs.fare_per_mile_by_borough, trends.FARE_PER_MILE_BY_BOROUGH_SQL),
 }
