@@ -1,8 +1,8 @@
 """Toxicity by the nearest labelled examples: exact TF-IDF cosine over an inverted index with block maxima.
 
-The terms are words that the labels tell apart. Examples lie in blocks, and the index keeps each term's largest
-weight in each block. A search visits blocks in the order of the best cosine they could hold and stops when no other
-block can reach the examples found, so its result is that of a full scan. The neighbours vote by closeness.
+The terms are all words that the labels tell apart. Examples lie in blocks, and the index keeps each term's largest
+weight in each block. A search first visits the blocks that could hold the best cosines, then every other block that
+could still reach the examples found, so its result is that of a full scan. The neighbours vote by closeness.
 """
 
 from __future__ import annotations
@@ -17,15 +17,14 @@ from pyspark.sql import DataFrame, functions as F
 from ridelake.llm import words
 from ridelake.llm.samples import labelled_sample
 
-#: Labelled documents in the index, and terms in its vectors, at most.
+#: Labelled documents in the index, at most.
 EXAMPLES = 30_000
-TERMS = 1024
 #: Standard deviations by which a term's share must differ between toxic and other examples.
 DEVIATIONS = 6.0
-#: ... and the least correlation of a term with the label. In a large sample, faint differences are significant too.
-CORRELATION = 0.05
 NEIGHBOURS = 15
 BLOCK = 64
+#: Blocks that a search visits first.
+FIRST_BLOCKS = 8
 
 Vector = tuple[tuple[int, int], ...]
 
@@ -68,7 +67,7 @@ class ExampleIndex:
         self.entry = np.array([p[1] for p in postings], np.int64)
         self.weight = np.array([p[2] for p in postings])
         place = np.array([p[0] for p in postings], np.int64) * self.blocks + self.entry // BLOCK
-        self.bounds = np.searchsorted(place, np.arange(len(terms) * self.blocks + 1)).tolist()
+        self.bounds = np.searchsorted(place, np.arange(len(terms) * self.blocks + 1))
         self.most = np.zeros(len(terms) * self.blocks)
         np.maximum.at(self.most, place, self.weight)
         self.most = self.most.reshape(len(terms), self.blocks)
@@ -80,20 +79,38 @@ class ExampleIndex:
         w = (1 + np.log([n for _, n in vector])) * self.idf[terms]
         return terms, (w / np.sqrt((w**2).sum())).tolist()
 
+    def _cosines(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+        """The cosine of every entry in these blocks; 0 elsewhere."""
+        cosine = np.zeros((self.blocks, BLOCK))
+        if len(blocks) <= FIRST_BLOCKS:
+            cells = (terms[:, None] * self.blocks + blocks).ravel()
+            low = self.bounds[cells]
+            size = self.bounds[cells + 1] - low
+            at = np.repeat(low - np.cumsum(size) + size, size) + np.arange(size.sum())
+            np.add.at(cosine.reshape(-1), self.entry[at], np.repeat(np.repeat(weights, len(blocks)), size) * self.weight[at])
+            return cosine.reshape(-1)
+        # Of many blocks, whole lists are faster to add than pieces of them.
+        for term, weight in zip(terms.tolist(), weights.tolist(), strict=True):
+            low, high = self.bounds[term * self.blocks], self.bounds[(term + 1) * self.blocks]
+            cosine.reshape(-1)[self.entry[low:high]] += weight * self.weight[low:high]
+        wanted = np.zeros((self.blocks, 1), bool)
+        wanted[blocks] = True
+        return (cosine * wanted).reshape(-1)
+
     def nearest(self, vector: Vector, k: int = NEIGHBOURS) -> list[tuple[float, int]]:
         """Cosine and entry of the k nearest entries, nearest first; of equally near ones, those listed first."""
-        terms, weights = self.weights(vector)
-        most = np.array(weights) @ self.most[terms]
-        best: list[tuple[float, int]] = []
-        for b in np.argsort(-most, kind="stable").tolist():
-            if most[b] <= 0 or len(best) == k and most[b] < -best[-1][0] - 1e-12:
-                break
-            cosine = np.zeros(BLOCK)
-            for t, w in zip(terms, weights, strict=True):
-                low, high = self.bounds[t * self.blocks + b], self.bounds[t * self.blocks + b + 1]
-                cosine[self.entry[low:high] - b * BLOCK] += w * self.weight[low:high]
-            best = sorted(best + [(-round(float(cosine[i]), 12), b * BLOCK + i) for i in np.flatnonzero(cosine).tolist()])[:k]
-        return [(-c, i) for c, i in best]
+        terms, weights = map(np.array, self.weights(vector))
+        most = weights @ self.most[terms]
+        order = np.argsort(-most, kind="stable")
+        cosine = self._cosines(terms, weights, order[:FIRST_BLOCKS])
+        least = lambda: np.partition(cosine, -k)[-k] if len(cosine) > k else 0.0
+        rest = order[FIRST_BLOCKS:]
+        rest = rest[(most[rest] > 0) & (most[rest] >= least() - 1e-11)]
+        if len(rest):
+            cosine += self._cosines(terms, weights, rest)
+        near = np.flatnonzero((cosine > 0) & (cosine >= least() - 1e-11))
+        near = near[np.lexsort((near, -np.round(cosine[near], 12)))[:k]]
+        return list(zip(np.round(cosine[near], 12).tolist(), near.tolist(), strict=True))
 
     def vote(self, vector: Vector) -> tuple[float, list[int]]:
         """The share of toxic examples around a vector, near ones counting most, and the nearest examples' ids."""
@@ -110,9 +127,11 @@ class ExampleIndex:
         return self._known[vector]
 
 
-def learn_toxicity(documents: DataFrame, labels: DataFrame, most: int = EXAMPLES) -> ExampleIndex:
+def learn_toxicity(documents: DataFrame, labels: DataFrame, most: int = EXAMPLES, deviations: float = DEVIATIONS) -> ExampleIndex:
     """An index of at most `most` labelled documents, from labels (doc_id, toxic) and documents (doc_id, text).
 
+    Words in fewer than five distinct texts are no terms, nor are those whose share differs by less than `deviations`
+    between toxic and other texts; with 0, the vectors hold all other words.
     Without labels, with equal ones only, or when no word tells them apart, the index has no terms, and every text gets
     the share of toxic examples, 0.5 if there are none.
     """
@@ -142,7 +161,7 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, most: int = EXAMPLES
     spread = F.sqrt(share * (1 - share + 1e-9) * (1 / total.toxic + 1 / (total.n - total.toxic)))
     apart = (F.col("toxic") / total.toxic - (F.col("n") - F.col("toxic")) / (total.n - total.toxic)) / spread
     counted = distinct.select("text", "label").mapInArrow(count, "term long, n long, toxic long").groupBy("term").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
-    chosen = counted.where("n >= 5").withColumn("apart", F.abs(apart)).where(F.col("apart") >= max(DEVIATIONS, CORRELATION * total.n**0.5)).orderBy(F.desc("apart"), "term").limit(TERMS)
+    chosen = counted.where("n >= 5").withColumn("apart", F.abs(apart)).where(F.col("apart") >= deviations)
     terms = np.sort(np.array([r.term for r in chosen.select("term").collect()], np.int64).astype(np.uint64))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
