@@ -2,7 +2,8 @@
 
 The terms are all words that the labels tell apart. Examples lie in blocks, and the index keeps each term's largest
 weight in each block. A search first visits the blocks that could hold the best cosines, then every other block that
-could still reach the examples found, so its result is that of a full scan. The neighbours vote by closeness.
+could still reach the examples found, so its result is that of a full scan. Many texts are searched together: each block
+is compared with all of them that need it in one matrix product. The neighbours vote by closeness.
 """
 
 from __future__ import annotations
@@ -23,8 +24,10 @@ EXAMPLES = 30_000
 DEVIATIONS = 6.0
 NEIGHBOURS = 15
 BLOCK = 64
-#: Blocks that a search visits first.
+#: Blocks that a search visits first; then come four times as many, and so on, each time with a higher least cosine.
 FIRST_BLOCKS = 8
+#: Vectors searched at a time.
+BATCH = 512
 
 Vector = tuple[tuple[int, int], ...]
 
@@ -62,69 +65,89 @@ class ExampleIndex:
         vectors = sorted(entries, key=lambda v: ([t for t, _ in v], v))  # alike ones share blocks
         self.counts = np.array([entries[v][:2] for v in vectors], float).reshape(-1, 2)
         self.ids = [entries[v][2] for v in vectors]
-        self.blocks = -(-len(vectors) // BLOCK)
-        postings = sorted((t, i, w) for i, v in enumerate(vectors) for t, w in zip(*self.weights(v), strict=True))
-        self.entry = np.array([p[1] for p in postings], np.int64)
-        self.weight = np.array([p[2] for p in postings])
-        place = np.array([p[0] for p in postings], np.int64) * self.blocks + self.entry // BLOCK
-        self.bounds = np.searchsorted(place, np.arange(len(terms) * self.blocks + 1))
-        self.most = np.zeros(len(terms) * self.blocks)
-        np.maximum.at(self.most, place, self.weight)
-        self.most = self.most.reshape(len(terms), self.blocks)
+        #: For each block its first entry, its terms and their weights in its entries.
+        self.blocks = []
+        self.most = np.zeros((len(terms), -(-len(vectors) // BLOCK)))
+        for first in range(0, len(vectors), BLOCK):
+            rows = [self.weights(v) for v in vectors[first : first + BLOCK]]
+            held = np.unique(np.concatenate([t for t, _ in rows]))
+            table = np.zeros((len(held), len(rows)))
+            for i, (t, w) in enumerate(rows):
+                table[np.searchsorted(held, t), i] = w
+            self.most[held, len(self.blocks)] = table.max(axis=1)
+            self.blocks.append((first, held, table))
         self._known: dict[Vector, tuple[float, list[int]]] = {}
 
-    def weights(self, vector: Vector) -> tuple[list[int], list[float]]:
+    def weights(self, vector: Vector) -> tuple[np.ndarray, np.ndarray]:
         """Terms and their weights, in a vector of length 1."""
-        terms = [t for t, _ in vector]
-        w = (1 + np.log([n for _, n in vector])) * self.idf[terms]
-        return terms, (w / np.sqrt((w**2).sum())).tolist()
-
-    def _cosines(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> np.ndarray:
-        """The cosine of every entry in these blocks; 0 elsewhere."""
-        cosine = np.zeros((self.blocks, BLOCK))
-        if len(blocks) <= FIRST_BLOCKS:
-            cells = (terms[:, None] * self.blocks + blocks).ravel()
-            low = self.bounds[cells]
-            size = self.bounds[cells + 1] - low
-            at = np.repeat(low - np.cumsum(size) + size, size) + np.arange(size.sum())
-            np.add.at(cosine.reshape(-1), self.entry[at], np.repeat(np.repeat(weights, len(blocks)), size) * self.weight[at])
-            return cosine.reshape(-1)
-        # Of many blocks, whole lists are faster to add than pieces of them.
-        for term, weight in zip(terms.tolist(), weights.tolist(), strict=True):
-            low, high = self.bounds[term * self.blocks], self.bounds[(term + 1) * self.blocks]
-            cosine.reshape(-1)[self.entry[low:high]] += weight * self.weight[low:high]
-        wanted = np.zeros((self.blocks, 1), bool)
-        wanted[blocks] = True
-        return (cosine * wanted).reshape(-1)
-
-    def nearest(self, vector: Vector, k: int = NEIGHBOURS) -> list[tuple[float, int]]:
-        """Cosine and entry of the k nearest entries, nearest first; of equally near ones, those listed first."""
-        terms, weights = map(np.array, self.weights(vector))
-        most = weights @ self.most[terms]
-        order = np.argsort(-most, kind="stable")
-        cosine = self._cosines(terms, weights, order[:FIRST_BLOCKS])
-        least = lambda: np.partition(cosine, -k)[-k] if len(cosine) > k else 0.0
-        rest = order[FIRST_BLOCKS:]
-        rest = rest[(most[rest] > 0) & (most[rest] >= least() - 1e-11)]
-        if len(rest):
-            cosine += self._cosines(terms, weights, rest)
-        near = np.flatnonzero((cosine > 0) & (cosine >= least() - 1e-11))
-        near = near[np.lexsort((near, -np.round(cosine[near], 12)))[:k]]
-        return list(zip(np.round(cosine[near], 12).tolist(), near.tolist(), strict=True))
-
-    def vote(self, vector: Vector) -> tuple[float, list[int]]:
-        """The share of toxic examples around a vector, near ones counting most, and the nearest examples' ids."""
-        if not vector:
-            return self.rate_without, []
-        if vector not in self._known:
-            if len(self._known) > 100_000:
-                self._known.clear()
-            near = self.nearest(vector)
-            votes = np.array([c**2 for c, _ in near])
-            counts = self.counts[[i for _, i in near]].reshape(-1, 2)
-            score = (votes @ counts[:, 1] + 0.5 * self.rate) / (votes @ counts[:, 0] + 0.5)
-            self._known[vector] = float(score), [self.ids[i] for _, i in near[:3]]
-        return self._known[vector]
+        terms, counts = np.array(vector).T
+        w = (1 + np.log(counts)) * self.idf[terms]
+        return terms, w / np.sqrt((w**2).sum())
+
+    def _visit(self, queries: np.ndarray, wanted: np.ndarray, least: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query, entry and cosine of all entries in the wanted blocks (queries x blocks) that reach the query's least."""
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        for (first, held, table), chosen in zip(self.blocks, wanted.T, strict=True):
+            rows = np.flatnonzero(chosen)
+            if len(rows):
+                cosine = queries[np.ix_(rows, held)] @ table
+                near, entry = np.nonzero((cosine > 0) & (cosine >= least[rows, None]))
+                found.append((rows[near], entry + first, cosine[near, entry]))
+        query, entry, cosine = map(np.concatenate, zip(*found, strict=True))
+        return query, entry, np.round(cosine, 12)
+
+    def nearest(self, vectors: list[Vector], k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each vector its k nearest entries: the vector's place, the entry and the cosine, nearest first.
+
+        Of equally near entries, those listed first count. Entries without a common term are never near.
+        """
+        queries = np.zeros((len(vectors), len(self.terms)))
+        for i, vector in enumerate(vectors):
+            terms, weights = self.weights(vector)
+            queries[i, terms] = weights
+        most = queries @ self.most
+        rank = np.empty(most.shape, np.int64)
+        np.put_along_axis(rank, np.argsort(-most, axis=1, kind="stable"), np.arange(most.shape[1])[None], axis=1)
+
+        def best(*parts: tuple[np.ndarray, ...]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+            query, entry, cosine = map(np.concatenate, zip(*parts, strict=True))
+            order = np.argsort(query.astype(np.int16), kind="stable")
+            query, entry, cosine = query[order], entry[order], cosine[order]
+            sizes = np.bincount(query, minlength=len(vectors))
+            table = np.zeros((len(vectors), max(k, sizes.max())))
+            table[query, np.arange(len(query)) - np.repeat(np.cumsum(sizes) - sizes, sizes)] = cosine
+            near = np.flatnonzero(cosine >= np.partition(table, -k, axis=1)[query, -k])  # the k nearest and those as near
+            near = near[np.lexsort((entry[near], -cosine[near], query[near]))]
+            place = np.arange(len(near)) - np.searchsorted(query[near], query[near])
+            near, place = near[place < k], place[place < k]
+            return query[near], entry[near], cosine[near], place
+
+        found = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64)
+        least, low = np.zeros(len(vectors)), 0
+        while low < most.shape[1]:
+            high = FIRST_BLOCKS if not low else 4 * low
+            wanted = (rank >= low) & (rank < high) & (most > 0) & (most >= least[:, None])
+            found = best(found[:3], self._visit(queries, wanted, least))
+            last = found[3] == k - 1
+            least[found[0][last]] = found[2][last] - 1e-11
+            low = high
+        return found[:3]
+
+    def votes(self, vectors: list[Vector]) -> list[tuple[float, list[int]]]:
+        """For each vector the share of toxic examples around it, near ones counting most, and the nearest examples' ids."""
+        if len(self._known) > 100_000:
+            self._known.clear()
+        self._known[()] = self.rate_without, []
+        new = list(dict.fromkeys(v for v in vectors if v not in self._known))
+        for start in range(0, len(new), BATCH):
+            part = new[start : start + BATCH]
+            query, entry, cosine = self.nearest(part)
+            total, toxic = (np.bincount(query, cosine**2 * self.counts[entry, c], len(part)) for c in (0, 1))
+            scores = (toxic + 0.5 * self.rate) / (total + 0.5)
+            cuts = np.searchsorted(query, np.arange(len(part) + 1)).tolist()
+            for i, vector in enumerate(part):
+                self._known[vector] = float(scores[i]), [self.ids[e] for e in entry[cuts[i] : min(cuts[i] + 3, cuts[i + 1])]]
+        return [self._known[v] for v in vectors]
 
 
 def learn_toxicity(documents: DataFrame, labels: DataFrame, most: int = EXAMPLES, deviations: float = DEVIATIONS) -> ExampleIndex:
@@ -185,7 +208,7 @@ def score_toxicity(documents: DataFrame, index: ExampleIndex) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in words.slices(batch):
-                votes = [shared.value.vote(v) for v in term_vectors(part.column("text"), shared.value.terms)]
+                votes = shared.value.votes(term_vectors(part.column("text"), shared.value.terms))
                 yield pa.record_batch(
                     [part.column("doc_id"), pa.array([v[0] for v in votes], pa.float64()), pa.array([v[1] for v in votes], pa.list_(pa.int64()))],
                     ["doc_id", "score", "evidence"],

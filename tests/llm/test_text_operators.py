@@ -200,13 +200,16 @@ def test_block_search_equals_a_full_scan():
     vector = lambda: tuple(sorted((int(t), int(random.integers(1, 4))) for t in set(random.integers(0, 30, int(random.integers(1, 6))))))
     index = toxicity.ExampleIndex(np.arange(30, dtype=np.uint64), [(i, i % 2, vector()) for i in range(900)])
     dense = np.zeros((len(index.ids), 30))
-    for t in range(30):
-        low, high = index.bounds[t * index.blocks], index.bounds[(t + 1) * index.blocks]
-        dense[index.entry[low:high], t] = index.weight[low:high]
-    for _ in range(100):
-        terms, weights = index.weights(query := vector())
-        cosines = sorted((np.round(dense[:, terms] @ weights, 9)), reverse=True)[: toxicity.NEIGHBOURS]
-        assert [round(c, 9) for c, _ in index.nearest(query)] == pytest.approx([c for c in cosines if c > 0], abs=1e-8)
+    for first, held, table in index.blocks:
+        dense[first : first + table.shape[1], held] = table.T
+    queries = [vector() for _ in range(100)]
+    place, entry, cosine = index.nearest(queries)
+    for i, query in enumerate(queries):
+        terms, weights = index.weights(query)
+        every = np.round(dense[:, terms] @ weights, 12)
+        order = sorted(np.flatnonzero(every > 0).tolist(), key=lambda e: (-every[e], e))[: toxicity.NEIGHBOURS]
+        assert entry[place == i].tolist() == order
+        assert cosine[place == i] == pytest.approx(every[order], abs=1e-11)
 
 
 @settings(max_examples=300, deadline=None)
