@@ -6,8 +6,6 @@ as it arrived. Totals for percentages are scalar subqueries, not driver values.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +14,19 @@ from ridelake.sources.readers import zone_role
 from ridelake.sources.schemas import TRIP_KEY_COLUMNS
 
 BIN_WIDTH = 2.5
+#: Rows that one task may merge for a sample.
+MERGED_ROWS = 5_000_000
+
+
+def _narrow(keyed: DataFrame, n: int) -> DataFrame:
+    """Only rows below the smallest power-of-two share of all hashes that still leaves n rows.
+
+    One aggregate counts all shares at once, so repeated rows, which have equal hashes, can't make it too small.
+    """
+    bounds = [2 ** (64 - i) - 2 ** 63 for i in range(1, 48)]
+    counts = keyed.agg(*[F.count_if(F.col("_draw") < F.lit(b)) for b in bounds]).first()
+    enough = [b for b, count in zip(bounds, counts, strict=True) if count >= n]
+    return keyed.where(F.col("_draw") < F.lit(enough[-1])) if enough else keyed
 
 
 def sample_trips(raw_month: DataFrame, n: int = 50_000, seed: int = 42) -> DataFrame:
@@ -25,30 +36,14 @@ def sample_trips(raw_month: DataFrame, n: int = 50_000, seed: int = 42) -> DataF
     kept. Identical rows share a hash and are interchangeable, so the drawn
     multiset depends on neither file layout nor task order.
 
-    To keep the final top-n merge small on a large month, rows are first
-    filtered to hashes below a threshold chosen from the row count so that,
-    with overwhelming probability, more than n rows pass (ten standard
-    deviations of margin). The n smallest hashes always pass such a filter,
-    so the result equals the unfiltered draw; if too few rows pass, the draw
-    is repeated without the filter.
+    Each task keeps its n smallest rows and one merges them, in a single scan.
+    A month of so many tasks that more than ``MERGED_ROWS`` could meet there is
+    first narrowed to the smallest hashes, which gives the same rows.
     """
-    key = F.xxhash64(F.lit(seed), *[F.col(c) for c in TRIP_KEY_COLUMNS])
-    keyed = raw_month.withColumn("_draw", key)
-    total = raw_month.count()
-    if total <= n:
-        return raw_month.select(*TRIP_KEY_COLUMNS)
-
-    def draw(df: DataFrame) -> DataFrame:
-        return df.orderBy("_draw", *TRIP_KEY_COLUMNS).limit(n).select(*TRIP_KEY_COLUMNS)
-
-    share = min(1.0, (n + 10 * math.sqrt(n) + 1000) / total)
-    if share >= 1.0:
-        return draw(keyed)
-    threshold = int(-(2 ** 63) + share * 2 ** 64)
-    narrowed = draw(keyed.where(F.col("_draw") < F.lit(threshold)))
-    if narrowed.count() >= n:
-        return narrowed
-    return draw(keyed)
+    keyed = raw_month.select(*TRIP_KEY_COLUMNS, F.xxhash64(F.lit(seed), *TRIP_KEY_COLUMNS).alias("_draw"))
+    if n * raw_month.rdd.getNumPartitions() > MERGED_ROWS:
+        keyed = _narrow(keyed, n)
+    return keyed.orderBy("_draw", *TRIP_KEY_COLUMNS).limit(n).select(*TRIP_KEY_COLUMNS)
 
 
 def raw_platform_mix(raw_month: DataFrame) -> DataFrame:

@@ -214,7 +214,8 @@ def run_period(spark: SparkSession, source: DataFrame, zones: DataFrame, lake: L
     if not lake_ops.is_valid_period(year, month, as_of=as_of):
         raise ValueError(f"period {year}-{month:02d} is not a loadable month")
     period = [(year, month)]
-    listing = files.list_objects(spark, lake.root)
+    folders = period_dirs(lake.raw, year, month) + period_dirs(lake.processed, year, month)
+    listing = files.list_objects(spark, lake.root, folders)  # the month's own files, however large the lake
     landed = land_raw_months(spark, source, listing, lake, period).collect()
     if any(r["action"] == "error" for r in landed):
         raise RuntimeError(f"landing {year}-{month:02d} failed")
@@ -225,7 +226,7 @@ def run_period(spark: SparkSession, source: DataFrame, zones: DataFrame, lake: L
         raw = cast_to_schema(source, RAW_TRIP_SCHEMA) if raw_rows else read_raw_layer(spark, lake.raw, period)
         clean_and_write(spark, raw, zones, lake.processed, period)
     marts = refresh_marts(spark, lake).count()
-    inventory = lake_ops.lake_inventory(files.list_objects(spark, lake.root), (year, month), (year, month))
+    inventory = lake_ops.lake_inventory(files.list_objects(spark, lake.root, folders), (year, month), (year, month))
     for r in inventory.collect():
         log.info("lake %s %s-%02d: %s files, %.1f MB, complete=%s",
                  r["layer"], r["year"], r["month"], r["files"], r["size_mb"], r["complete"])

@@ -55,23 +55,23 @@ def qualify(spark: SparkSession, path: str) -> str:
     return str(fs.makeQualified(p).toString())
 
 
-def list_objects(spark: SparkSession, root: str) -> DataFrame:
+def list_objects(spark: SparkSession, root: str, folders: list[str] | None = None) -> DataFrame:
     """Every file under ``root`` as (path relative to root, size_bytes, modified_at).
 
+    ``folders``, full paths below ``root``, limit the listing to what lies in them; missing ones are empty.
+
     Hidden names (``_SUCCESS`` markers, ``_temporary`` leftovers) are listed too,
     unlike Spark's data-file index, because the lake jobs reason about them.
     """
-    fs, p = _fs(spark, root)
+    base = qualify(spark, root).rstrip("/") + "/"
     rows = []
-    if fs.exists(p):
-        base = str(fs.makeQualified(p).toString()).rstrip("/") + "/"
-        it = fs.listFiles(p, True)
-        while it.hasNext():
+    for folder in [root] if folders is None else folders:
+        fs, p = _fs(spark, folder)
+        it = fs.listFiles(p, True) if fs.exists(p) else None
+        while it is not None and it.hasNext():
             st = it.next()
-            full = str(st.getPath().toString())
-            rel = full[len(base):] if full.startswith(base) else full
             stamp = datetime.fromtimestamp(st.getModificationTime() / 1000, tz=timezone.utc)
-            rows.append((rel, int(st.getLen()), stamp.replace(tzinfo=None)))
+            rows.append((str(st.getPath().toString()).removeprefix(base), int(st.getLen()), stamp.replace(tzinfo=None)))
     return spark.createDataFrame(rows, LAKE_OBJECT_SCHEMA)
 
 

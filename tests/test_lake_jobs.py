@@ -217,6 +217,8 @@ def test_file_listing_includes_markers(spark, small, tmp_path):
     pipeline.clean_and_write(spark, raw, zones, lake.processed, [(2024, 1)])
     keys = [r.path for r in files.list_objects(spark, lake.root).collect()]
     assert "processed/year=2024/month=1/_SUCCESS" in keys
+    folders = [f"{lake.processed}/year=2024/month=1", f"{lake.raw}/year=2024/month=1"]
+    assert sorted(r.path for r in files.list_objects(spark, lake.root, folders).collect()) == sorted(k for k in keys if "/month=1/" in k)
     assert [tuple(r) for r in lake_ops.pending_periods(files.list_objects(spark, lake.root)).collect()] == []
 
 

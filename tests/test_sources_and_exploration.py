@@ -7,6 +7,7 @@ import math
 from collections import Counter
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from ridelake import jobs
@@ -182,7 +183,9 @@ def test_heavy_zones_cover_every_heavy_id(spark):
             assert key not in heavy
 
 
-def test_narrowed_sample_equals_the_full_draw(spark):
+@pytest.mark.parametrize("merged_rows", [0, exploration.MERGED_ROWS])
+def test_narrowed_sample_equals_the_full_draw(spark, monkeypatch, merged_rows):
+    monkeypatch.setattr(exploration, "MERGED_ROWS", merged_rows)
     month = scan_raw_month(spark, table_path(data_dir("sf0.1"), "trip_records"), 2023, 1)
     from ridelake.sources.schemas import TRIP_KEY_COLUMNS
 
@@ -193,3 +196,13 @@ def test_narrowed_sample_equals_the_full_draw(spark):
     nan_safe = lambda rows: Counter(tuple("nan" if isinstance(v, float) and math.isnan(v) else v for v in r)
                                     for r in rows)
     assert nan_safe(got) == nan_safe(full.collect())
+
+
+def test_sample_of_a_month_of_copies_is_whole(spark, monkeypatch):
+    monkeypatch.setattr(exploration, "MERGED_ROWS", 0)
+    month = scan_raw_month(spark, table_path(data_dir("sf0.001"), "trip_records"), 2023, 1)
+    copies = month.limit(1).crossJoin(spark.range(3000)).drop("id").union(month)
+    total = copies.count()
+    assert exploration.sample_trips(copies, 2500).count() == 2500
+    assert exploration.sample_trips(copies, total + 1).count() == total
+    assert exploration.sample_trips(month.limit(0), 10).count() == 0
