@@ -1,6 +1,7 @@
 """Passages of benchmark items inside documents, found even if some words were changed, added or left out.
 
-Texts are compared as sequences of words, without case and punctuation. A random walk reads a sequence and copies
+Texts are compared as sequences of words, without case and punctuation; in scripts written without blanks each
+character is a word. A random walk reads a sequence and copies
 each word a random number of times, the same number for the same word at the same step; two sequences at a small
 edit distance then agree in many places of their copies. A few sampled places form a key. Windows of a document's
 words, as long as an item, are looked up by many such keys, and every match is verified by its exact edit distance.
@@ -28,8 +29,13 @@ REPEATS = 4
 #: Random walks, and keys taken from each.
 WALKS = 8
 KEYS = 6
-#: Items searched for in one reading of the documents.
-ITEMS_AT_ONCE = 50_000
+#: Bytes of items searched for in one reading of the documents; each item counts ITEM_BYTES besides its text.
+BYTES_AT_ONCE = 64 << 20
+ITEM_BYTES = 1000
+#: Scripts written without blanks, as ranges of code points: Thai and Lao, Myanmar, Khmer, Japanese kana, Han.
+UNSPACED = [(0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3005, 0x3007), (0x3040, 0x30FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF)]
+#: Their punctuation.
+MARKS = [(0x3000, 0x3004), (0x3008, 0x303F), (0xFF00, 0xFF0F), (0xFF1A, 0xFF20), (0xFF3B, 0xFF40), (0xFF5B, 0xFF65)]
 
 _random = np.random.default_rng(31)
 _TURNS = _random.integers(1, 2**63, (WALKS, 1024), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -37,6 +43,27 @@ _TURNS = _random.integers(1, 2**63, (WALKS, 1024), dtype=np.uint64) * np.uint64(
 _PLACES = np.sort(_random.random((WALKS, KEYS, 2)), axis=2)
 
 
+def word_spans(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and for each text the index of its first word, with the total last."""
+    starts, ends, first = words.word_spans(data, at, words.NOT_WORD)
+    lead = np.flatnonzero(data >= 0xE0)
+    if not len(lead):
+        return starts, ends, first
+    size = np.where(data[lead] >= 0xF0, 4, 3)
+    code = np.where(size == 4, data[lead] & 7, data[lead] & 15).astype(np.int64)
+    for k in (1, 2, 3):
+        code = np.where(k < size, code << 6 | data[np.minimum(lead + k, len(data) - 1)] & 63, code)
+    among = lambda ranges: np.any([(code >= low) & (code <= high) for low, high in ranges], axis=0)
+    mark = among(MARKS)
+    single = mark | among(UNSPACED)
+    cuts = np.unique(np.concatenate((lead[single], (lead + size)[single])))
+    word = np.searchsorted(starts, cuts, "right") - 1
+    cuts = cuts[(starts[word] < cuts) & (cuts < ends[word])]
+    starts, ends = np.sort(np.concatenate((starts, cuts))), np.sort(np.concatenate((ends, cuts)))
+    kept = ~np.isin(starts, lead[mark])
+    return starts[kept], ends[kept], np.searchsorted(starts[kept], at)
+
+
 def walk_keys(hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """A row for each window of words, a column for each key: a hash of the words at two steps of a random walk.
 
@@ -89,7 +116,9 @@ class Items(NamedTuple):
     """Benchmark items as word hashes.
 
     pairs: all their pairs of neighbouring words; own_pairs: those of each item; least_pairs: by length, the fewest
-    that a match must share; in_length: which pairs occur in items of each length; keys and owners: the walk keys of all items, sorted, and the items they belong to.
+    that a match must share; in_lengths: for each pair the lengths of the items it occurs in, as places in least_pairs,
+    one pair after another, and first_length: where each pair's begin; keys and owners: the walk keys of all items, sorted,
+    and the items they belong to.
     """
 
     ids: list[int]
@@ -98,15 +127,18 @@ class Items(NamedTuple):
     pairs: np.ndarray
     pair_filter: np.ndarray
     least_pairs: dict[int, int]
-    in_length: np.ndarray
+    in_lengths: np.ndarray
+    first_length: np.ndarray
     keys: np.ndarray
     owners: np.ndarray
     similarity: float
 
     @classmethod
-    def build(cls, ids: list[int], texts: pa.Array, similarity: float) -> Items:
-        hashes, first = words.words(texts, words.NOT_WORD)
-        found = [(i, hashes[a:b]) for i, a, b in zip(ids, first[:-1], first[1:], strict=True) if b - a >= LEAST_WORDS]
+    def build(cls, ids: list[int], texts: pa.Array, similarity: float, least_words: int = LEAST_WORDS) -> Items:
+        data, at = words.text_bytes(texts)
+        starts, ends, first = word_spans(data, at)
+        hashes = words.hash_spans(data, starts, ends)
+        found = [(i, hashes[a:b]) for i, a, b in zip(ids, first[:-1], first[1:], strict=True) if b - a >= least_words]
         own_pairs = [np.unique(words.chains(h, 2)) for _, h in found]
         pairs = np.unique(np.concatenate(own_pairs or [np.empty(0, np.uint64)]))
         pair_filter = np.zeros(1 << 20, bool)
@@ -116,13 +148,13 @@ class Items(NamedTuple):
             # An edit changes two pairs at most.
             least[len(h)] = min(least.get(len(h), len(h)), len(own) - 2 * _allowed(len(h), similarity))
         lengths = np.array([len(h) for _, h in found], np.int64)
-        in_length = np.zeros((len(pairs), len(least)), bool)
-        for column, n in enumerate(least):
-            for i in np.flatnonzero(lengths == n).tolist():
-                in_length[np.searchsorted(pairs, own_pairs[i]), column] = True
+        column = {n: c for c, n in enumerate(least)}
+        cells = [np.searchsorted(pairs, own) * len(least) + column[len(h)] for (_, h), own in zip(found, own_pairs, strict=True)]
+        cells = np.unique(np.concatenate(cells or [np.empty(0, np.int64)]))
+        first_length = np.searchsorted(cells, np.arange(len(pairs) + 1) * len(least))
         table = walk_keys(np.concatenate([h for _, h in found] or [hashes[:0]]), np.cumsum(lengths) - lengths, lengths)
         order = np.argsort(table, axis=None, kind="stable")
-        return cls([i for i, _ in found], [h for _, h in found], own_pairs, pairs, pair_filter, least, in_length, table.ravel()[order], order // (WALKS * KEYS), similarity)
+        return cls([i for i, _ in found], [h for _, h in found], own_pairs, pairs, pair_filter, least, cells % max(1, len(least)), first_length, table.ravel()[order], order // (WALKS * KEYS), similarity)
 
     def windows(self, hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Starts and lengths of all windows that share enough pairs with the items of their length."""
@@ -131,13 +163,21 @@ class Items(NamedTuple):
         place = np.minimum(np.searchsorted(self.pairs, pairs[maybe]), len(self.pairs) - 1)
         known = self.pairs[place] == pairs[maybe]
         maybe, place = maybe[known], place[known]
-        new = _new_pairs(pairs)[maybe]
+        low = self.first_length[place]
+        size = self.first_length[place + 1] - low
+        columns = self.in_lengths[np.repeat(low - np.cumsum(size) + size, size) + np.arange(size.sum())]
+        order = np.argsort(columns, kind="stable")
+        by_length = np.repeat(maybe, size)[order]
+        cuts = np.searchsorted(columns[order], np.arange(len(self.least_pairs) + 1)).tolist()
+        new = _new_pairs(pairs)
         last = np.repeat(first[1:], np.diff(first))
         found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
         for column, (n, least) in enumerate(self.least_pairs.items()):
             k, least = _allowed(n, self.similarity), max(1, least)
-            own = self.in_length[place, column]
-            at, new_at = maybe[own], maybe[own & new]
+            at = by_length[cuts[column] : cuts[column + 1]]
+            if len(at) < least:
+                continue
+            new_at = at[new[at]]
             low, high = at[least - 1 :] - (n + k - 2), at[: max(0, len(at) - least + 1)]
             close = low <= high  # so many pairs lie in one window; it starts from low to high
             low, high = np.maximum(low[close], 0), high[close]
@@ -195,26 +235,29 @@ def _allowed(n: int, similarity: float) -> int:
 _OUT = {"doc_id": pa.int64(), "item_id": pa.int64(), "edits": pa.int64(), "item_words": pa.int64(), "start": pa.int64(), "end": pa.int64()}
 
 
-def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY, least_words: int = LEAST_WORDS) -> DataFrame:
     """A row for every document of (doc_id, text) and item of benchmark (item_id, text) that it holds.
 
     A document holds an item if some stretch of its words is within an edit distance of (1 - similarity) times the
     item's words. Columns: doc_id, item_id, edits, item_words, and the code points start and end (exclusive) of the
     best stretch; the first of equally good ones.
 
-    Items with fewer than five words and null texts are left out; null or empty documents hold nothing. Repeated rows
-    count each; other columns are ignored. Empty tables give no rows. Items are searched in blocks of 50,000, each in
-    one reading of the documents without a shuffle.
+    Items with fewer than least_words words (two at least) and null texts are left out: a word or two would occur in many
+    clean documents. Null or empty documents hold nothing. Repeated rows count each; other columns are ignored. Empty
+    tables give no rows. Items are searched in blocks of 64 MB, each in one reading of the documents without a shuffle.
     """
+    if least_words < 2:
+        raise ValueError("least_words must be at least 2")
     spark = documents.sparkSession
     items = benchmark.select(F.col("item_id").cast("long"), "text").dropna()
-    blocks = max(1, -(-items.count() // ITEMS_AT_ONCE))
+    size = items.agg(F.sum(F.octet_length("text") + ITEM_BYTES)).first()[0] or 0
+    blocks = max(1, -(-size // BYTES_AT_ONCE))
     texts = documents.select(F.col("doc_id").cast("long"), "text")
 
     def search_block(block: int) -> DataFrame:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow().combine_chunks()
         batch = own.column("text").combine_chunks()
-        built = Items.build(own.column("item_id").to_pylist(), batch if isinstance(batch, pa.Array) else pa.array([], pa.string()), similarity)
+        built = Items.build(own.column("item_id").to_pylist(), batch if isinstance(batch, pa.Array) else pa.array([], pa.string()), similarity, least_words)
         shared = spark.sparkContext.broadcast(built)
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,7 +265,7 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, similari
             for batch in batches:
                 for part in words.slices(batch):
                     data, at = words.text_bytes(part.column("text"))
-                    starts, ends, first = words.word_spans(data, at, words.NOT_WORD)
+                    starts, ends, first = word_spans(data, at)
                     ids, rows = part.column("doc_id").to_pylist(), []
                     for t, item, edits, a, b in found.search(words.hash_spans(data, starts, ends), first):
                         low, high = int(starts[first[t] + a]), int(ends[first[t] + b - 1])

@@ -308,6 +308,26 @@ def test_copy_after_its_own_beginning_is_found():
     assert [edits for _, _, edits, _, _ in items.search(hashes, first)] == [0]
 
 
+def test_passages_in_scripts_without_blanks_and_short_ones(spark):
+    items = [(1, "今天天气很好我们去公园"), (2, "ภาษาไทยไม่มีช่องว่าง"), (3, "three short words"), (4, "完全不同的一句话在这里")]
+    texts = ["他说：今天天气很好，我们去公园。Then more", "x ภาษาไทยไม่มีช่องว่าง y", "only Three, short words here", "今天 公园", "昨天今天天气很好我们去校园玩", None, ""]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = benchmark_passages.find_benchmark_passages(documents, benchmark, least_words=3).collect()
+    assert {(r.doc_id, r.item_id, r.edits) for r in found} == {(0, 1, 0), (1, 2, 0), (2, 3, 0), (4, 1, 1)}
+    held = {r.doc_id: texts[r.doc_id][r.start : r.end] for r in found}
+    assert held[0] == "今天天气很好，我们去公园" and held[1] == items[1][1] and held[2] == "Three, short words"
+    assert {r.item_id for r in benchmark_passages.find_benchmark_passages(documents, benchmark).collect()} == {1, 2}
+
+
+def test_words_of_mixed_scripts():
+    texts = ["ab漢字cd、é 𠀀x", "", "한국어 text", "。"]
+    data, at = words.text_bytes(pa.array(texts))
+    starts, ends, first = benchmark_passages.word_spans(data, at)
+    assert [data[a:b].tobytes().decode() for a, b in zip(starts, ends)] == ["ab", "漢", "字", "cd", "é", "𠀀", "x", "한국어", "text"]
+    assert first.tolist() == [0, 7, 7, 9, 9]
+
+
 def test_short_texts_fill_their_sequences():
     pieces = [packing.Piece(i, 0, np.arange(3, dtype=np.uint32), 3, 0) for i in range(20_000)]
     sequences, rest = packing.pack(pieces, packing.Limits(segments=1024), last=True)
