@@ -18,11 +18,12 @@ from ridelake.llm.samples import labelled_sample
 
 #: Words in a passage.
 PASSAGE_WORDS = 64
-#: Labelled documents that a model is fitted on, and passages of each, evenly spread. Scoring uses all passages.
+#: Labelled documents that a model is fitted on, with all their passages.
 TRAINING_DOCUMENTS = 12_000
-TRAINING_PASSAGES = 64
 CODE_SIZE = 12
-EPOCHS = 30
+#: Steps of the training and documents in each, whatever the number of labels.
+STEPS = 1400
+STEP_DOCUMENTS = 256
 
 _GROUPS = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789", " ", "\n\r\t", ".", ",;:", "!?", "|", "'\"()-")
 
@@ -135,9 +136,9 @@ def fit(features: np.ndarray, begins: np.ndarray, labels: np.ndarray, seed: int
     )
     moments = {k: (0.0, 0.0) for k in ("encoder", "attend", "gate", "weight", "out", "bias")}
     step, size = 0, np.diff(begins)
-    for _ in range(EPOCHS if len(labels) >= 2000 else 4 * EPOCHS):
-        order = random.permutation(len(labels))
-        for chosen in np.array_split(order, -(-len(order) // 256)):
+    parts = -(-len(labels) // STEP_DOCUMENTS)
+    for _ in range(-(-STEPS // parts)):
+        for chosen in np.array_split(random.permutation(len(labels)), parts):
             step += 1
             ends = np.cumsum(size[chosen])
             rows = np.arange(ends[-1]) + np.repeat(begins[chosen] - ends + size[chosen], size[chosen])
@@ -162,7 +163,7 @@ def learn_quality(documents: DataFrame, labels: DataFrame, most: int = TRAINING_
         for batch in batches:
             for part in words.slices(batch):
                 features, begins = passage_features(part.column("text"))
-                bags = [features[np.unique(np.linspace(a, b - 1, TRAINING_PASSAGES).astype(int))] for a, b in zip(begins[:-1], begins[1:], strict=True)]
+                bags = [features[a:b] for a, b in zip(begins[:-1], begins[1:], strict=True)]
                 yield pa.record_batch([part.column("doc_id"), part.column("label"), pa.array([b.tobytes() for b in bags], pa.binary())], ["doc_id", "label", "bag"])
 
     sample = labelled_sample(documents, labels, "quality", most).mapInArrow(encode, "doc_id long, label int, bag binary").toArrow().sort_by("doc_id")
