@@ -24,7 +24,6 @@ from ridelake.functions.expressions import period_start
 from ridelake.operators.cleaning import CLEAN_TRIPS_SQL, enrich, keep_valid
 from ridelake.operators.marts import rank_within_period
 from ridelake.plans.periods import period_filter
-from ridelake.plans.pipeline import ROWS_PER_BUCKET
 from ridelake.sources import files
 from ridelake.sources.layers import MARKER, MAX_RECORDS_PER_FILE, read_processed
 from ridelake.sources.readers import scan_trips
@@ -33,6 +32,8 @@ from ridelake.sources.schemas import PROCESSED_TRIP_SCHEMA, TRIP_KEY_COLUMNS
 LATE_TOLERANCE = "24 hours"
 # Files in one micro-batch at most; the rest follow in the next ones.
 FILES_PER_BATCH = 10_000
+# Rows of a micro-batch for each task that writes a month.
+ROWS_PER_TASK = 10_000_000
 BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
@@ -69,7 +70,7 @@ def append_new_trips(batch: DataFrame, zones: DataFrame, processed_root: str) ->
     except FileNotFoundError:
         pass
     # One task per month and bucket of rows, so a large batch writes few files.
-    buckets = max(1, math.ceil(batch.count() / ROWS_PER_BUCKET))
+    buckets = max(1, math.ceil(batch.count() / ROWS_PER_TASK))
     bucket = F.pmod(F.xxhash64("pickup_datetime", "PULocationID", "DOLocationID"), F.lit(buckets))
     (enrich(unique, zones).select(*PROCESSED_TRIP_SCHEMA.fieldNames())
      .repartition("year", "month", bucket)

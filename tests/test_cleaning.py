@@ -6,9 +6,10 @@ The trips and zones below are made up for the test; each row exercises one rule.
 from __future__ import annotations
 
 import math
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from ridelake.operators import dashboard, marts
 from ridelake.operators.cleaning import add_dropoff_zone, clean_quality_report, clean_trips
@@ -107,6 +108,17 @@ def test_bucketed_cleaning_matches_plain(spark, zones):
     assert plain == bucketed
 
 
+def test_each_task_cleans_one_bucket_of_one_month(spark, zones):
+    start = datetime(2024, 1, 1)
+    rows = [("HV0003", start + timedelta(minutes=i // 2), 1, 2, 3.0, 10.0, 0.0 if i % 2 else -0.0, "N", 2024, 1 + i // 2 % 4)
+            for i in range(1200)]
+    trips = clean_trips(trips_frame(spark, rows), zones, {(2024, m): 5 for m in (1, 2, 3, 4)})
+    tasks = trips.groupBy(F.spark_partition_id().alias("task")).agg(
+        F.count("*").alias("n"), F.count_distinct("year", "month", "_bucket").alias("buckets")).collect()
+    assert len(tasks) == 20 and {t.buckets for t in tasks} == {1}
+    assert sum(t.n for t in tasks) == 600  # each trip is there twice
+
+
 def test_conflicting_zone_rows_are_rejected(spark):
     df = spark.createDataFrame([(1, "Queens", "Airport"), (1, "Queens", "Other name"), (2, "X", "Y")],
                                "LocationID BIGINT, Borough STRING, Zone STRING")
