@@ -12,16 +12,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridelake.functions.expressions import platform_name
-from ridelake.operators.cleaning import keep_valid
+from ridelake.operators.cleaning import keep_valid, tasks_for
 from ridelake.sources.readers import cast_to_schema
 from ridelake.sources.schemas import RAW_TRIP_SCHEMA, TRIP_KEY_COLUMNS
 
 
-def timed_trips(raw: DataFrame) -> DataFrame:
+def timed_trips(raw: DataFrame, tasks: int) -> DataFrame:
     """Valid trips with a drop-off after their pickup, each once: the trip columns and dropoff_datetime."""
     schema = T.StructType([*RAW_TRIP_SCHEMA.fields, T.StructField("dropoff_datetime", T.TimestampNTZType())])
     later = F.col("dropoff_datetime") > F.col("pickup_datetime")
-    return keep_valid(cast_to_schema(raw, schema)).where(later).dropDuplicates([*TRIP_KEY_COLUMNS, "dropoff_datetime"])
+    return (keep_valid(cast_to_schema(raw, schema)).where(later)
+            .repartition(tasks, "pickup_datetime", "dropoff_datetime", "PULocationID", "DOLocationID")
+            .dropDuplicates([*TRIP_KEY_COLUMNS, "dropoff_datetime"]))
 
 
 def trips_in_progress(raw: DataFrame) -> DataFrame:
@@ -32,12 +34,13 @@ def trips_in_progress(raw: DataFrame) -> DataFrame:
     """
     event = lambda at, change: F.struct(F.col(at).alias("at"), F.lit(change).cast("long").alias("change"))
     both = F.array(event("pickup_datetime", 1), event("dropoff_datetime", -1))
-    events = (timed_trips(raw).select(platform_name("hvfhs_license_num").alias("platform"), F.inline(both))
-              .groupBy("platform", "at").agg(F.sum("change").alias("change")))
+    tasks = tasks_for(raw)
+    events = timed_trips(raw, tasks).select(platform_name("hvfhs_license_num").alias("platform"), F.inline(both))
     days = events.groupBy("platform").agg(F.min(F.to_date("at")).alias("first"), F.max(F.to_date("at")).alias("last"))
     midnights = days.select("platform", F.explode(F.transform(F.sequence("first", "last"), lambda day: day.cast("timestamp_ntz"))).alias("at"), F.lit(0).cast("long").alias("change"))
-    events = (events.unionByName(midnights).groupBy("platform", "at").agg(F.sum("change").alias("change"))
-              .select("platform", F.to_date("at").alias("day"), F.hour("at").alias("hour"), "at", "change"))
+    hour = ["platform", "day", "hour"]
+    events = (events.unionByName(midnights).withColumns({"day": F.to_date("at"), "hour": F.hour("at")})
+              .repartition(2 * tasks, *hour).groupBy(*hour, "at").agg(F.sum("change").alias("change")))
     hours = events.groupBy("platform", "day", "hour").agg(F.sum("change").alias("change"))
     earlier = Window.partitionBy("platform").orderBy("day", "hour").rowsBetween(Window.unboundedPreceding, -1)
     hours = hours.select("platform", "day", "hour", F.coalesce(F.sum("change").over(earlier), F.lit(0)).alias("before"))
@@ -56,7 +59,7 @@ def cars_needed_by_zone(raw: DataFrame) -> DataFrame:
     Cars dropped off there earlier that day, or at the very moment of a pickup, can serve it. Each day is judged for
     itself; events of an hour are swept together, so a busy zone is spread over many tasks.
     """
-    trips = timed_trips(raw)
+    trips = timed_trips(raw, tasks_for(raw))
     event = lambda zone, at, taken: F.struct(F.col(zone).alias("LocationID"), F.col(at).alias("at"), F.lit(taken).cast("long").alias("taken"))
     events = (trips.select(F.inline(F.array(event("PULocationID", "pickup_datetime", 1), event("DOLocationID", "dropoff_datetime", -1))))
               .groupBy("LocationID", "at").agg(F.sum("taken").alias("taken"), F.count_if(F.col("taken") > 0).alias("pickups"), F.count_if(F.col("taken") < 0).alias("dropoffs"))

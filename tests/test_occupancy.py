@@ -8,8 +8,9 @@ from datetime import datetime, timedelta
 import numpy as np
 import pytest
 
-from ridelake.operators import occupancy
+from ridelake.operators import cleaning, occupancy
 from ridelake.sources.schemas import RAW_TRIP_SCHEMA
+from tests.test_plans import plan
 
 SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RAW_TRIP_SCHEMA) + ", dropoff_datetime timestamp_ntz"
 START = datetime(2024, 2, 27)
@@ -77,3 +78,9 @@ def test_cars_needed_equals_playing_each_day(spark, trips):
 def test_no_trips(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert occupancy.trips_in_progress(empty).collect() == occupancy.cars_needed_by_zone(empty).collect() == []
+
+
+def test_larger_tables_are_swept_in_more_tasks(spark, trips, monkeypatch):
+    monkeypatch.setattr(cleaning, "TASK_TRIPS", 10)
+    text = plan(occupancy.trips_in_progress(spark.createDataFrame(trips[:500], SCHEMA)))
+    assert ", 50), REPARTITION_BY_NUM" in text and ", 100), REPARTITION_BY_NUM" in text
