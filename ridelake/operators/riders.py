@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridelake.operators.cleaning import CLEAN_TRIPS_SQL, ZONES_SQL, keep_valid
+from ridelake.operators.cleaning import CLEAN_TRIPS_SQL, ZONES_SQL, keep_valid, tasks_for
 from ridelake.sources.readers import cast_to_schema, zone_role
 from ridelake.sources.schemas import RAW_TRIP_SCHEMA, TRIP_KEY_COLUMNS
 
@@ -37,7 +37,9 @@ def shareable_rides(trips: DataFrame, minutes: int = SHARING_MINUTES) -> DataFra
     route = ["platform", "PULocationID", "DOLocationID"]
     at = F.col("pickup_datetime")
     single = trips.select(*route, F.to_date(at).alias("day"), F.hour(at).alias("hour"), at.alias("first"), at.alias("last"), F.lit(1).alias("trips"))
-    chains = _chains(_chains(single, [*route, "day", "hour"], minutes), route, minutes)
+    tasks = tasks_for(trips)
+    hourly = _chains(single.repartition(tasks, *route, "day", "hour"), [*route, "day", "hour"], minutes)
+    chains = _chains(hourly.repartition(tasks, *route), route, minutes)
     n = F.col("trips")
     return (chains.groupBy("platform", "PULocationID")
             .agg(F.sum(n).alias("trips"), F.sum(F.when(n > 1, n).otherwise(0)).alias("shareable"), F.sum(F.floor(n / 2)).alias("cars_saved"))

@@ -8,8 +8,9 @@ from itertools import combinations
 
 import numpy as np
 
-from ridelake.operators import riders
+from ridelake.operators import cleaning, riders
 from ridelake.sources.schemas import RAW_TRIP_SCHEMA
+from tests.test_plans import plan
 
 SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RAW_TRIP_SCHEMA) + ", request_datetime timestamp_ntz"
 START = datetime(2024, 2, 28, 22)
@@ -57,3 +58,11 @@ def test_waits_are_exact_and_occur(spark):
 def test_no_trips(spark):
     zones = spark.createDataFrame([], "LocationID long, Borough string, Zone string")
     assert riders.rider_wait_times(spark.createDataFrame([], SCHEMA), zones).collect() == []
+
+
+def test_larger_tables_are_chained_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "TASK_TRIPS", 10)
+    trips = spark.range(500).selectExpr("'Uber' AS platform", "id % 7 AS PULocationID", "id % 5 AS DOLocationID",
+                                        "timestamp_ntz'2024-01-01' + make_dt_interval(0, 0, id) AS pickup_datetime")
+    text = plan(riders.shareable_rides(trips))
+    assert text.count(", 50), REPARTITION_BY_NUM") == 2  # trips of an hour, then chains of a route
