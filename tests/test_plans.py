@@ -45,6 +45,18 @@ def test_raw_month_filter_reaches_the_scan(spark):
     assert "EqualTo(year,2024)" in text and "EqualTo(month,1)" in text
 
 
+def test_a_period_in_the_file_name_is_read_once_for_each_file(spark, tmp_path):
+    """Trips find their month by their file, in folders with special characters too; no name is searched for each trip."""
+    folder = str(tmp_path / "new trips é%20")
+    for zone, name in [(1, "2024-01"), (2, "2024-12"), (3, "unknown")]:
+        trip = spark.sql(f"SELECT {zone} AS PULocationID, 'fhvhv_tripdata_{name}' AS file")
+        trip.write.mode("append").partitionBy("file").parquet(folder)
+    trips = scan_trips(spark, folder)
+    found = trips.select("PULocationID", "year", "month").orderBy("PULocationID").collect()
+    assert [tuple(r) for r in found] == [(1, 2024, 1), (2, 2024, 12), (3, None, None)]
+    assert "regexp" not in plan(trips.where("year = 2024 AND month IN (1, 12)"))
+
+
 def test_period_read_prunes_partitions(spark, tables, tmp_path):
     raw, zones = tables
     root = str(tmp_path / "processed")
