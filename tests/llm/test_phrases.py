@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ridelake.llm import phrases
@@ -50,3 +52,13 @@ def test_equals_plain_counts(spark, monkeypatch, shard):
 def test_no_rows_and_no_frequent_words(spark):
     one = spark.createDataFrame([(1, "only a few words", "en")], "doc_id long, text string, lang string")
     assert phrases.collocations(one).collect() == phrases.collocations(one.limit(0)).collect() == []
+
+
+def test_counted_phrases_grow_with_the_texts(monkeypatch):
+    """A shard sends the same phrases whether or not those of other shards make them frequent."""
+    monkeypatch.setattr(phrases, "SHARD_WORDS", 10)
+    known = SimpleNamespace(value=[pa.array([None, *["en"] * 4]), pa.array([None, "new", "york", "city", "hall"])])
+    one = pa.record_batch({"lang": ["en"], "text": ["new york city hall new york city hall, new york"]})
+    sent = lambda copies: sum(sum(b["size"].to_pylist()) for b in phrases._count_phrases(known, 3)([one] * copies))
+    assert sent(1) == 4 + 4 + 1  # pairs, fours and the three words that end a piece
+    assert sent(40) == 40 * sent(1)
