@@ -116,6 +116,17 @@ def test_words_are_encoded_as_the_tokenizer_does():
     assert [ids[a:b].tolist() for a, b in zip(at[:-1], at[1:], strict=True)] == [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
+def test_partitions_share_the_words_that_a_worker_has_encoded(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = pa.array(["one shared word", "another shared word"])
+    first, _ = packing.shared_tokenizer(open(path, encoding="utf-8").read()).encode(texts)
+    tokenizer = packing.shared_tokenizer(open(path, encoding="utf-8").read())  # as the next task reads it
+    learned = []
+    monkeypatch.setattr(tokenizer, "_learn", lambda words: learned.extend(w for w in words if w not in tokenizer._index))
+    again, _ = tokenizer.encode(texts)
+    assert again.tolist() == first.tolist() and not learned
+
+
 def test_language_model_is_normalised_and_better_than_counts(spark):
     random = np.random.default_rng(4)
     halves = VOCABULARY[:18], VOCABULARY[18:]
